@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmart.functions.money import rounded
-from revmart.operators.staging import with_revenue
+from revmart.operators.staging import STG_CTES_SQL, rounded_mean_sql, scaled_int_sql, with_revenue
 
 
 def _order_count(order_ids_unique: bool):
@@ -68,3 +68,42 @@ def fct_region_summary(stg: DataFrame, order_ids_unique: bool = False) -> DataFr
         )
         .orderBy(F.desc("order_count"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), checked against the DataFrame code by the tests.
+# Means are computed in exact integer arithmetic.
+
+FCT_DAILY_REVENUE_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + f"""
+SELECT sale_date,
+    CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+    CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+    CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue,
+    CAST(round(sum(gross), 2) AS DOUBLE) AS gross_revenue,
+    {rounded_mean_sql(f"sum({scaled_int_sql('net')})", "count(*)", 8, 2)} AS avg_order_value
+FROM stg_lines GROUP BY sale_date"""
+)
+
+FCT_PRODUCT_SUMMARY_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + f"""
+SELECT product_id, product_name, category,
+    CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+    CAST(sum(qty) AS BIGINT) AS total_units_sold,
+    CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue,
+    {rounded_mean_sql(f"sum({scaled_int_sql('unit_price')})", "count(*)", 4, 2)} AS avg_unit_price,
+    {rounded_mean_sql(f"sum({scaled_int_sql('discount_pct')})", "count(*)", 2, 1)} AS avg_discount_pct
+FROM stg_lines GROUP BY product_id, product_name, category"""
+)
+
+FCT_REGION_SUMMARY_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + """
+SELECT region, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue
+FROM stg_lines GROUP BY region"""
+)

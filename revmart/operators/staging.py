@@ -224,3 +224,109 @@ def profile_columns(scanned: DataFrame, files: DataFrame) -> DataFrame:
         "max_value",
         "stddev",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), checked against the DataFrame code by the tests.
+
+_WS = r"'^[ \t\r\n]+|[ \t\r\n]+$'"
+_NUM = r"'[ \t\r\n]*[+-]?[0-9]+(\.[0-9]+)?[ \t\r\n]*'"
+_TS = (
+    r"'([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})"
+    r"([T ]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.([0-9]+))?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?'"
+)
+
+
+def _num_sql(col: str, cast: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, {_NUM}) THEN TRY_CAST(regexp_replace({col}, {_WS}, '', 'g') AS {cast}) END"
+
+
+def _ts_sql(col: str) -> str:
+    s = f"regexp_replace({col}, {_WS}, '', 'g')"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({s}, {_TS}, {i})"
+
+    hh = f"coalesce(nullif({g(3)}, ''), '00')"
+    mi = f"coalesce(nullif({g(4)}, ''), '00')"
+    ss = f"coalesce(nullif({g(6)}, ''), '00')"
+    frac = f"rpad(substr({g(8)}, 1, 6), 6, '0')"
+    text = f"replace({g(1)}, '/', '-') || ' ' || {hh} || ':' || {mi} || ':' || {ss} || '.' || {frac}"
+    return f"CASE WHEN regexp_full_match({s}, {_TS}) AND CAST({ss} AS INTEGER) < 60 THEN TRY_CAST({text} AS TIMESTAMP) END"
+
+
+def scaled_int_sql(decimal_expr: str) -> str:
+    """An exact decimal as the integer of its last digit (``1.25`` at scale 2 gives 125)."""
+    return f"CAST(replace(CAST({decimal_expr} AS VARCHAR), '.', '') AS HUGEINT)"
+
+
+def rounded_mean_sql(scaled_sum: str, n: str, in_scale: int, out_scale: int) -> str:
+    """Mean of values summed at ``in_scale`` decimals, rounded half away from zero to ``out_scale``."""
+    d = f"(CAST({n} AS HUGEINT) * CAST({10 ** (in_scale - out_scale)} AS HUGEINT))"
+    q = (
+        f"CASE WHEN {scaled_sum} >= 0 THEN (2 * {scaled_sum} + {d}) // (2 * {d}) "
+        f"ELSE -((-2 * {scaled_sum} + {d}) // (2 * {d})) END"
+    )
+    return f"(CAST({q} AS DOUBLE) / {10 ** out_scale})"
+
+
+def _stg_ctes() -> str:
+    from revmart.plans.inventory import LANDING_CTES_SQL
+
+    return (
+        LANDING_CTES_SQL
+        + f""",
+stg_typed AS (
+    SELECT r.*,
+        {_ts_sql("order_timestamp")} AS ts_p,
+        TRY_CAST(round_even({_num_sql("qty", "DECIMAL(38,18)")}, 0) AS INTEGER) AS qty_p,
+        {_num_sql("unit_price", "DECIMAL(14,4)")} AS price_p,
+        coalesce({_num_sql("discount_pct", "DECIMAL(7,4)")}, CAST(0 AS DECIMAL(7,4))) AS disc_p
+    FROM raw_sales r
+),
+stg_sales AS (
+    SELECT order_id, ts_p AS order_timestamp, customer_id, product_id, product_name, category,
+        qty_p AS qty, price_p AS unit_price, disc_p AS discount_pct, region, _source_file, file_id, line_no,
+        pending, path
+    FROM stg_typed
+    WHERE order_id IS NOT NULL AND qty_p IS NOT NULL AND price_p IS NOT NULL AND ts_p IS NOT NULL
+),
+stg_lines AS (
+    SELECT *, CAST(order_timestamp AS DATE) AS sale_date,
+        CAST(CAST(qty AS DECIMAL(10,0)) * unit_price AS DECIMAL(38,8)) AS gross,
+        CAST(CAST(qty AS DECIMAL(10,0)) * unit_price * (1 - discount_pct) AS DECIMAL(38,8)) AS net
+    FROM stg_sales
+)"""
+    )
+
+
+STG_CTES_SQL = _stg_ctes()
+
+STG_SALES_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + """
+SELECT order_id, order_timestamp, customer_id, product_id, product_name, category, qty, unit_price, discount_pct,
+    region, _source_file, file_id, line_no
+FROM stg_sales"""
+)
+
+LINE_REVENUE_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + """
+SELECT file_id, line_no, order_id, sale_date, gross AS gross_revenue, net AS net_revenue FROM stg_lines"""
+)
+
+STAGING_REJECTS_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + """
+SELECT file_id, line_no, order_id,
+    CASE WHEN order_id IS NULL THEN 'null_order_id'
+         WHEN qty_p IS NULL THEN 'null_qty'
+         WHEN price_p IS NULL THEN 'null_unit_price'
+         ELSE 'bad_timestamp' END AS reason
+FROM stg_typed
+WHERE order_id IS NULL OR qty_p IS NULL OR price_p IS NULL OR ts_p IS NULL"""
+)
