@@ -450,3 +450,123 @@ def feed_health(spark: SparkSession, root: str) -> DataFrame:
     inv = state.inventory()
     sla = delivery.check_delivery_sla(landing.feeds, discovery.discover_files(landing.drop_files))
     return delivery.feed_health(landing.feeds, inv, sla)
+
+
+# --- history replay --------------------------------------------------------
+
+
+def daily_revenue_as_of_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's revenue as reported after every nightly run from 2025-03-01 to 2025-04-30."""
+    from revmart.plans.replay import daily_revenue_as_of_runs as replay
+
+    landing = Landing(spark, root)
+    return replay(landing.drop_files, landing.order_lines)
+
+
+def explain_day_change(spark: SparkSession, root: str) -> DataFrame:
+    """Why each day's reported revenue changed from one nightly run to the next, in words."""
+    from revmart.plans.replay import explain_day_change as explain
+
+    landing = Landing(spark, root)
+    return explain(landing.drop_files, landing.order_lines)
+
+
+# --- file groups and sketches ---------------------------------------------
+
+
+def file_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Files linked by equal content or a shared feed and name, grouped transitively."""
+    from revmart.operators.copies import file_copy_groups as groups
+
+    return groups(discovery.discover_files(Landing(spark, root).drop_files))
+
+
+def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per sale date."""
+    from revmart.operators.sketches import approx_unique_customers as approx
+
+    return approx(_stg(spark, root))
+
+
+def product_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile unit price per product."""
+    from revmart.operators.sketches import product_price_quantiles as quantiles
+
+    return quantiles(_stg(spark, root))
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def _listing_glob(root: str) -> str:
+    # A file stream source takes a folder or a glob; the glob names the one file.
+    return f"{root.rstrip('/')}/drop_files.parque[t]"
+
+
+def _run_ingest_stream(spark: SparkSession, root: str):
+    from revmart.session import scratch_path
+    from revmart.sources.warehouse import Warehouse
+    from revmart.streaming.landing import read_listing_stream, start_ingest_stream
+
+    base = scratch_path(spark, "stream")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    query = start_ingest_stream(
+        read_listing_stream(spark, _listing_glob(root)),
+        Landing(spark, root).order_lines,
+        wh,
+        f"{base}/checkpoints/ingest",
+    )
+    query.awaitTermination()
+    return base, wh
+
+
+def ingest_drops_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing listing into a fresh warehouse; returns the loaded raw rows."""
+    from revmart.operators.scan import RAW_COLUMNS
+
+    _, wh = _run_ingest_stream(spark, root)
+    return wh.raw_sales().select(*RAW_COLUMNS)
+
+
+def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed files into raw sales and keep the daily mart current from the raw stream."""
+    from revmart.streaming.revenue import read_daily_mart, read_raw_stream, start_daily_revenue_stream
+
+    base, wh = _run_ingest_stream(spark, root)
+    query = start_daily_revenue_stream(
+        read_raw_stream(spark, wh.path("raw_sales")),
+        f"{base}/staged",
+        f"{base}/daily",
+        f"{base}/checkpoints/daily",
+    )
+    query.awaitTermination()
+    return read_daily_mart(spark, f"{base}/daily")
+
+
+def dq_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file failures and warnings emitted as the landing listing streams in."""
+    from revmart.session import scratch_path
+    from revmart.streaming.landing import read_listing_stream
+    from revmart.streaming.monitoring import read_alerts, start_alert_stream
+
+    base = scratch_path(spark, "alerts")
+    query = start_alert_stream(
+        read_listing_stream(spark, _listing_glob(root)),
+        Landing(spark, root).order_lines,
+        f"{base}/alerts",
+        f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_alerts(spark, f"{base}/alerts")
+
+
+def sla_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery deadlines per feed and day, tracked as the landing listing streams in."""
+    from revmart.session import scratch_path
+    from revmart.streaming.landing import read_listing_stream
+    from revmart.streaming.monitoring import sla_view, start_sla_stream
+
+    base = scratch_path(spark, "sla")
+    query = start_sla_stream(read_listing_stream(spark, _listing_glob(root)), f"{base}/state", f"{base}/checkpoint")
+    query.awaitTermination()
+    return sla_view(spark, Landing(spark, root).feeds, f"{base}/state")

@@ -55,7 +55,7 @@ def check_freshness(feeds: DataFrame, discovered: DataFrame, last_day: dt.date =
     )
 
 
-def check_parse(files: DataFrame) -> DataFrame:
+def check_parse(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Unreadable files: no bytes, or a line with more fields than the header has names.
 
     ``files`` carries readability (``scan.with_readability``).  Such files
@@ -72,11 +72,11 @@ def check_parse(files: DataFrame) -> DataFrame:
         )
     )
     return files.where(~F.col("readable")).select(
-        *fnd.finding(fnd.PARSE, "FAIL", detail, F.col("file_name"), F.col("feed_id"))
+        *fnd.finding(fnd.PARSE, "FAIL", detail, F.col("file_name"), F.col("feed_id")), *carry
     )
 
 
-def check_schema_drift(files: DataFrame) -> DataFrame:
+def check_schema_drift(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Compare stripped header names with the ten expected names (case-sensitive, any order)."""
     expected = F.array(*[F.lit(c) for c in SALES_COLUMNS])
     extra = F.array_except(F.col("header_names"), expected)
@@ -89,7 +89,8 @@ def check_schema_drift(files: DataFrame) -> DataFrame:
         ),
     ).otherwise(F.lit("Schema OK"))
     return files.select(
-        *fnd.finding(fnd.SCHEMA_DRIFT, F.when(drift, "FAIL").otherwise("PASS"), detail, F.col("file_name"), F.col("feed_id"))
+        *fnd.finding(fnd.SCHEMA_DRIFT, F.when(drift, "FAIL").otherwise("PASS"), detail, F.col("file_name"), F.col("feed_id")),
+        *carry,
     )
 
 
@@ -118,7 +119,7 @@ def with_key_stats(files: DataFrame, scanned: DataFrame) -> DataFrame:
     )
 
 
-def check_null_spike(stats: DataFrame, fail_above: float = 0.05) -> DataFrame:
+def check_null_spike(stats: DataFrame, fail_above: float = 0.05, carry: tuple[str, ...] = ()) -> DataFrame:
     """Null share of order_id, unit_price and qty per file, before deduplication.
 
     Only columns named in the file's header are checked.  A share above
@@ -129,12 +130,13 @@ def check_null_spike(stats: DataFrame, fail_above: float = 0.05) -> DataFrame:
         "feed_id",
         "lines",
         "header_names",
+        *carry,
         F.explode(
             F.array(
                 *[F.struct(F.lit(c).alias("column_name"), F.col(f"nulls_{c}").alias("nulls")) for c in NULL_WATCHED_COLUMNS]
             )
         ).alias("_c"),
-    ).select("file_name", "feed_id", "lines", "header_names", "_c.column_name", "_c.nulls")
+    ).select("file_name", "feed_id", "lines", "header_names", "_c.column_name", "_c.nulls", *carry)
     checked = per_col.where(F.array_contains("header_names", F.col("column_name")) & (F.col("nulls") > 0))
     share_over = F.col("nulls").cast("decimal(20,0)") / F.col("lines").cast("decimal(20,0)") > F.lit(fail_above)
     detail = F.format_string(
@@ -143,10 +145,11 @@ def check_null_spike(stats: DataFrame, fail_above: float = 0.05) -> DataFrame:
     return checked.select(
         *fnd.finding(fnd.NULL_SPIKE, F.when(share_over, "FAIL").otherwise("WARN"), detail, F.col("file_name"), F.col("feed_id")),
         "column_name",
+        *carry,
     )
 
 
-def check_file_duplicates(stats: DataFrame) -> DataFrame:
+def check_file_duplicates(stats: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Surplus rows repeating an order id within a file (null ids one key).
 
     Files whose header lacks ``order_id`` give no row; files without lines pass.
@@ -156,6 +159,7 @@ def check_file_duplicates(stats: DataFrame) -> DataFrame:
     return stats.where(F.array_contains("header_names", "order_id")).select(
         *fnd.finding(fnd.DUPLICATES_IN_FILE, F.when(n > 0, "FAIL").otherwise("PASS"), detail, F.col("file_name"), F.col("feed_id")),
         n.alias("duplicates"),
+        *carry,
     )
 
 
@@ -164,7 +168,7 @@ def rows_after_dedup(stats: DataFrame):
     return F.when(F.array_contains("header_names", "order_id"), F.col("distinct_ids")).otherwise(F.col("lines"))
 
 
-def check_row_count(stats: DataFrame, low: int = 100, high: int = 15000) -> DataFrame:
+def check_row_count(stats: DataFrame, low: int = 100, high: int = 15000, carry: tuple[str, ...] = ()) -> DataFrame:
     """Warn on files whose row count after in-file deduplication is below ``low`` or above ``high``."""
     n = rows_after_dedup(stats).cast("bigint")
     detail = F.when(n < low, F.format_string("Only %d rows — suspiciously low", n)).otherwise(
@@ -173,6 +177,7 @@ def check_row_count(stats: DataFrame, low: int = 100, high: int = 15000) -> Data
     return stats.where((n < low) | (n > high)).select(
         *fnd.finding(fnd.ROW_COUNT, "WARN", detail, F.col("file_name"), F.col("feed_id")),
         n.alias("row_count"),
+        *carry,
     )
 
 
