@@ -30,6 +30,9 @@ _TIMESTAMP = (
     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
+# The optional zone suffix of an order time, dropped to keep wall time.
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+
 # Exactly YYYY-MM-DD, used for dates embedded in file names.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -84,23 +87,12 @@ def parse_order_timestamp(c: Column) -> Column:
     Accepts ``YYYY-MM-DD`` or ``YYYY/MM/DD``, optionally followed by ``T`` or a
     space and ``HH:MM``, ``HH:MM:SS`` or ``HH:MM:SS.fraction``, optionally
     followed by ``Z`` or ``+HH:MM``/``-HH:MM``, which is dropped.  Impossible
-    dates and times give null.
+    dates and times give null.  The text is checked against the rule first,
+    then brought to ISO form and cast, which rejects impossible values.
     """
     s = strip_ws(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _TIMESTAMP, i)
-
-    hour = F.when(part(5) == "", F.lit("00")).otherwise(part(5)).cast("int")
-    minute = F.when(part(6) == "", F.lit("00")).otherwise(part(6)).cast("int")
-    sec_text = F.when(part(7) == "", F.lit("00")).otherwise(part(7))
-    frac6 = F.rpad(F.substring(part(8), 1, 6), 6, "0")
-    seconds = F.concat(sec_text, F.lit("."), frac6).cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(3).cast("int"), part(4).cast("int"), hour, minute, seconds
-    )
-    # make_timestamp carries second 60 into the next minute; the rule rejects it.
-    return F.when(s.rlike(_TIMESTAMP) & (sec_text.cast("int") < 60), ts)
+    iso = F.translate(F.regexp_replace(s, _ZONE_SUFFIX, ""), "/", "-")
+    return F.when(s.rlike(_TIMESTAMP), iso.try_cast("timestamp_ntz"))
 
 
 def date_from_file_name(file_name: Column) -> Column:
