@@ -108,6 +108,7 @@ def plan_ingest(
     run_ts: dt.datetime | None = None,
     loaded_at: dt.datetime | None = None,
     checkpoint_inventory: bool = False,
+    prior_raw: DataFrame | None = None,
 ) -> IngestPlan:
     """Plan one idempotent load at ``now`` against ``registry``.
 
@@ -119,13 +120,32 @@ def plan_ingest(
     deduplication.  With ``checkpoint_inventory`` the file inventory is
     computed once and its lineage cut, so the several writes of a run do not
     each recompute it.
+
+    ``prior_raw`` is the raw table loaded so far (with ``_batch_id``).  When
+    given, pending rows are deduplicated against it - only the prior rows
+    whose order ids occur among the pending rows are read into the
+    aggregation - instead of against the registered files' rows.  That
+    keeps a second run from re-adding rows of a file that was loaded once
+    but lost its registry entry to a same-named file.
     """
     run_ts = run_ts or now
     loaded_at = loaded_at or now
     inv = file_inventory(drop_files, order_lines, registry, now)
     if checkpoint_inventory:
         inv = inv.checkpoint()
-    loadable = scan_sales_files(inv.where(~F.col("quarantined")), order_lines, ("_arrival", "pending"))
+    if prior_raw is None:
+        loadable = scan_sales_files(inv.where(~F.col("quarantined")), order_lines, ("_arrival", "pending"))
+    else:
+        fresh = scan_sales_files(inv.where(F.col("pending") & ~F.col("quarantined")), order_lines, ("_arrival", "pending"))
+        ids = fresh.select(F.col("order_id").alias("_id")).distinct()
+        earlier = prior_raw.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi").select(
+            *RAW_COLUMNS,
+            F.struct(
+                F.lit(0).alias("tier"), F.col("_batch_id").cast("bigint").alias("batch"), F.col("path").alias("path")
+            ).alias("_arrival"),
+            F.lit(False).alias("pending"),
+        )
+        loadable = fresh.unionByName(earlier)
     kept = first_row_per_order(loadable)
     added = kept.where("pending").select(*RAW_COLUMNS, F.lit(batch_id).cast("bigint").alias("_batch_id"))
     candidates = dedup_within_file(loadable).withColumnRenamed("pending", "_pending")
