@@ -34,7 +34,27 @@ def mart_amount(c: Column) -> Column:
     return c.cast(MART_MONEY)
 
 
+def _whole(c: Column) -> Column:
+    return c.cast("decimal(38,0)")
+
+
+def rounded_ratio(num: Column, den: Column, places: int) -> Column:
+    """num / den rounded half away from zero to ``places``, exactly, as a double.
+
+    ``num`` and ``den`` are exact amounts with at most 2 decimals.  Both are
+    scaled to whole numbers and divided with integer division, so no
+    intermediate rounding can move a result across a half-cent.  Null when
+    ``den`` is 0 or null.
+    """
+    a = _whole(num * 100 * (10**places))
+    b = _whole(den * 100)
+    absa, absb = F.abs(a), F.abs(b)
+    whole = F.call_function("div", absa * 2 + absb, absb * 2)
+    negative = (a < 0) != (b < 0)
+    signed = F.when(negative, -whole).otherwise(whole)
+    return F.when(b != 0, (signed.cast("decimal(38,0)") / (10**places)).cast("double"))
+
+
 def share_pct(part: Column, total: Column, places: int = 2) -> Column:
     """100 x part / total rounded half away from zero; null when total is 0 or null."""
-    ratio = F.when(total != 0, part.cast("decimal(38,10)") * 100 / total.cast("decimal(38,10)"))
-    return rounded(ratio, places)
+    return rounded_ratio(part * 100, total, places)

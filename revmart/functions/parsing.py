@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None"]
 
 # Characters stripped from both ends of header names and text values.
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_EDGE_CHARS = " \t\r\n"
 
 # A decimal number: optional sign, digits, optional point and digits,
 # surrounding blanks allowed.  No exponents, currency or group separators.
@@ -25,7 +25,7 @@ _NUMBER = r"^[ \t\r\n]*[+-]?[0-9]+(\.[0-9]+)?[ \t\r\n]*$"
 # An order time: date with '-' or '/', optional 'T' or space plus HH:MM,
 # HH:MM:SS or HH:MM:SS.fraction, optional 'Z' or +-HH:MM (ignored).
 _TIMESTAMP = (
-    r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
@@ -39,12 +39,13 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(_EDGE_CHARS))
 
 
 def null_tokens_to_null(c: Column) -> Column:
     """Map the exact null tokens of a sales file to SQL null; keep other text unchanged."""
-    return F.when(c.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
+    return F.when(F.array_contains(tokens, c), F.lit(None).cast("string")).otherwise(c)
 
 
 def is_number_text(c: Column) -> Column:

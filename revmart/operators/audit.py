@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revmart.functions.money import mart_amount, rounded
 from revmart.operators.staging import with_revenue
+from revmart.sources.sizing import broadcast_if_small
 
 # Every YYYY-MM-DD substring of a name, overlapping ones included.
 _DATE_IN_NAME = r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}))"
@@ -150,8 +151,8 @@ def sale_date_file_lineage(stg: DataFrame, discovered: DataFrame) -> DataFrame:
         .groupBy("sale_date", "file_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("net").alias("_net"))
     )
-    files = discovered.select(
-        "file_id", "path", "file_date", (F.col("folder") == "late_arrivals").alias("in_late_folder")
+    files = broadcast_if_small(
+        discovered.select("file_id", "path", "file_date", (F.col("folder") == "late_arrivals").alias("in_late_folder"))
     )
     return per.join(files, "file_id", "left").select(
         "sale_date", "file_id", "path", "file_date", "in_late_folder", "rows", rounded(F.col("_net")).alias("net_revenue")
@@ -160,7 +161,9 @@ def sale_date_file_lineage(stg: DataFrame, discovered: DataFrame) -> DataFrame:
 
 def late_arrival_revenue(stg: DataFrame, discovered: DataFrame) -> DataFrame:
     """Per sale date: total net, net from late-folder files and net from rows sent in a later day's file."""
-    files = discovered.select("file_id", "file_date", (F.col("folder") == "late_arrivals").alias("_late_folder"))
+    files = broadcast_if_small(
+        discovered.select("file_id", "file_date", (F.col("folder") == "late_arrivals").alias("_late_folder"))
+    )
     rows = with_revenue(stg).join(files, "file_id", "left")
     zero = F.lit(0).cast("decimal(38,8)")
     late_row = F.col("file_date").isNotNull() & (F.col("sale_date") < F.col("file_date"))
@@ -173,8 +176,6 @@ def late_arrival_revenue(stg: DataFrame, discovered: DataFrame) -> DataFrame:
 
 def product_name_conflicts(stg: DataFrame, catalog: DataFrame) -> DataFrame:
     """Product ids sold under several names, a name unlike the catalogue's, or unknown ids."""
-    from revmart.sources.sizing import broadcast_if_small
-
     per = (
         stg.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
@@ -236,3 +237,120 @@ def reconcile_marts(raw: DataFrame, stg: DataFrame, rejects: DataFrame, daily: D
         total(products).alias("product_net"),
         total(regions).alias("region_net"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), checked against the DataFrame code by the tests.
+
+_FAILS = """fails AS (
+    SELECT file, feed_id, count(*) AS n FROM quality_log WHERE status = 'FAIL' GROUP BY file, feed_id
+)"""
+
+RECENT_DQ_ISSUES_SQL = """
+SELECT run_id, run_ts, "check", status, detail, file, feed_id FROM quality_log
+WHERE status IN ('FAIL', 'WARN') AND run_ts >= (SELECT max(run_ts) FROM quality_log) - INTERVAL 2 DAY
+ORDER BY run_ts DESC"""
+
+FILE_ARRIVALS_SQL = """
+SELECT feed_id, file_name, loaded_at, batch_id FROM file_registry
+WHERE contains(file_name, '2025-03-18') ORDER BY loaded_at, feed_id, file_name"""
+
+DEDUP_FINDINGS_SQL = """
+SELECT run_ts, "check", detail, file, feed_id FROM quality_log
+WHERE contains("check", 'Dup') AND status = 'FAIL' ORDER BY run_ts DESC"""
+
+DQ_FAILURES_PER_FILE_SQL = f"""WITH {_FAILS}
+SELECT r.feed_id, r.file_name, r.loaded_at, CAST(coalesce(f.n, 0) AS BIGINT) AS dq_failures
+FROM file_registry r LEFT JOIN fails f ON f.file = r.file_name AND f.feed_id = r.feed_id"""
+
+_DQ_STATUS = """
+SELECT "check", status, detail, file, feed_id, max(run_ts) AS last_run
+FROM quality_log GROUP BY "check", status, detail, file, feed_id"""
+
+DQ_STATUS_SQL = _DQ_STATUS + """
+ORDER BY CASE status WHEN 'FAIL' THEN 0 WHEN 'WARN' THEN 1 ELSE 2 END, "check\""""
+
+DQ_STATUS_COUNTS_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE status = 'FAIL') AS BIGINT) AS failures,
+    CAST(count(*) FILTER (WHERE status = 'WARN') AS BIGINT) AS warnings,
+    CAST(count(*) FILTER (WHERE status = 'PASS') AS BIGINT) AS passing
+FROM ({_DQ_STATUS}) s"""
+
+
+def _with_marts(body: str) -> str:
+    from revmart.operators.marts import MART_CTES_SQL
+
+    return f"WITH {MART_CTES_SQL}, {body}"
+
+
+REVENUE_AUDIT_TRAIL_SQL = _with_marts(
+    f"""{_FAILS}
+SELECT d.sale_date, d.net_revenue, d.order_count, r.loaded_at AS file_loaded_at, r.file_name AS source_file, r.feed_id,
+    CAST(coalesce(f.n, 0) AS BIGINT) AS dq_failures
+FROM daily_mart d
+JOIN file_registry r ON contains(r.file_name, strftime(d.sale_date, '%Y-%m-%d'))
+LEFT JOIN fails f ON f.file = r.file_name AND f.feed_id = r.feed_id"""
+)
+
+FILE_ROW_COUNTS_SQL = _with_marts(
+    """day_rows AS (SELECT * FROM raw_sales WHERE contains(_source_file, '2025-03-15'))
+SELECT g.feed_id, g._source_file AS source_file, CAST(count(*) AS BIGINT) AS rows,
+    (SELECT max(r.loaded_at) FROM file_registry r
+     WHERE r.feed_id = g.feed_id AND r.file_name = g._source_file
+       AND r.file_hash IN (SELECT _file_hash FROM day_rows x WHERE x.feed_id = g.feed_id AND x._source_file = g._source_file)
+    ) AS loaded_at
+FROM day_rows g GROUP BY g.feed_id, g._source_file"""
+)
+
+SALE_DATE_FILE_LINEAGE_SQL = _with_marts(
+    """per AS (SELECT sale_date, file_id, count(*) AS rows, sum(net) AS net FROM stg_lines GROUP BY sale_date, file_id)
+SELECT p.sale_date, p.file_id, d.path, d.file_date, d.folder = 'late_arrivals' AS in_late_folder,
+    CAST(p.rows AS BIGINT) AS rows, CAST(round(p.net, 2) AS DOUBLE) AS net_revenue
+FROM per p LEFT JOIN discovered d ON d.file_id = p.file_id"""
+)
+
+LATE_ARRIVAL_REVENUE_SQL = _with_marts(
+    """rows AS (SELECT s.sale_date, s.net, d.folder, d.file_date FROM stg_lines s LEFT JOIN discovered d ON d.file_id = s.file_id)
+SELECT sale_date, CAST(round(sum(net), 2) AS DOUBLE) AS net_total,
+    CAST(round(coalesce(sum(net) FILTER (WHERE folder = 'late_arrivals'), 0), 2) AS DOUBLE) AS net_late_folder,
+    CAST(round(coalesce(sum(net) FILTER (WHERE file_date IS NOT NULL AND sale_date < file_date), 0), 2) AS DOUBLE) AS net_late_rows
+FROM rows GROUP BY sale_date"""
+)
+
+PRODUCT_NAME_CONFLICTS_SQL = _with_marts(
+    """per AS (
+    SELECT product_id, list_sort(list_distinct(list(product_name) FILTER (WHERE product_name IS NOT NULL))) AS names,
+        CAST(count(*) AS BIGINT) AS rows
+    FROM stg_sales WHERE product_id IS NOT NULL GROUP BY product_id
+),
+cat AS (SELECT product_id, min(product_name) AS catalog_name FROM product_catalog GROUP BY product_id)
+SELECT p.product_id, CAST(len(p.names) AS INTEGER) AS n_names, p.names, c.catalog_name, p.rows
+FROM per p LEFT JOIN cat c ON c.product_id = p.product_id
+WHERE len(p.names) > 1 OR c.product_id IS NULL
+   OR len(list_filter(p.names, lambda x: x IS DISTINCT FROM c.catalog_name)) > 0"""
+)
+
+REVENUE_CHANGE_BETWEEN_RUNS_SQL = _with_marts(
+    """per AS (
+    SELECT sale_date,
+        round(coalesce(sum(net) FILTER (WHERE NOT pending), 0), 2) AS before_net,
+        round(sum(net), 2) AS after_net,
+        coalesce(list_sort(list_distinct(list(path) FILTER (WHERE pending))), []::VARCHAR[]) AS added_files
+    FROM stg_lines GROUP BY sale_date
+)
+SELECT sale_date, CAST(before_net AS DOUBLE) AS net_before, CAST(after_net AS DOUBLE) AS net_after,
+    CAST(after_net - before_net AS DOUBLE) AS change, added_files
+FROM per"""
+)
+
+RECONCILE_MARTS_SQL = _with_marts(
+    """rej AS (SELECT count(*) AS n FROM stg_typed
+    WHERE order_id IS NULL OR qty_p IS NULL OR price_p IS NULL OR ts_p IS NULL)
+SELECT CAST((SELECT count(*) FROM raw_sales) AS BIGINT) AS raw_rows,
+    CAST((SELECT count(*) FROM stg_sales) AS BIGINT) AS staged_rows,
+    CAST((SELECT n FROM rej) AS BIGINT) AS rejected_rows,
+    CAST((SELECT round(sum(net), 2) FROM stg_lines) AS DOUBLE) AS staged_net,
+    CAST((SELECT sum(CAST(net_revenue AS DECIMAL(38,2))) FROM daily_mart) AS DOUBLE) AS daily_net,
+    CAST((SELECT sum(CAST(net_revenue AS DECIMAL(38,2))) FROM product_mart) AS DOUBLE) AS product_net,
+    CAST((SELECT sum(CAST(net_revenue AS DECIMAL(38,2))) FROM region_mart) AS DOUBLE) AS region_net"""
+)

@@ -1,33 +1,28 @@
 """First-wins deduplication of order ids.
 
 "First" follows arrival order: a file-level sort key (see
-``discovery.arrival_key``) and then the line number.  Every operator here is
-an aggregation that keeps the minimum of ``struct(order key, row)`` per
-group, so Spark combines partial minima on the map side before shuffling:
-a hot key (a popular id, or the null id) collapses to one row per task
-instead of being funnelled whole into one task.  Null order ids form one
-key, as ``groupBy`` treats them.
+``discovery.arrival_key``) and then the line number.  Keeping the first row
+per key is written as ``row_number() == 1``; Spark plans it with a partial
+``WindowGroupLimit`` before the shuffle, which keeps only each key's first
+row per map task, so a hot key (a popular id, or the null id) reaches the
+shuffle as one row per task instead of being funnelled whole into one
+task.  Aggregations below keep minima of small structs, which Spark also
+combines on the map side.  Null order ids form one key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.functions.findings import SALES_COLUMNS
 from revmart.operators.scan import RAW_COLUMNS
 
 
-def _first_per(rows: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
-    """One row per ``keys``: the row smallest in ``order``, with columns ``keep``."""
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in keep if c not in order])
-    first = rows.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(
-        *[
-            (F.col(f"_first.{c}") if c in order else F.col(f"_first._v_{c}")).alias(c)
-            for c in keep
-        ]
-    )
+def _first_in_window(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per ``keys``: the row smallest in ``order`` (a total order)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedup_within_file(rows: DataFrame) -> DataFrame:
@@ -36,9 +31,7 @@ def dedup_within_file(rows: DataFrame) -> DataFrame:
     All null ids of a file form one group, so at most one of them survives.
     Values are unchanged.
     """
-    keep = [c for c in rows.columns]
-    out = _first_per(rows, ["file_id", "order_id"], ["line_no", "file_id"], keep)
-    return out.select(*rows.columns)
+    return _first_in_window(rows, ["file_id", "order_id"], ["line_no"])
 
 
 def first_row_per_order(rows: DataFrame, arrival: str = "_arrival") -> DataFrame:
@@ -46,11 +39,10 @@ def first_row_per_order(rows: DataFrame, arrival: str = "_arrival") -> DataFrame
 
     ``rows`` carries a file-level ``arrival`` sort key.  Order is arrival key,
     then line number, then file id.  Taking the first per (file, id) and then
-    the first per id gives the same rows as this single aggregation, because
-    the overall first row is also the first in its own file.
+    the first per id gives the same rows as this single step, because the
+    overall first row is also the first in its own file.
     """
-    out = _first_per(rows, ["order_id"], [arrival, "line_no", "file_id"], rows.columns)
-    return out.select(*rows.columns)
+    return _first_in_window(rows, ["order_id"], [arrival, "line_no", "file_id"])
 
 
 def rebuild_raw(scanned: DataFrame, arrival: str = "_arrival") -> DataFrame:

@@ -107,3 +107,31 @@ FCT_REGION_SUMMARY_SQL = (
 SELECT region, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue
 FROM stg_lines GROUP BY region"""
 )
+
+MART_CTES_SQL = (
+    STG_CTES_SQL
+    + f""",
+daily_mart AS (
+    SELECT sale_date,
+        CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+        CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+        CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue,
+        CAST(round(sum(gross), 2) AS DOUBLE) AS gross_revenue,
+        {rounded_mean_sql(f"sum({scaled_int_sql('net')})", "count(*)", 8, 2)} AS avg_order_value
+    FROM stg_lines GROUP BY sale_date
+),
+product_mart AS (
+    SELECT product_id, product_name, category,
+        CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+        CAST(sum(qty) AS BIGINT) AS total_units_sold,
+        CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue,
+        {rounded_mean_sql(f"sum({scaled_int_sql('unit_price')})", "count(*)", 4, 2)} AS avg_unit_price,
+        {rounded_mean_sql(f"sum({scaled_int_sql('discount_pct')})", "count(*)", 2, 1)} AS avg_discount_pct
+    FROM stg_lines GROUP BY product_id, product_name, category
+),
+region_mart AS (
+    SELECT region, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+        CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue
+    FROM stg_lines GROUP BY region
+)"""
+)

@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revmart.functions.money import mart_amount, rounded, share_pct
+from revmart.functions.money import mart_amount, rounded, rounded_ratio, share_pct
 from revmart.functions.ordering import rank_rows
-from revmart.operators.staging import with_revenue
+from revmart.operators.marts import MART_CTES_SQL
+from revmart.operators.staging import cents_sql, round_div_sql, with_revenue
 
 
 def revenue_kpis(daily: DataFrame) -> DataFrame:
@@ -28,7 +29,9 @@ def revenue_kpis(daily: DataFrame) -> DataFrame:
         F.sum(mart_amount(F.col("net_revenue"))).cast("double").alias("total_revenue"),
         F.sum("order_count").cast("bigint").alias("total_orders"),
         F.sum("unique_customers").cast("bigint").alias("total_customers"),
-        rounded(F.avg(mart_amount(F.col("avg_order_value")))).alias("avg_order_value"),
+        rounded_ratio(F.sum(mart_amount(F.col("avg_order_value"))), F.count("avg_order_value"), 2).alias(
+            "avg_order_value"
+        ),
     )
 
 
@@ -51,12 +54,13 @@ def region_performance(regions: DataFrame) -> DataFrame:
     """Each region's share of revenue and its distance from the mean regional revenue."""
     net = mart_amount(F.col("net_revenue"))
     total = regions.select(F.sum(net)).scalar()
-    mean = regions.select(F.avg(net)).scalar()
+    n = regions.select(F.count(F.lit(1))).scalar()
     return regions.select(
         "region",
         "net_revenue",
         share_pct(net, total).alias("share_pct"),
-        rounded(net - mean).alias("diff_from_mean"),
+        # net - total / n, computed as (net * n - total) / n to stay exact.
+        rounded_ratio(net * n - total, n, 2).alias("diff_from_mean"),
     )
 
 
@@ -167,3 +171,73 @@ def period_over_period(daily: DataFrame, period: str = "day") -> DataFrame:
         change.cast("double").alias("change"),
         share_pct(change, F.col("_prev")).alias("change_pct"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), checked against the DataFrame code by the tests.
+# Shares and means are exact integer arithmetic on cents.
+
+_M = MART_CTES_SQL
+_c = cents_sql
+_rd = round_div_sql
+
+REVENUE_KPIS_SQL = f"""WITH {_M}
+SELECT CAST(sum({_c('net_revenue')}) AS DOUBLE) / 100 AS total_revenue,
+    CAST(sum(order_count) AS BIGINT) AS total_orders,
+    CAST(sum(unique_customers) AS BIGINT) AS total_customers,
+    CAST({_rd(f"sum({_c('avg_order_value')})", 'count(*)')} AS DOUBLE) / 100 AS avg_order_value
+FROM daily_mart"""
+
+CATEGORY_MIX_SQL = f"""WITH {_M},
+cat AS (SELECT category, sum({_c('net_revenue')}) AS rev, CAST(sum(total_units_sold) AS BIGINT) AS units FROM product_mart GROUP BY category),
+tot AS (SELECT sum(rev) AS total FROM cat)
+SELECT category, CAST(rev AS DOUBLE) / 100 AS revenue, units,
+    CAST({_rd('rev * 10000', 'total')} AS DOUBLE) / 100 AS share_pct
+FROM cat, tot"""
+
+REGION_PERFORMANCE_SQL = f"""WITH {_M},
+tot AS (SELECT sum({_c('net_revenue')}) AS total, count(*) AS n FROM region_mart)
+SELECT region, net_revenue,
+    CAST({_rd(f"{_c('net_revenue')} * 10000", 'total')} AS DOUBLE) / 100 AS share_pct,
+    CAST({_rd(f"{_c('net_revenue')} * n - total", 'n')} AS DOUBLE) / 100 AS diff_from_mean
+FROM region_mart, tot"""
+
+DAILY_REVENUE_SERIES_SQL = f"""WITH {_M}
+SELECT * FROM daily_mart ORDER BY sale_date"""
+
+REGION_RANKING_SQL = f"""WITH {_M}
+SELECT CAST(row_number() OVER (ORDER BY net_revenue DESC, region ASC NULLS LAST) AS INTEGER) AS rank,
+    region, order_count, net_revenue
+FROM region_mart ORDER BY rank"""
+
+_PRODUCT_ORDER = "net_revenue DESC, product_id ASC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST"
+
+PRODUCT_RANKING_SQL = f"""WITH {_M}
+SELECT CAST(row_number() OVER (ORDER BY {_PRODUCT_ORDER}) AS INTEGER) AS rank,
+    product_id, product_name, category, order_count, total_units_sold, net_revenue, avg_unit_price, avg_discount_pct
+FROM product_mart ORDER BY rank"""
+
+TOP_PRODUCTS_SQL = f"""WITH {_M}
+SELECT rank, product_name, net_revenue, total_units_sold, avg_discount_pct FROM (
+    SELECT CAST(row_number() OVER (ORDER BY {_PRODUCT_ORDER}) AS INTEGER) AS rank, *
+    FROM product_mart
+) WHERE rank <= 12 ORDER BY rank"""
+
+TOP_ORDER_LINES_SQL = f"""WITH {_M}
+SELECT rank, order_id, qty, unit_price, discount_pct, line_revenue FROM (
+    SELECT CAST(row_number() OVER (ORDER BY round(net, 2) DESC, order_id, file_id, line_no) AS INTEGER) AS rank,
+        order_id, qty, CAST(unit_price AS DOUBLE) AS unit_price, CAST(discount_pct AS DOUBLE) AS discount_pct,
+        CAST(round(net, 2) AS DOUBLE) AS line_revenue
+    FROM stg_lines WHERE sale_date = DATE '2025-03-15'
+) WHERE rank <= 20 ORDER BY rank"""
+
+DAY_REVENUE_SQL = f"""WITH {_M}
+SELECT sale_date, net_revenue FROM daily_mart WHERE sale_date = DATE '2025-03-15'"""
+
+PERIOD_OVER_PERIOD_SQL = f"""WITH {_M},
+per AS (SELECT sale_date AS period_start, {_c('net_revenue')} AS net FROM daily_mart)
+SELECT p.period_start, CAST(p.net AS DOUBLE) / 100 AS net_revenue,
+    CAST(q.net AS DOUBLE) / 100 AS prev_net_revenue,
+    CAST(p.net - q.net AS DOUBLE) / 100 AS change,
+    CAST({_rd('(p.net - q.net) * 10000', 'q.net')} AS DOUBLE) / 100 AS change_pct
+FROM per p LEFT JOIN per q ON q.period_start = p.period_start - INTERVAL 1 DAY"""

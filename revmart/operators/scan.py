@@ -6,9 +6,10 @@ header name equal to it, and columns still unmatched take the unmatched
 header positions in order, so a renamed column (``quantity``) still loads
 while reordered columns land where their names say.
 
-The alignment is computed once per *file* (ten positions), then applied to
-every line with ``get`` on the line's field array, so the per-line work is a
-handful of array lookups inside generated code.
+The alignment is computed once per *file* (ten positions).  Lines of files
+whose header is the standard ten names in order take their columns as they
+are; only lines of other files are picked through the positions, in the
+same single pass over the lines.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revmart.functions.findings import SALES_COLUMNS
 from revmart.functions.parsing import null_tokens_to_null
+from revmart.sources.sizing import broadcast_if_small
 
 LINEAGE_COLUMNS = ["file_id", "line_no", "feed_id", "path", "_source_file", "_file_hash"]
 RAW_COLUMNS = LINEAGE_COLUMNS + SALES_COLUMNS
@@ -64,11 +66,16 @@ def column_positions(header_names: Column) -> Column:
     return F.array(*[pick(i) for i in range(len(SALES_COLUMNS))])
 
 
-def aligned_sales_columns(positions: Column) -> list[Column]:
-    """Select the ten sales columns of a line through the file's header positions."""
+def picked_sales_columns(identity: Column, positions: list[Column]) -> list[Column]:
+    """The ten raw sales fields of a line, through its file's header positions.
+
+    Lines of files whose header is exactly the ten names in order (the usual
+    case) take their columns directly; the others pick from the line's
+    fields (the ten columns, then the extra fields) by position.
+    """
     fields = F.concat(F.array(*[F.col(c) for c in SALES_COLUMNS]), F.col("extra_fields"))
     return [
-        null_tokens_to_null(F.get(fields, F.get(positions, i) - 1)).alias(c) for i, c in enumerate(SALES_COLUMNS)
+        F.when(identity, F.col(c)).otherwise(F.get(fields, p - 1)).alias(c) for c, p in zip(SALES_COLUMNS, positions)
     ]
 
 
@@ -79,24 +86,31 @@ def scan_sales_files(files: DataFrame, order_lines: DataFrame, carry: tuple[str,
     ``readable``).  Each line becomes one row with the ten sales columns as
     text (null tokens mapped to null) and its lineage: file, line, feed,
     path, file name and content hash.  File-level columns named in ``carry``
-    are appended to every row.
+    are appended to every row.  The file side has one row per file; it is
+    broadcast when a bounded count shows it small, so the lines are never
+    shuffled just to meet their file.  Pass a materialized (checkpointed)
+    file frame to keep that count cheap.
     """
+    positions = column_positions(F.col("header_names"))
     meta = files.where("readable").select(
         "file_id",
         "feed_id",
         "path",
         F.col("file_name").alias("_source_file"),
         F.col("file_hash").alias("_file_hash"),
-        column_positions(F.col("header_names")).alias("_positions"),
+        (positions == F.array(*[F.lit(i) for i in range(1, 11)])).alias("_identity"),
+        *[F.get(positions, i).alias(f"_p{i}") for i in range(len(SALES_COLUMNS))],
         *carry,
     )
-    return order_lines.join(meta, "file_id").select(
-        "file_id",
-        "line_no",
-        "feed_id",
-        "path",
-        "_source_file",
-        "_file_hash",
-        *aligned_sales_columns(F.col("_positions")),
+    # One row per file: broadcast after a bounded size check, else shuffle.
+    joined = order_lines.join(broadcast_if_small(meta), "file_id")
+    lineage = ["file_id", "line_no", "feed_id", "path", "_source_file", "_file_hash"]
+    picked = joined.select(
+        *lineage,
+        *picked_sales_columns(F.col("_identity"), [F.col(f"_p{i}") for i in range(len(SALES_COLUMNS))]),
         *carry,
     )
+    # Null tokens are mapped in a second projection over the picked values;
+    # Spark keeps the two apart rather than repeat each lookup, so each
+    # generated method stays small enough for the JIT to compile.
+    return picked.select(*lineage, *[null_tokens_to_null(F.col(c)).alias(c) for c in SALES_COLUMNS], *carry)

@@ -330,3 +330,17 @@ SELECT file_id, line_no, order_id,
 FROM stg_typed
 WHERE order_id IS NULL OR qty_p IS NULL OR price_p IS NULL OR ts_p IS NULL"""
 )
+
+
+def round_div_sql(a: str, b: str) -> str:
+    """a / b of two integer expressions, rounded half away from zero; NULL when b is 0."""
+    return (
+        f"(CASE WHEN ({b}) = 0 THEN NULL "
+        f"WHEN (({a}) < 0) <> (({b}) < 0) THEN -((2 * abs({a}) + abs({b})) // (2 * abs({b}))) "
+        f"ELSE (2 * abs({a}) + abs({b})) // (2 * abs({b})) END)"
+    )
+
+
+def cents_sql(x: str) -> str:
+    """A 2-decimal amount as whole cents."""
+    return f"CAST(round(CAST({x} AS DOUBLE) * 100) AS HUGEINT)"

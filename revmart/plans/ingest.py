@@ -107,7 +107,7 @@ def plan_ingest(
     now: dt.datetime = DEFAULT_NOW,
     run_ts: dt.datetime | None = None,
     loaded_at: dt.datetime | None = None,
-    checkpoint_inventory: bool = False,
+    checkpoint_inventory: bool = True,
     prior_raw: DataFrame | None = None,
 ) -> IngestPlan:
     """Plan one idempotent load at ``now`` against ``registry``.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +65,15 @@ class DropState:
             now,
         )
 
+    @cached_property
+    def _inventory(self) -> DataFrame:
+        # One row per file: small next to the lines, and read by several
+        # steps of a job, so it is computed once and its lineage cut.
+        return file_inventory(self.drop_files, self.order_lines, self.registry, self.now).checkpoint()
+
     def inventory(self) -> DataFrame:
-        return file_inventory(self.drop_files, self.order_lines, self.registry, self.now)
+        """The file inventory, materialized once per state."""
+        return self._inventory
 
     def scanned(self) -> DataFrame:
         """All readable discovered files' rows (quarantined included), as read."""

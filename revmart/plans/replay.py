@@ -60,7 +60,7 @@ def _replay_scan(drop_files: DataFrame, order_lines: DataFrame, first: dt.date,
         "run_date", first_run_date(F.col("delivered_at"), first)
     )
     files = files.where(F.col("run_date") <= F.lit(last))
-    files = files.withColumn("_arrival", F.struct(F.col("run_date"), F.col("path")))
+    files = files.withColumn("_arrival", F.struct(F.col("run_date"), F.col("path"))).checkpoint()
     return scan_sales_files(files, order_lines, ("_arrival", "run_date", "folder"))
 
 
