@@ -117,3 +117,34 @@ def duplicate_conflicts(rows: DataFrame, arrival: str = "_arrival") -> DataFrame
         F.col("_w.line_no").alias("kept_line_no"),
         "values_differ",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the landing tables, checked by the tests.
+
+
+def _duplicate_conflicts_sql() -> str:
+    from revmart.plans.landing_sql import LANDING_CTES_SQL
+
+    others = [c for c in SALES_COLUMNS if c != "order_id"]
+    differs = " OR ".join(f"s.{c} IS DISTINCT FROM k.{c}" for c in others)
+    return f"""WITH {LANDING_CTES_SQL},
+rows AS (SELECT * FROM scanned WHERE NOT bad_header AND order_id IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY CASE WHEN registered THEN 0 ELSE 1 END, CASE WHEN registered THEN registered_batch ELSE 0 END,
+                 path, line_no, file_id
+    ) AS rn
+    FROM rows
+),
+kept AS (SELECT * FROM ranked WHERE rn = 1),
+per AS (SELECT order_id, count(*) AS n, count(DISTINCT file_id) AS files FROM rows GROUP BY order_id HAVING count(*) >= 2)
+SELECT p.order_id, CAST(p.n AS BIGINT) AS rows, CAST(p.files AS BIGINT) AS files,
+    k.file_id AS kept_file_id, k.line_no AS kept_line_no,
+    coalesce(bool_or({differs}), false) AS values_differ
+FROM per p JOIN kept k ON k.order_id = p.order_id JOIN rows s ON s.order_id = p.order_id
+GROUP BY p.order_id, p.n, p.files, k.file_id, k.line_no"""
+
+
+DUPLICATE_CONFLICTS_SQL = _duplicate_conflicts_sql()

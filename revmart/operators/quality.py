@@ -219,3 +219,185 @@ def quarantine_files(stats: DataFrame, max_dup_rate: float | None = None) -> Dat
         dup_rate.alias("dup_rate"),
         reason.alias("reason"),
     ).where(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the landing tables, checked by the tests.
+# Pending files are discovered files whose feed, name and hash are not
+# registered; runs use 2025-05-10 00:00 as "now" and 2025-04-30 as the last
+# expected day.
+
+
+def _landing(body: str) -> str:
+    from revmart.plans.landing_sql import LANDING_CTES_SQL
+
+    return f"WITH {LANDING_CTES_SQL}, {body}"
+
+
+def _set_text_sql(lst: str) -> str:
+    return (
+        f"CASE WHEN len({lst}) = 0 THEN '{{}}' ELSE '{{' || array_to_string("
+        f"list_transform(list_sort(list_distinct({lst})), lambda x: '''' || x || ''''), ', ') || '}}' END"
+    )
+
+
+def _tenths_text_sql(num: str, den: str) -> str:
+    q = f"((1000 * ({num})) // ({den}))"
+    r = f"((1000 * ({num})) % ({den}))"
+    t = f"({q} + CASE WHEN 2 * {r} > ({den}) OR (2 * {r} = ({den}) AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"CAST({t} // 10 AS VARCHAR) || '.' || CAST({t} % 10 AS VARCHAR)"
+
+
+_EXPECTED = "['order_id', 'order_timestamp', 'customer_id', 'product_id', 'product_name', 'category', 'qty', 'unit_price', 'discount_pct', 'region']"
+
+_FILE_STATS = """pending AS (SELECT * FROM inventory WHERE NOT registered),
+line_widths AS (
+    SELECT p.file_id, min(l.line_no) FILTER (WHERE l.n_fields > len(p.header_names)) AS first_wide_line,
+        max(l.n_fields) FILTER (WHERE l.n_fields > len(p.header_names)) AS widest
+    FROM pending p JOIN order_lines l ON l.file_id = p.file_id GROUP BY p.file_id
+),
+stats AS (
+    SELECT s.file_id, count(*) AS lines,
+        count(*) FILTER (WHERE order_id IS NULL) AS nulls_order_id,
+        count(*) FILTER (WHERE unit_price IS NULL) AS nulls_unit_price,
+        count(*) FILTER (WHERE qty IS NULL) AS nulls_qty,
+        count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS distinct_ids
+    FROM scanned s GROUP BY s.file_id
+),
+pending_stats AS (
+    SELECT p.*, coalesce(st.lines, 0) AS lines, coalesce(st.distinct_ids, 0) AS distinct_ids,
+        coalesce(st.nulls_order_id, 0) AS nulls_order_id, coalesce(st.nulls_unit_price, 0) AS nulls_unit_price,
+        coalesce(st.nulls_qty, 0) AS nulls_qty
+    FROM pending p LEFT JOIN stats st ON st.file_id = p.file_id WHERE p.readable
+)"""
+
+_EXPECTED_DATES = """expected AS (
+    SELECT feed_id, CAST(unnest(generate_series(active_from, coalesce(active_to, DATE '2025-04-30'), INTERVAL 1 DAY)) AS DATE) AS d
+    FROM feeds WHERE active_from <= coalesce(active_to, DATE '2025-04-30')
+)"""
+
+CHECK_FRESHNESS_SQL = _landing(
+    _EXPECTED_DATES
+    + """,
+found AS (SELECT DISTINCT feed_id, stem_rest FROM discovered),
+per AS (
+    SELECT e.feed_id, e.d, f.stem_rest IS NOT NULL AS ok
+    FROM expected e LEFT JOIN found f ON f.feed_id = e.feed_id AND f.stem_rest = strftime(e.d, '%Y-%m-%d')
+)
+SELECT 'Freshness/Missing Files' AS "check",
+    CASE WHEN bool_or(NOT ok) THEN 'FAIL' ELSE 'PASS' END AS status,
+    CASE WHEN bool_or(NOT ok)
+         THEN 'Missing dates: [' || string_agg('''' || strftime(d, '%Y-%m-%d') || '''', ', ' ORDER BY d) FILTER (WHERE NOT ok) || ']'
+         ELSE 'All ' || count(*) || ' files present' END AS detail,
+    '' AS file, feed_id
+FROM per GROUP BY feed_id"""
+)
+
+CHECK_PARSE_SQL = _landing(
+    _FILE_STATS
+    + """
+SELECT 'Parse' AS "check", 'FAIL' AS status,
+    CASE WHEN p.size_bytes <= 0 THEN 'No columns to parse from file'
+         ELSE 'Error tokenizing data. C error: Expected ' || len(p.header_names) || ' fields in line '
+              || (w.first_wide_line + 1) || ', saw ' || w.widest END AS detail,
+    p.file_name AS file, p.feed_id
+FROM pending p LEFT JOIN line_widths w ON w.file_id = p.file_id
+WHERE NOT p.readable"""
+)
+
+CHECK_SCHEMA_DRIFT_SQL = _landing(
+    _FILE_STATS
+    + f""",
+drift AS (
+    SELECT file_name, feed_id,
+        list_filter(header_names, lambda x: NOT list_contains({_EXPECTED}, x)) AS extra,
+        list_filter({_EXPECTED}, lambda x: NOT list_contains(header_names, x)) AS missing
+    FROM pending WHERE readable
+)
+SELECT 'Schema Drift' AS "check",
+    CASE WHEN len(extra) > 0 OR len(missing) > 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+    CASE WHEN len(extra) > 0 OR len(missing) > 0
+         THEN 'Extra=' || {_set_text_sql('extra')} || ' Missing=' || {_set_text_sql('missing')}
+         ELSE 'Schema OK' END AS detail,
+    file_name AS file, feed_id
+FROM drift"""
+)
+
+CHECK_NULL_SPIKE_SQL = _landing(
+    _FILE_STATS
+    + f""",
+per_col AS (
+    SELECT file_name, feed_id, header_names, lines, 'order_id' AS column_name, nulls_order_id AS nulls FROM pending_stats
+    UNION ALL SELECT file_name, feed_id, header_names, lines, 'unit_price', nulls_unit_price FROM pending_stats
+    UNION ALL SELECT file_name, feed_id, header_names, lines, 'qty', nulls_qty FROM pending_stats
+)
+SELECT 'Null Spike' AS "check",
+    CASE WHEN nulls * 20 > lines THEN 'FAIL' ELSE 'WARN' END AS status,
+    column_name || ' has ' || {_tenths_text_sql('nulls', 'lines')} || '% nulls' AS detail,
+    file_name AS file, feed_id, column_name
+FROM per_col WHERE lines > 0 AND nulls > 0 AND list_contains(header_names, column_name)"""
+)
+
+CHECK_FILE_DUPLICATES_SQL = _landing(
+    _FILE_STATS
+    + """
+SELECT 'Duplicates (intra-file)' AS "check",
+    CASE WHEN lines - distinct_ids > 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+    CASE WHEN lines - distinct_ids > 0 THEN CAST(lines - distinct_ids AS VARCHAR) || ' duplicate order_ids'
+         ELSE 'No intra-file dups' END AS detail,
+    file_name AS file, feed_id, CAST(lines - distinct_ids AS BIGINT) AS duplicates
+FROM pending_stats WHERE list_contains(header_names, 'order_id')"""
+)
+
+CHECK_ROW_COUNT_SQL = _landing(
+    _FILE_STATS
+    + """,
+counted AS (
+    SELECT *, CASE WHEN list_contains(header_names, 'order_id') THEN distinct_ids ELSE lines END AS n FROM pending_stats
+)
+SELECT 'Row Count' AS "check", 'WARN' AS status,
+    CASE WHEN n < 100 THEN 'Only ' || n || ' rows — suspiciously low' ELSE n || ' rows — suspiciously high' END AS detail,
+    file_name AS file, feed_id, CAST(n AS BIGINT) AS row_count
+FROM counted WHERE n < 100 OR n > 15000"""
+)
+
+QUARANTINE_FILES_SQL = _landing(
+    _FILE_STATS
+    + """
+SELECT file_id, feed_id, path, CAST(len(header_names) AS INTEGER) AS header_fields,
+    CASE WHEN lines > 0 THEN CAST(lines - distinct_ids AS DOUBLE) / lines END AS dup_rate,
+    'column_count' AS reason
+FROM pending_stats WHERE len(header_names) <> 10"""
+)
+
+DEDUP_WITHIN_FILE_SQL = _landing(
+    """ranked AS (SELECT *, row_number() OVER (PARTITION BY file_id, order_id ORDER BY line_no) AS rn FROM scanned)
+SELECT file_id, line_no, feed_id, path, _source_file, _file_hash, order_id, order_timestamp, customer_id, product_id,
+    product_name, category, qty, unit_price, discount_pct, region
+FROM ranked WHERE rn = 1"""
+)
+
+DEDUP_ACROSS_FILES_SQL = _landing(
+    """firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_id, order_id ORDER BY line_no) AS rn FROM scanned WHERE NOT bad_header
+    ) WHERE rn = 1
+),
+ranked AS (
+    SELECT *,
+        first_value(file_id) OVER w AS kept_file_id,
+        first_value(line_no) OVER w AS kept_line_no
+    FROM firsts
+    WINDOW w AS (
+        PARTITION BY order_id
+        ORDER BY CASE WHEN registered THEN 0 ELSE 1 END, CASE WHEN registered THEN registered_batch ELSE 0 END,
+                 path, line_no, file_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    )
+),
+removed AS (
+    SELECT file_id, line_no, order_id, kept_file_id, kept_line_no FROM ranked
+    WHERE NOT registered AND (file_id <> kept_file_id OR line_no <> kept_line_no)
+)
+SELECT *, CAST(count(*) OVER () AS BIGINT) AS removed_total FROM removed"""
+)

@@ -271,7 +271,7 @@ def rounded_mean_sql(scaled_sum: str, n: str, in_scale: int, out_scale: int) ->
 
 
 def _stg_ctes() -> str:
-    from revmart.plans.inventory import LANDING_CTES_SQL
+    from revmart.plans.landing_sql import LANDING_CTES_SQL
 
     return (
         LANDING_CTES_SQL
@@ -344,3 +344,76 @@ def round_div_sql(a: str, b: str) -> str:
 def cents_sql(x: str) -> str:
     """A 2-decimal amount as whole cents."""
     return f"CAST(round(CAST({x} AS DOUBLE) * 100) AS HUGEINT)"
+
+
+TRIM_STRINGS_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + """
+SELECT file_id, line_no, feed_id, path, _source_file, _file_hash, """
+    + ", ".join(f"regexp_replace({c}, {_WS}, '', 'g') AS {c}" for c in SALES_COLUMNS)
+    + """
+FROM raw_sales"""
+)
+
+
+def _validate_sql() -> str:
+    present = {c: f"{c} IS NOT NULL" for c in SALES_COLUMNS}
+
+    def num(c: str) -> str:
+        return _num_sql(c, "DECIMAL(38,18)")
+
+    codes = [f"CASE WHEN {c} IS NULL THEN 'missing_{c}' END" for c in SALES_COLUMNS] + [
+        f"CASE WHEN {present['order_id']} AND NOT regexp_full_match(order_id, 'ORD[0-9]{{15}}') THEN 'order_id_pattern' END",
+        f"CASE WHEN {present['customer_id']} AND NOT regexp_full_match(customer_id, 'C[0-9]{{5}}') THEN 'customer_id_pattern' END",
+        f"CASE WHEN {present['order_timestamp']} AND ({_ts_sql('order_timestamp')}) IS NULL THEN 'timestamp' END",
+        f"CASE WHEN {present['product_id']} AND c.cat_id IS NULL THEN 'unknown_product' END",
+        f"CASE WHEN {present['product_id']} AND c.cat_id IS NOT NULL AND product_name IS DISTINCT FROM c.cat_name THEN 'name_mismatch' END",
+        f"CASE WHEN {present['category']} AND category NOT IN ('Electronics', 'Grocery', 'Apparel', 'Stationery', 'Home') THEN 'category' END",
+        f"CASE WHEN {present['region']} AND region NOT IN ('North', 'South', 'East', 'West') THEN 'region' END",
+        f"CASE WHEN {present['qty']} AND NOT coalesce(({num('qty')}) BETWEEN 1 AND 100 AND ({num('qty')}) = floor({num('qty')}), false) THEN 'qty_range' END",
+        f"CASE WHEN {present['unit_price']} AND NOT coalesce(({num('unit_price')}) BETWEEN 0.01 AND 10000, false) THEN 'price_range' END",
+        f"CASE WHEN {present['discount_pct']} AND NOT coalesce(({num('discount_pct')}) BETWEEN 0 AND 1, false) THEN 'discount_range' END",
+    ]
+    return (
+        "WITH "
+        + STG_CTES_SQL
+        + """,
+cat AS (SELECT product_id AS cat_id, min(product_name) AS cat_name FROM product_catalog GROUP BY product_id)
+SELECT r.file_id, r.line_no, r.order_id,
+    list_sort(list_distinct(list_filter(["""
+        + ", ".join(codes)
+        + """], lambda x: x IS NOT NULL))) AS violations
+FROM raw_sales r LEFT JOIN cat c ON c.cat_id = r.product_id"""
+    )
+
+
+VALIDATE_CONTRACT_SQL = _validate_sql()
+
+PROFILE_COLUMNS_SQL = (
+    "WITH "
+    + STG_CTES_SQL
+    + """,
+vals AS (
+    SELECT file_id, 'qty' AS column_name, CAST("""
+    + _num_sql("qty", "DECIMAL(38,18)")
+    + """ AS DOUBLE) AS v FROM scanned
+    UNION ALL SELECT file_id, 'unit_price', CAST("""
+    + _num_sql("unit_price", "DECIMAL(38,18)")
+    + """ AS DOUBLE) FROM scanned
+    UNION ALL SELECT file_id, 'discount_pct', CAST("""
+    + _num_sql("discount_pct", "DECIMAL(38,18)")
+    + """ AS DOUBLE) FROM scanned
+),
+stats AS (
+    SELECT file_id, column_name, count(v) AS n_values, count(*) - count(v) AS n_null, min(v) AS min_value,
+        max(v) AS max_value, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev
+    FROM vals GROUP BY file_id, column_name
+),
+grid AS (
+    SELECT file_id, unnest(['qty', 'unit_price', 'discount_pct']) AS column_name FROM inventory WHERE readable
+)
+SELECT g.file_id, g.column_name, CAST(coalesce(s.n_values, 0) AS BIGINT) AS n_values,
+    CAST(coalesce(s.n_null, 0) AS BIGINT) AS n_null, s.min_value, s.max_value, s.stddev
+FROM grid g LEFT JOIN stats s ON s.file_id = g.file_id AND s.column_name = g.column_name"""
+)

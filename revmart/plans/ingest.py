@@ -185,3 +185,32 @@ def commit_ingest(plan: IngestPlan, warehouse, batch_id: int) -> None:
     warehouse.write_findings(plan.findings, batch_id)
     warehouse.write_registry_increment(plan.registry_increment)
     warehouse.write_commit(batch_id)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the registry a run leaves, checked by the tests:
+# a run at 2025-05-10 00:00 whose batch id follows the registry's largest.
+
+
+def _upsert_registry_sql() -> str:
+    from revmart.plans.landing_sql import LANDING_CTES_SQL
+
+    return f"""WITH {LANDING_CTES_SQL},
+loaded AS (
+    SELECT feed_id, file_name, arg_max(file_hash, path) AS file_hash FROM inventory
+    WHERE NOT registered AND readable AND NOT bad_header AND n_lines > 0
+    GROUP BY feed_id, file_name
+),
+next_batch AS (SELECT coalesce(max(batch_id), 0) + 1 AS b FROM file_registry),
+kept AS (
+    SELECT DISTINCT ON (feed_id, file_name) feed_id, file_name, file_hash, loaded_at, batch_id
+    FROM file_registry r
+    WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.feed_id = r.feed_id AND l.file_name = r.file_name)
+)
+SELECT * FROM kept
+UNION ALL
+SELECT feed_id, file_name, file_hash, TIMESTAMP '2025-05-10 00:00:00' AS loaded_at, (SELECT b FROM next_batch) AS batch_id
+FROM loaded"""
+
+
+UPSERT_FILE_REGISTRY_SQL = _upsert_registry_sql()

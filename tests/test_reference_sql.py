@@ -13,8 +13,8 @@ import pytest
 from compare import assert_same_rows
 from conftest import duck
 from revmart import jobs
-from revmart.operators import marts, staging
-from revmart.plans import inventory
+from revmart.operators import audit, dedup, delivery, history, marts, quality, reports, staging
+from revmart.plans import ingest, inventory
 
 CASES = {
     "discover_files": inventory.DISCOVER_FILES_SQL,
@@ -29,6 +29,69 @@ CASES = {
     "fct_region_summary": marts.FCT_REGION_SUMMARY_SQL,
 }
 
+# The other queries with reference SQL, checked on the odd landing area to keep the suite quick.
+REPORT_CASES = {
+    name: getattr(module, name.upper() + "_SQL")
+    for module, names in [
+        (
+            reports,
+            [
+                "revenue_kpis",
+                "category_mix",
+                "region_performance",
+                "daily_revenue_series",
+                "region_ranking",
+                "product_ranking",
+                "top_products",
+                "top_order_lines",
+                "day_revenue",
+                "period_over_period",
+            ],
+        ),
+        (
+            quality,
+            [
+                "check_freshness",
+                "check_parse",
+                "check_schema_drift",
+                "check_null_spike",
+                "check_file_duplicates",
+                "check_row_count",
+                "quarantine_files",
+                "dedup_within_file",
+                "dedup_across_files",
+            ],
+        ),
+        (dedup, ["duplicate_conflicts"]),
+        (ingest, ["upsert_file_registry"]),
+        (
+            history,
+            ["product_day_snapshot", "dim_products_scd2", "scd2_daily_average", "scd2_changes_only", "sales_as_of_price"],
+        ),
+        (delivery, ["check_delivery_sla", "feed_health"]),
+        (staging, ["trim_strings", "validate_contract", "profile_columns"]),
+        (
+            audit,
+            [
+                "recent_dq_issues",
+                "file_arrivals",
+                "dedup_findings",
+                "dq_failures_per_file",
+                "dq_status",
+                "dq_status_counts",
+                "revenue_audit_trail",
+                "file_row_counts",
+                "sale_date_file_lineage",
+                "late_arrival_revenue",
+                "product_name_conflicts",
+                "revenue_change_between_runs",
+                "reconcile_marts",
+            ],
+        ),
+    ]
+    for name in names
+}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -37,3 +100,10 @@ def test_matches_reference_sql(spark, request, folder, name):
     got = getattr(jobs, name)(spark, root).collect()
     want = duck(root).sql(CASES[name]).fetchall()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_CASES))
+def test_reports_match_reference_sql(spark, odd, name):
+    got = getattr(jobs, name)(spark, odd).collect()
+    want = duck(odd).sql(REPORT_CASES[name]).fetchall()
+    assert_same_rows(got, want)
