@@ -108,9 +108,11 @@ SELECT region, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(rou
 FROM stg_lines GROUP BY region"""
 )
 
-MART_CTES_SQL = (
-    STG_CTES_SQL
-    + f""",
+def mart_ctes_sql(stg_ctes: str = STG_CTES_SQL) -> str:
+    """Mart CTEs (``daily_mart``, ``product_mart``, ``region_mart``) over given staging CTEs."""
+    return (
+        stg_ctes
+        + f""",
 daily_mart AS (
     SELECT sale_date,
         CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
@@ -134,4 +136,7 @@ region_mart AS (
         CAST(round(sum(net), 2) AS DOUBLE) AS net_revenue
     FROM stg_lines GROUP BY region
 )"""
-)
+    )
+
+
+MART_CTES_SQL = mart_ctes_sql()

@@ -270,11 +270,12 @@ def rounded_mean_sql(scaled_sum: str, n: str, in_scale: int, out_scale: int) ->
     return f"(CAST({q} AS DOUBLE) / {10 ** out_scale})"
 
 
-def _stg_ctes() -> str:
+def stg_ctes_sql(landing_ctes: str | None = None) -> str:
+    """Staging CTEs (``stg_typed``, ``stg_sales``, ``stg_lines``) over given landing CTEs."""
     from revmart.plans.landing_sql import LANDING_CTES_SQL
 
     return (
-        LANDING_CTES_SQL
+        (landing_ctes or LANDING_CTES_SQL)
         + f""",
 stg_typed AS (
     SELECT r.*,
@@ -300,7 +301,7 @@ stg_lines AS (
     )
 
 
-STG_CTES_SQL = _stg_ctes()
+STG_CTES_SQL = stg_ctes_sql()
 
 STG_SALES_SQL = (
     "WITH "

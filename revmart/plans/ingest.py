@@ -214,3 +214,43 @@ FROM loaded"""
 
 
 UPSERT_FILE_REGISTRY_SQL = _upsert_registry_sql()
+
+
+def _ingest_sql() -> str:
+    from revmart.plans.landing_sql import LANDING_CTES_SQL, SALES_SQL_COLUMNS
+
+    return f"""WITH {LANDING_CTES_SQL}
+SELECT file_id, line_no, feed_id, path, _source_file, _file_hash, {", ".join(SALES_SQL_COLUMNS)},
+    (SELECT coalesce(max(batch_id), 0) + 1 FROM file_registry) AS _batch_id
+FROM raw_sales WHERE pending"""
+
+
+INGEST_DAILY_DROPS_SQL = _ingest_sql()
+
+
+def _run_quality_checks_sql() -> str:
+    from revmart.operators import quality
+
+    parts = [
+        quality.CHECK_FRESHNESS_SQL,
+        quality.CHECK_PARSE_SQL,
+        quality.CHECK_SCHEMA_DRIFT_SQL,
+        quality.CHECK_NULL_SPIKE_SQL,
+        quality.CHECK_FILE_DUPLICATES_SQL,
+        quality.CHECK_ROW_COUNT_SQL,
+    ]
+    unions = " UNION ALL ".join(
+        f'SELECT "check", status, detail, file, feed_id FROM ({sql})' for sql in parts
+    )
+    cross = quality.DEDUP_ACROSS_FILES_SQL
+    return f"""SELECT TIMESTAMP '2025-05-10 00:00:00' AS run_ts, * FROM (
+    {unions}
+    UNION ALL
+    SELECT 'Duplicates (cross-file)', CASE WHEN count(*) > 0 THEN 'FAIL' ELSE 'PASS' END,
+        CASE WHEN count(*) > 0 THEN 'Removed ' || count(*) || ' cross-file duplicate order_ids' ELSE 'No cross-file duplicates' END,
+        '', CAST(NULL AS BIGINT)
+    FROM ({cross})
+)"""
+
+
+RUN_QUALITY_CHECKS_SQL = _run_quality_checks_sql()

@@ -91,7 +91,7 @@ scanned AS (
         f"CASE WHEN v{i} IN {_NULL_TOKENS_SQL} THEN NULL ELSE v{i} END AS {c}" for i, c in enumerate(SALES_SQL_COLUMNS, 1)
     )
     + r""",
-        f.registered, f.registered_batch, f.bad_header
+        f.registered, f.registered_batch, f.bad_header, f.delivered_at
     FROM (
         SELECT l.*, """
     + ", ".join(
@@ -121,3 +121,13 @@ raw_sales AS (
 )"""
 )
 
+
+
+# Arrival order of the registry-based runs, and of a stream that takes
+# files as they are delivered with nothing registered.
+_REGISTRY_ORDER = """ORDER BY CASE WHEN registered THEN 0 ELSE 1 END,
+                 CASE WHEN registered THEN registered_batch ELSE 0 END,
+                 path, line_no, file_id"""
+_DELIVERY_ORDER = "ORDER BY delivered_at, path, line_no, file_id"
+
+STREAM_LANDING_CTES_SQL = LANDING_CTES_SQL.replace(_REGISTRY_ORDER, _DELIVERY_ORDER)
