@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,7 +133,9 @@ def plan_ingest(
     loaded_at = loaded_at or now
     inv = file_inventory(drop_files, order_lines, registry, now)
     if checkpoint_inventory:
-        inv = inv.checkpoint()
+        # Written once to the checkpoint folder: the run's several writes
+        # read it back instead of recomputing it.
+        inv = inv.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     if prior_raw is None:
         loadable = scan_sales_files(inv.where(~F.col("quarantined")), order_lines, ("_arrival", "pending"))
     else:

@@ -12,6 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +69,14 @@ class DropState:
 
     @cached_property
     def _inventory(self) -> DataFrame:
-        # One row per file: small next to the lines, and read by several
-        # steps of a job, so it is computed once and its lineage cut.
-        return file_inventory(self.drop_files, self.order_lines, self.registry, self.now).checkpoint()
+        # One row per file: small next to the lines and read by several
+        # steps of a job, so it is computed once and kept (memory, then
+        # disk).  A lost executor's part is recomputed from its lineage.
+        inv = file_inventory(self.drop_files, self.order_lines, self.registry, self.now).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        inv.count()
+        return inv
 
     def inventory(self) -> DataFrame:
         """The file inventory, materialized once per state."""

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,9 @@ def _replay_scan(drop_files: DataFrame, order_lines: DataFrame, first: dt.date,
         "run_date", first_run_date(F.col("delivered_at"), first)
     )
     files = files.where(F.col("run_date") <= F.lit(last))
-    files = files.withColumn("_arrival", F.struct(F.col("run_date"), F.col("path"))).checkpoint()
+    files = files.withColumn("_arrival", F.struct(F.col("run_date"), F.col("path"))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     return scan_sales_files(files, order_lines, ("_arrival", "run_date", "folder"))
 
 
