@@ -570,3 +570,16 @@ def sla_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     query = start_sla_stream(read_listing_stream(spark, _listing_glob(root)), f"{base}/state", f"{base}/checkpoint")
     query.awaitTermination()
     return sla_view(spark, Landing(spark, root).feeds, f"{base}/state")
+
+
+# --- feed monitoring -------------------------------------------------------
+
+
+def feed_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale date and feed, staged revenue and the feed's share of the day."""
+    return audit.feed_revenue_share(_state(spark, root).raw())
+
+
+def late_row_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, how many staged rows arrived how many days after their sale date."""
+    return audit.late_row_lag(_stg(spark, root), discovery.discover_files(Landing(spark, root).drop_files))

@@ -319,7 +319,8 @@ FROM rows GROUP BY sale_date"""
 
 PRODUCT_NAME_CONFLICTS_SQL = _with_marts(
     """per AS (
-    SELECT product_id, list_sort(list_distinct(list(product_name) FILTER (WHERE product_name IS NOT NULL))) AS names,
+    SELECT product_id,
+        coalesce(list_sort(list_distinct(list(product_name) FILTER (WHERE product_name IS NOT NULL))), []::VARCHAR[]) AS names,
         CAST(count(*) AS BIGINT) AS rows
     FROM stg_sales WHERE product_id IS NOT NULL GROUP BY product_id
 ),
@@ -354,3 +355,70 @@ SELECT CAST((SELECT count(*) FROM raw_sales) AS BIGINT) AS raw_rows,
     CAST((SELECT sum(CAST(net_revenue AS DECIMAL(38,2))) FROM product_mart) AS DOUBLE) AS product_net,
     CAST((SELECT sum(CAST(net_revenue AS DECIMAL(38,2))) FROM region_mart) AS DOUBLE) AS region_net"""
 )
+
+
+def feed_revenue_share(raw: DataFrame) -> DataFrame:
+    """Per sale date and feed: staged rows, net revenue and the feed's share of the day.
+
+    A feed whose share drops suddenly has usually stopped sending or sent a
+    partial file.  Shares are exact ratios of cent amounts, rounded to two
+    decimals half away from zero.
+    """
+    from revmart.functions.money import rounded_ratio
+    from revmart.operators.staging import stg_sales
+
+    per = (
+        with_revenue(stg_sales(raw, keep=("feed_id",)))
+        .groupBy("sale_date", "feed_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.round(F.sum("net"), 2).alias("_net"))
+    )
+    days = per.groupBy(F.col("sale_date").alias("_day")).agg(F.sum("_net").alias("_day_net"))
+    return per.join(days, per.sale_date == days._day).select(
+        "sale_date",
+        "feed_id",
+        "rows",
+        F.col("_net").cast("double").alias("net_revenue"),
+        rounded_ratio(F.col("_net") * 100, F.col("_day_net"), 2).alias("share_pct"),
+    )
+
+
+def late_row_lag(stg: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Per feed and lag in days: staged rows whose sale date lies that many days before their file's date.
+
+    Lag 0 is a row sold on its file's day; positive lags are rows sent late;
+    negative lags are rows dated after their file.  Rows of files without a
+    date in their name are left out.
+    """
+    files = broadcast_if_small(discovered.select("file_id", "feed_id", "file_date"))
+    rows = stg.join(files, "file_id").where(F.col("file_date").isNotNull())
+    return rows.groupBy(
+        "feed_id", F.datediff("file_date", F.col("order_timestamp").cast("date")).alias("lag_days")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def _feed_share_sql() -> str:
+    from revmart.operators.staging import cents_sql, round_div_sql
+
+    share = round_div_sql(f"{cents_sql('p.net')} * 10000", cents_sql("d.day_net"))
+    return _with_marts(
+        f"""per AS (
+    SELECT s.sale_date, r.feed_id, count(*) AS rows, round(sum(s.net), 2) AS net
+    FROM stg_lines s JOIN raw_sales r ON r.file_id = s.file_id AND r.line_no = s.line_no
+    GROUP BY s.sale_date, r.feed_id
+),
+days AS (SELECT sale_date, sum(net) AS day_net FROM per GROUP BY sale_date)
+SELECT p.sale_date, p.feed_id, CAST(p.rows AS BIGINT) AS rows, CAST(p.net AS DOUBLE) AS net_revenue,
+    CAST({share} AS DOUBLE) / 100 AS share_pct
+FROM per p JOIN days d ON d.sale_date = p.sale_date"""
+    )
+
+
+FEED_REVENUE_SHARE_SQL = _feed_share_sql()
+
+LATE_ROW_LAG_SQL = _with_marts(
+    """lagged AS (
+    SELECT d.feed_id, datediff('day', s.sale_date, d.file_date) AS lag_days
+    FROM stg_lines s JOIN discovered d ON d.file_id = s.file_id WHERE d.file_date IS NOT NULL
+)
+SELECT feed_id, CAST(lag_days AS INTEGER) AS lag_days, CAST(count(*) AS BIGINT) AS rows FROM lagged GROUP BY feed_id, lag_days"""
+)

@@ -99,6 +99,8 @@ class Warehouse:
         raw = self._read(RAW)
         if raw is None:
             return None
+        # Partition values read back as int; batch ids are bigint everywhere.
+        raw = raw.withColumn("_batch_id", F.col("_batch_id").cast("bigint"))
         done = self.committed_batches().withColumnRenamed("batch_id", "_batch_id")
         return raw.join(F.broadcast(done), "_batch_id", "left_semi")
 

@@ -86,6 +86,8 @@ REPORT_CASES = {
                 "product_name_conflicts",
                 "revenue_change_between_runs",
                 "reconcile_marts",
+                "feed_revenue_share",
+                "late_row_lag",
             ],
         ),
     ]
