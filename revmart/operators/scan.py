@@ -66,14 +66,19 @@ def column_positions(header_names: Column) -> Column:
     return F.array(*[pick(i) for i in range(len(SALES_COLUMNS))])
 
 
-def picked_sales_columns(identity: Column, positions: list[Column]) -> list[Column]:
+def line_fields_for_reordered(identity: Column) -> Column:
+    """All fields of a line (ten columns, then extras) for files with a non-standard header; null otherwise."""
+    fields = F.concat(F.array(*[F.col(c) for c in SALES_COLUMNS]), F.col("extra_fields"))
+    return F.when(~identity, fields)
+
+
+def picked_sales_columns(identity: Column, positions: list[Column], fields: Column) -> list[Column]:
     """The ten raw sales fields of a line, through its file's header positions.
 
     Lines of files whose header is exactly the ten names in order (the usual
-    case) take their columns directly; the others pick from the line's
-    fields (the ten columns, then the extra fields) by position.
+    case) take their columns directly; the others pick from ``fields`` by
+    position.
     """
-    fields = F.concat(F.array(*[F.col(c) for c in SALES_COLUMNS]), F.col("extra_fields"))
     return [
         F.when(identity, F.col(c)).otherwise(F.get(fields, p - 1)).alias(c) for c, p in zip(SALES_COLUMNS, positions)
     ]
@@ -105,9 +110,21 @@ def scan_sales_files(files: DataFrame, order_lines: DataFrame, carry: tuple[str,
     # One row per file: broadcast after a bounded size check, else shuffle.
     joined = order_lines.join(broadcast_if_small(meta), "file_id")
     lineage = ["file_id", "line_no", "feed_id", "path", "_source_file", "_file_hash"]
-    picked = joined.select(
+    # The field array of reordered files is built once per line in its own
+    # projection, then the ten columns pick from it.
+    with_fields = joined.select(
+        *lineage,
+        *SALES_COLUMNS,
+        "_identity",
+        *[f"_p{i}" for i in range(len(SALES_COLUMNS))],
+        line_fields_for_reordered(F.col("_identity")).alias("_fields"),
+        *carry,
+    )
+    picked = with_fields.select(
         *lineage,
-        *picked_sales_columns(F.col("_identity"), [F.col(f"_p{i}") for i in range(len(SALES_COLUMNS))]),
+        *picked_sales_columns(
+            F.col("_identity"), [F.col(f"_p{i}") for i in range(len(SALES_COLUMNS))], F.col("_fields")
+        ),
         *carry,
     )
     # Null tokens are mapped in a second projection over the picked values;
