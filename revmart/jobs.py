@@ -233,7 +233,7 @@ def _next_batch(registry: DataFrame) -> int:
     return int(top or 0) + 1
 
 
-def _plan(landing: Landing, checkpoint: bool = False):
+def _plan(landing: Landing, checkpoint: bool = True):
     from revmart.plans.ingest import plan_ingest
 
     registry = landing.file_registry

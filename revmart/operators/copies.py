@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revmart.session import checkpoint_root
+
 MAX_ROUNDS = 100
 
 
@@ -31,6 +33,7 @@ def connected_file_groups(files: DataFrame, max_rounds: int = MAX_ROUNDS) -> Dat
     ``files`` has ``file_id``, ``content_md5``, ``feed_id`` and ``file_name``.
     Returns ``file_id`` and ``group_id``.
     """
+    checkpoint_root(files.sparkSession)
     labels = files.select("file_id", "content_md5", "feed_id", "file_name", F.col("file_id").alias("label"))
     labels = labels.checkpoint()
     # Labels only ever decrease, so a round changed something exactly when

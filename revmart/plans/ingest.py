@@ -19,6 +19,7 @@ from revmart.operators.dedup import cross_file_removals, dedup_within_file, firs
 from revmart.operators.discovery import DEFAULT_NOW
 from revmart.operators.scan import RAW_COLUMNS, scan_sales_files
 from revmart.plans.inventory import file_inventory
+from revmart.session import checkpoint_root
 
 REGISTRY_COLUMNS = ["feed_id", "file_name", "file_hash", "loaded_at", "batch_id"]
 
@@ -135,6 +136,7 @@ def plan_ingest(
     if checkpoint_inventory:
         # Written once to the checkpoint folder: the run's several writes
         # read it back instead of recomputing it.
+        checkpoint_root(inv.sparkSession)
         inv = inv.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     if prior_raw is None:
         loadable = scan_sales_files(inv.where(~F.col("quarantined")), order_lines, ("_arrival", "pending"))
