@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revmart.session import checkpoint_root
+
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number following ``order`` over the whole frame.
@@ -25,11 +26,10 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", partit
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    # Kept so that the per-range sizes and the numbering read the very same
-    # partitions (a lost part is recomputed from the same range exchange).
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Written once, so that the per-range sizes and the numbering read the
+    # very same partitions.
+    checkpoint_root(spark)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))).checkpoint()
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_n"))
     # One row per range: a running total over at most `n` rows.
     offsets = sizes.select(

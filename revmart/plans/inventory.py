@@ -12,13 +12,13 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmart.operators.dedup import rebuild_raw
 from revmart.operators.discovery import DEFAULT_NOW, arrival_key, discover_files, with_registry_status
 from revmart.operators.scan import scan_sales_files, with_readability
+from revmart.session import checkpoint_root
 from revmart.sources.tables import Landing
 from revmart.plans.landing_sql import LANDING_CTES_SQL, SALES_SQL_COLUMNS as _SALES
 
@@ -70,13 +70,10 @@ class DropState:
     @cached_property
     def _inventory(self) -> DataFrame:
         # One row per file: small next to the lines and read by several
-        # steps of a job, so it is computed once and kept (memory, then
-        # disk).  A lost executor's part is recomputed from its lineage.
-        inv = file_inventory(self.drop_files, self.order_lines, self.registry, self.now).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        inv.count()
-        return inv
+        # steps of a job, so it is computed once and written to the shared
+        # checkpoint folder (nothing stays cached in the session).
+        checkpoint_root(self.drop_files.sparkSession)
+        return file_inventory(self.drop_files, self.order_lines, self.registry, self.now).checkpoint()
 
     def inventory(self) -> DataFrame:
         """The file inventory, materialized once per state."""
