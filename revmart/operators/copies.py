@@ -2,12 +2,8 @@
 
 Two files are linked when their contents are equal (same MD5) or when they
 share a feed and file name; groups are the connected components of those
-links.  Components are found by label propagation: every file starts with
-its own id as label, and each round gives every member of a content group
-and of a (feed, name) group the smallest label in that group.  Each round is
-two aggregations and two joins; lineage is cut with ``checkpoint()`` after
-every round, and the loop stops when a round changes no label.  Only the
-sum of the labels reaches the driver each round.
+links.  Each file is linked only to the first file with its content and to the
+first with its feed and name, so there are at most two links per file.
 """
 
 from __future__ import annotations
@@ -15,40 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmart.session import checkpoint_root
+from revmart.functions.components import connected_components
 
-MAX_ROUNDS = 100
 
-
-def _spread(labels: DataFrame, key: list[str]) -> DataFrame:
-    best = labels.groupBy(*key).agg(F.min("label").alias("_best"))
-    return labels.join(best, key).select(
-        "file_id", "content_md5", "feed_id", "file_name", F.least("label", "_best").alias("label")
-    )
+def _links_to_first(files: DataFrame, *key: str) -> DataFrame:
+    first = files.groupBy(*key).agg(F.min("file_id").alias("first_id"))
+    return files.join(first, [*key]).select("file_id", "first_id")
 
 
-def connected_file_groups(files: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_file_groups(files: DataFrame) -> DataFrame:
     """Label every file with the smallest file id of its connected component.
 
     ``files`` has ``file_id``, ``content_md5``, ``feed_id`` and ``file_name``.
     Returns ``file_id`` and ``group_id``.
     """
-    checkpoint_root(files.sparkSession)
-    labels = files.select("file_id", "content_md5", "feed_id", "file_name", F.col("file_id").alias("label"))
-    labels = labels.checkpoint()
-    # Labels only ever decrease, so a round changed something exactly when
-    # the sum of labels went down.
-    total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(max_rounds):
-        nxt = _spread(_spread(labels, ["content_md5"]), ["feed_id", "file_name"]).checkpoint()
-        new_total = nxt.agg(F.sum("label")).first()[0]
-        labels = nxt
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"file groups did not settle within {max_rounds} rounds")
-    return labels.select("file_id", F.col("label").alias("group_id"))
+    links = _links_to_first(files, "content_md5").union(_links_to_first(files, "feed_id", "file_name"))
+    groups = connected_components(links, "file_id", "first_id")
+    return files.join(groups, files["file_id"] == groups["node"], "left").select(
+        "file_id", F.coalesce("component", "file_id").alias("group_id")
+    )
 
 
 def file_copy_groups(discovered: DataFrame) -> DataFrame:
