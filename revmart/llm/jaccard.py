@@ -244,3 +244,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     placed = placed.join(ids, "row")
     least = placed.groupBy("part").agg(F.min("id").alias("component_id"))
     return placed.join(least, "part").select(F.col("id").alias(id), F.col("n").alias("n_shingles"), "component_id")
+
+
+def one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, unchanged; texts without words all stay."""
+    names = docs.columns
+    keyed = docs.select(F.struct("*").alias("whole"), F.xxhash64(*names).alias("key"), F.col(text).alias("text"))
+    groups = near_duplicates(keyed, "key", "text")
+    kept = groups.where("key = component_id").groupBy("key").agg(F.max("n_shingles").alias("n_shingles"))
+    copies = Window.partitionBy("key").orderBy(F.lit(0))
+    found = keyed.select("whole", "key").join(kept, "key").withColumn("copy", F.row_number().over(copies))
+    return found.where("copy = 1 or n_shingles = 0").select("whole.*")

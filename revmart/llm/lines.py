@@ -189,21 +189,28 @@ class LineIndex:
         common = self.counts.where(F.col("n_docs") >= self.min_docs).select("key")
         return passed.join(common, "key").groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
 
-    def clean(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` without common lines, plus n_lines and n_dropped (these replace columns of the same name)."""
+    def clean(self, docs: DataFrame, text: str = "text", most: float = 1.0) -> DataFrame:
+        """``docs`` without common lines, plus n_lines and n_dropped (these replace columns of the same name).
+
+        A text that would lose more than the share ``most`` of its characters is left whole: that happens to copies of
+        whole documents, of which one should stay, rather than to documents with repeated lines.
+        """
         rows = docs.select(F.struct("*").alias("row"), _text_key(text))
         rows = rows.join(self.common_lines(docs, text).hint("shuffle_hash"), "text_key", "left")
-        lines = F.split(F.coalesce(F.col("row").getField(text), F.lit("")), "\n", -1)
-        kept = F.filter(lines, lambda _, i: ~F.array_contains("dropped", i))
+        before = F.coalesce(F.col("row").getField(text), F.lit(""))
+        lines = F.split(before, "\n", -1)
+        after = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+        rows = rows.withColumn("after", F.when(F.col("dropped").isNotNull(), after))
+        changed = F.length("after") >= F.length(before) * (1 - most)
         return with_results(
             rows,
             "row",
-            **{text: F.when(F.col("dropped").isNull(), F.col("row").getField(text)).otherwise(F.array_join(kept, "\n"))},
+            **{text: F.when(changed, F.col("after")).otherwise(F.col("row").getField(text))},
             n_lines=F.size(lines).cast("bigint"),
-            n_dropped=F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint"),
+            n_dropped=F.when(changed, F.size("dropped")).otherwise(0).cast("bigint"),
         )
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text") -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text", most: float = 1.0) -> DataFrame:
     """``docs`` without the lines that ``min_docs`` of its own documents hold."""
-    return LineIndex.empty(docs.sparkSession, min_docs).add(docs, text).clean(docs, text)
+    return LineIndex.empty(docs.sparkSession, min_docs).add(docs, text).clean(docs, text, most)

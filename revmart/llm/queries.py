@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.llm import bpe, decontaminate, embeddings, jaccard, licenses, lines, quality, records, shards
+from revmart.llm import bpe, decontaminate, embeddings, jaccard, katz, licenses, lines, quality, records, shards
 from revmart.session import scratch_path
 
 SHARDS = 16
@@ -102,3 +102,18 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.75 or more of their five-word shingles."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model that learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_remainder(7) == 2).alias("held_out"))
+    model = katz.train(docs.where("not held_out").select("text"), scratch_path(spark, "language-model"))
+    return katz.score(docs, model).select(
+        "doc_id",
+        (_remainder(7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
