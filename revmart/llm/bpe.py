@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import re
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -44,22 +45,18 @@ class PieceEncoder:
     def __init__(self, tokenizer: Tokenizer, cached: int = CACHED_PIECES):
         self.tokenizer, self.cached, self.known = tokenizer, cached, {}
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32).tobytes() for x in found]
-
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null and empty texts."""
         pieces = [[x or ""] if _OTHER_SPACE.search(x or "") else _PIECE.findall(x or "") for x in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        ids = dict(zip(new, self._ask(new)))
         known = self.known
-        if len(known) + len(ids) <= self.cached:
-            known.update(ids)
-            look = known.__getitem__
-        else:
-            look = lambda piece: known.get(piece) or ids[piece]
-        return [np.frombuffer(b"".join(map(look, row)), dtype=np.uint32) for row in pieces]
+        new = list({piece for row in pieces for piece in row if piece not in known})
+        found = (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
+        known.update(zip(new, (struct.pack(f"={len(ids)}I", *ids) for ids in found)))
+        out = [np.frombuffer(b"".join(map(known.__getitem__, row)), dtype=np.uint32) for row in pieces]
+        if len(known) > self.cached:
+            for piece in new:
+                del known[piece]
+        return out
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
