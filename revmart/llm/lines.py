@@ -196,7 +196,8 @@ class LineIndex:
         whole documents, of which one should stay, rather than to documents with repeated lines.
         """
         rows = docs.select(F.struct("*").alias("row"), _text_key(text))
-        rows = rows.join(self.common_lines(docs, text).hint("shuffle_hash"), "text_key", "left")
+        # Written first, so that Spark may split the copies of one text over several tasks of the join.
+        rows = rows.join(self.common_lines(docs, text).checkpoint().hint("shuffle_hash"), "text_key", "left")
         before = F.coalesce(F.col("row").getField(text), F.lit(""))
         lines = F.split(before, "\n", -1)
         after = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
