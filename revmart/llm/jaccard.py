@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from revmart.functions.components import connected_components
 from revmart.llm.words import hash_shingles, hash_words, mix, text_slices
 from revmart.session import checkpoint_root
+from revmart.sources.sizing import broadcast_if_small
 
 #: Links need 100 * common >= PERCENT * all shingles of both sets.
 PERCENT = 75
@@ -148,13 +149,18 @@ def _returned(*columns: pa.Array) -> pa.RecordBatch:
 
 
 def repeating_shingles(texts: DataFrame) -> DataFrame:
-    """(row, n, set_key, shingles) for each (row, text): the size of its set, a hash of the set, and its repeating shingles."""
+    """(row, n, set_key, shingles) for each (row, text): the size of its set, a hash of the set, and its repeating shingles.
+
+    The shingles are null where too few repeat for any link.
+    """
     fragments = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = texts.mapInArrow(_ship(fragments), _SHIPPED)
     found = cut.repartition(fragments, "fragment").mapInArrow(_repeating, _RETURNED)
-    return found.groupBy("row").agg(
+    sets = found.groupBy("row").agg(
         F.max("n").alias("n"), F.max("set_key").alias("set_key"), F.flatten(F.collect_list("shingles")).alias("shingles")
     )
+    enough = (F.col("n") > 0) & (F.size("shingles") >= _least_common(F.col("n")))
+    return sets.withColumn("shingles", F.when(enough, F.col("shingles")))
 
 
 def _least_common(n: Column) -> Column:
@@ -174,10 +180,11 @@ def _rarest(sets: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, cut_sets: DataFrame) -> DataFrame:
     """The pairs (a, b, na, nb) that are similar enough; each fragment counts its common shingles, then they are summed."""
-    left = cut_sets.select(F.col("row").alias("a"), "fragment", F.col("part").alias("part_a"))
-    right = cut_sets.select(F.col("row").alias("b"), "fragment", F.col("part").alias("part_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("part_a", "part_b")).alias("common"))
-    common = partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
+    ends = pairs.checkpoint().withColumn("row", F.explode(F.array("a", "b")))
+    met = cut_sets.join(broadcast_if_small(ends), "row")
+    partial = met.groupBy("a", "b", "na", "nb", "fragment").agg(F.collect_list("part").alias("parts"))
+    common = F.size(F.array_intersect(F.col("parts")[0], F.col("parts")[1]))
+    common = partial.select("a", "b", "na", "nb", common.alias("common")).groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
     return common.where(100 * F.col("common") >= PERCENT * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
@@ -223,8 +230,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     sets = repeating_shingles(numbered.select("row", "text")).checkpoint()
     one = sets.where("n > 0").groupBy("n", "set_key").agg(F.min("row").alias("class"))
     classes = sets.select("row", "n", "set_key").join(one, ["n", "set_key"], "left").select("row", "n", F.coalesce("class", "row").alias("class")).checkpoint()
-    alone = sets.where(F.size("shingles") >= F.greatest(_least_common(F.col("n")), F.lit(1)))
-    going = alone.join(one.select(F.col("class").alias("row")), "row", "left_semi").select("row", "n", "shingles")
+    firsts = classes.where("row = class").select("row")
+    going = sets.where("shingles is not null").join(firsts, "row", "left_semi").select("row", "n", "shingles").checkpoint()
     rare = _rarest(going).checkpoint()
     fragment = F.explode(F.array(*map(F.lit, range(COUNT_FRAGMENTS)))).alias("fragment")
     in_fragment = F.filter("shingles", lambda s: F.pmod(s, F.lit(COUNT_FRAGMENTS)) == F.col("fragment"))
