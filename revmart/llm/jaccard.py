@@ -35,6 +35,7 @@ PERCENT = 75
 #: Fragments in which the common shingles of a pair are counted.
 COUNT_FRAGMENTS = 4
 STAR_ROUNDS = 3
+FREQUENT_SHARE = 1_000_000
 CHUNK_BYTES = 8 << 20
 
 _SHIPPED = "fragment int, rows binary, sizes binary, shingles binary, row bigint, n bigint, set_key bigint"
@@ -169,13 +170,30 @@ def _least_common(n: Column) -> Column:
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
-    """(shingle, row, n): for each set as many of its rarest shingles as similar sets cannot all miss."""
-    each = sets.select("row", "n", F.explode("shingles").alias("shingle"))
-    found_in = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = each.join(found_in, "shingle")
-    order = Window.partitionBy("row").orderBy(F.desc("sets"), F.desc("shingle"))
-    # The most frequent (least_common - 1) shingles cannot make a link by themselves; all others count as rare.
-    return shared.withColumn("from_end", F.row_number().over(order)).where(F.col("from_end") >= _least_common(F.col("n"))).select("shingle", "row", "n")
+    """(shingle, row, n): for each set as many of its rarest shingles as similar sets cannot all miss.
+
+    The order is the same for all sets: by hash, then the frequent shingles, the most frequent last.  Frequent is what
+    makes up more than one in ``FREQUENT_SHARE`` entries, so there are at most that many.
+    """
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets"))
+    often = counts.where(F.col("sets") * FREQUENT_SHARE > total).toPandas().sort_values(["sets", "shingle"])
+    rank = np.argsort(often["shingle"].to_numpy(np.int64))
+    held = sets.sparkSession.sparkContext.broadcast((often["shingle"].to_numpy(np.int64)[rank], rank + 1))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ranks = held.value
+        for batch in batches:
+            for row, n, found in zip(batch.column("row"), batch.column("n"), batch.column("shingles")):
+                shingles = found.values.to_numpy()
+                at = np.minimum(np.searchsorted(known, shingles), max(len(known) - 1, 0))
+                late = np.where(known[at] == shingles, ranks[at], 0) if len(known) else np.zeros(len(shingles), int)
+                # The last (least common number - 1) shingles cannot make a link by themselves.
+                rare = shingles[np.lexsort((shingles, late))][: len(shingles) + 1 + -n.as_py() * PERCENT // 100]
+                same = [pa.repeat(pa.scalar(x.as_py(), pa.int64()), len(rare)) for x in (row, n)]
+                yield pa.RecordBatch.from_arrays([pa.array(rare), *same], ["shingle", "row", "n"])
+
+    return sets.select("row", "n", "shingles").mapInArrow(pick, "shingle bigint, row bigint, n bigint")
 
 
 def _links(pairs: DataFrame, cut_sets: DataFrame) -> DataFrame:
@@ -230,8 +248,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     sets = repeating_shingles(numbered.select("row", "text")).checkpoint()
     one = sets.where("n > 0").groupBy("n", "set_key").agg(F.min("row").alias("class"))
     classes = sets.select("row", "n", "set_key").join(one, ["n", "set_key"], "left").select("row", "n", F.coalesce("class", "row").alias("class")).checkpoint()
-    firsts = classes.where("row = class").select("row")
-    going = sets.where("shingles is not null").join(firsts, "row", "left_semi").select("row", "n", "shingles").checkpoint()
+    firsts = sets.where("shingles is not null").select("row").join(classes.where("row = class"), "row").select("row").checkpoint()
+    going = sets.where("shingles is not null").join(broadcast_if_small(firsts), "row", "left_semi").select("row", "n", "shingles")
     rare = _rarest(going).checkpoint()
     fragment = F.explode(F.array(*map(F.lit, range(COUNT_FRAGMENTS)))).alias("fragment")
     in_fragment = F.filter("shingles", lambda s: F.pmod(s, F.lit(COUNT_FRAGMENTS)) == F.col("fragment"))
