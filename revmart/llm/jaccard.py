@@ -170,7 +170,9 @@ def _least_common(n: Column) -> Column:
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
-    """(shingle, row, n): for each set as many of its rarest shingles as similar sets cannot all miss.
+    """(shingle, row, n, own): for each set as many of its rarest shingles as similar sets cannot all miss.
+
+    ``own`` is the number of shingles that no other text has.
 
     The order is the same for all sets: by hash, then the frequent shingles, the most frequent last.  Frequent is what
     makes up more than one in ``FREQUENT_SHARE`` entries, so there are at most that many.
@@ -190,10 +192,10 @@ def _rarest(sets: DataFrame) -> DataFrame:
                 late = np.where(known[at] == shingles, ranks[at], 0) if len(known) else np.zeros(len(shingles), int)
                 # The last (least common number - 1) shingles cannot make a link by themselves.
                 rare = shingles[np.lexsort((shingles, late))][: len(shingles) + 1 + -n.as_py() * PERCENT // 100]
-                same = [pa.repeat(pa.scalar(x.as_py(), pa.int64()), len(rare)) for x in (row, n)]
-                yield pa.RecordBatch.from_arrays([pa.array(rare), *same], ["shingle", "row", "n"])
+                same = [pa.repeat(pa.scalar(x, pa.int64()), len(rare)) for x in (row.as_py(), n.as_py(), n.as_py() - len(shingles))]
+                yield pa.RecordBatch.from_arrays([pa.array(rare), *same], ["shingle", "row", "n", "own"])
 
-    return sets.select("row", "n", "shingles").mapInArrow(pick, "shingle bigint, row bigint, n bigint")
+    return sets.select("row", "n", "shingles").mapInArrow(pick, "shingle bigint, row bigint, n bigint, own bigint")
 
 
 def _links(pairs: DataFrame, cut_sets: DataFrame) -> DataFrame:
@@ -214,27 +216,36 @@ def _grouped(rare: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return rare.withColumn("part", F.col("row"))
     found = connected_components(links, "a", "b")
-    return rare.join(found, F.col("row") == F.col("node"), "left").select("shingle", "row", "n", F.coalesce("component", "row").alias("part"))
+    return rare.join(found, F.col("row") == F.col("node"), "left").select("shingle", "row", "n", "own", F.coalesce("component", "row").alias("part"))
+
 
+def _star_pairs(rare: DataFrame, turn: int) -> DataFrame:
+    """Each text with one centre of another group per rare shingle; of these the one it meets most often.
 
-def _star_pairs(rare: DataFrame) -> DataFrame:
-    """Each text with the first of another group on each of its rare shingles; of these the one it meets most often."""
-    on = Window.partitionBy("shingle")
-    first = F.min(F.struct("part", "row", "n")).over(on)
-    met = rare.withColumn("first", first).where("part != first.part")
-    pairs = _similar_sizes(met.select(F.col("row").alias("a"), F.col("first.row").alias("b"), F.col("n").alias("na"), F.col("first.n").alias("nb")))
+    First the centre is the text with the smallest share of shingles of its own, as an original has among its edited
+    copies; in later turns it is any other.
+    """
+    rank = F.col("own") / F.col("n") if turn == 0 else F.xxhash64("row", F.lit(turn))
+    centres = rare.groupBy("shingle").agg(F.min(F.struct(rank.alias("rank"), "row", "n", "part")).alias("centre"))
+    met = rare.join(centres, "shingle").where("part != centre.part")
+    pairs = _similar_sizes(met.select(F.col("row").alias("a"), F.col("centre.row").alias("b"), F.col("n").alias("na"), F.col("centre.n").alias("nb")))
     times = pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("times"))
     best = times.groupBy("a").agg(F.max_by(F.struct("b", "na", "nb"), F.struct("times", -F.col("b"))).alias("best"))
     return best.select("a", "best.*")
 
 
 def _all_pairs(rare: DataFrame) -> DataFrame:
-    """All pairs of different groups that share a rare shingle."""
+    """All pairs of different groups that share enough rare shingles to link.
+
+    Common shingles that are not rare in both sets are rare in neither, or lie behind the rare ones of one set, which
+    has fewer than its least common number left there.
+    """
     mixed = rare.groupBy("shingle").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo != hi").select("shingle")
     left = rare.join(mixed, "shingle")
     right = left.select("shingle", F.col("row").alias("b"), F.col("n").alias("nb"), F.col("part").alias("part_b"))
-    pairs = left.join(right, "shingle").where("part < part_b").select(F.col("row").alias("a"), "b", F.col("n").alias("na"), "nb")
-    return _similar_sizes(pairs).distinct()
+    pairs = _similar_sizes(left.join(right, "shingle").where("part < part_b").select(F.col("row").alias("a"), "b", F.col("n").alias("na"), "nb"))
+    needed = F.ceil((F.col("na") + F.col("nb")) * PERCENT / (100 + PERCENT)) - F.greatest(_least_common(F.col("na")), _least_common(F.col("nb"))) + 1
+    return pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("rare")).where(F.col("rare") >= needed).drop("rare")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,8 +267,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     cut_sets = going.select("row", "shingles", fragment).select("row", "fragment", in_fragment.alias("part"))
 
     links = None
-    for _ in range(STAR_ROUNDS):
-        new = _links(_star_pairs(_grouped(rare, links)), cut_sets).checkpoint()
+    for turn in range(STAR_ROUNDS):
+        new = _links(_star_pairs(_grouped(rare, links), turn), cut_sets).checkpoint()
         links = new if links is None else links.union(new)
         if new.isEmpty():
             break
