@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from revmart.operators import audit, delivery, dedup, discovery, history, marts, quality, reports, staging
 from revmart.plans.inventory import DropState
 from revmart.sources.tables import Landing
+from revmart.sources.warehouse import STREAM_BATCHES
 
 DEFAULT_DAY = dt.date(2025, 3, 15)
 ARRIVALS_DAY = dt.date(2025, 3, 18)
@@ -229,7 +230,7 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _next_batch(registry: DataFrame) -> int:
-    top = registry.agg(F.max("batch_id")).first()[0]
+    top = registry.where(F.col("batch_id") < STREAM_BATCHES).agg(F.max("batch_id")).first()[0]
     return int(top or 0) + 1
 
 
@@ -273,6 +274,8 @@ def ingest_daily_drops(spark: SparkSession, root: str) -> DataFrame:
     )
     commit_ingest(plan, wh, batch)
     added = wh.raw_sales()
+    if added is None:
+        return spark.createDataFrame([], plan.added_rows.schema)
     from revmart.operators.scan import RAW_COLUMNS
 
     return added.where(F.col("_batch_id") == batch).select(*RAW_COLUMNS, "_batch_id")
@@ -525,7 +528,8 @@ def ingest_drops_stream(spark: SparkSession, root: str) -> DataFrame:
     from revmart.operators.scan import RAW_COLUMNS
 
     _, wh = _run_ingest_stream(spark, root)
-    return wh.raw_sales().select(*RAW_COLUMNS)
+    loaded = wh.raw_sales()
+    return (_state(spark, root).raw().limit(0) if loaded is None else loaded).select(*RAW_COLUMNS)
 
 
 def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -533,6 +537,8 @@ def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     from revmart.streaming.revenue import read_daily_mart, read_raw_stream, start_daily_revenue_stream
 
     base, wh = _run_ingest_stream(spark, root)
+    if wh.raw_sales() is None:
+        return read_daily_mart(spark, f"{base}/daily")
     query = start_daily_revenue_stream(
         read_raw_stream(spark, wh.path("raw_sales")),
         f"{base}/staged",

@@ -66,13 +66,18 @@ def cross_file_removals(candidates: DataFrame, arrival: str = "_arrival", pendin
         F.min(F.struct(F.col(arrival), F.col("line_no"), F.col("file_id"))).alias("_w")
     ).select(
         F.col("order_id").alias("_wid"),
+        F.col(f"_w.{arrival}").alias("_kept_arrival"),
         F.col("_w.file_id").alias("kept_file_id"),
         F.col("_w.line_no").alias("kept_line_no"),
     )
     removed = (
         candidates.where(F.col(pending))
         .join(winners, F.col("order_id").eqNullSafe(F.col("_wid")))
-        .where((F.col("file_id") != F.col("kept_file_id")) | (F.col("line_no") != F.col("kept_line_no")))
+        .where(
+            (F.col("file_id") != F.col("kept_file_id"))
+            | (F.col("line_no") != F.col("kept_line_no"))
+            | ~F.col(arrival).eqNullSafe(F.col("_kept_arrival"))  # the same line of an older content of the file
+        )
         .select("file_id", "line_no", "order_id", "kept_file_id", "kept_line_no")
     )
     total = removed.select(F.count(F.lit(1)).cast("bigint")).scalar()

@@ -33,15 +33,16 @@ def check_freshness(feeds: DataFrame, discovered: DataFrame, last_day: dt.date =
 
     A date is found when a discovered file of the feed has the date, as
     ``YYYY-MM-DD``, exactly after the first underscore of its name's stem.
-    Registered files count: this looks at names only.
+    Registered files count: this looks at names only.  A feed without an expected day passes with 0 files.
     """
     expected = expected_dates(feeds, last_day)
     found = discovered.select("feed_id", file_date_text(F.col("file_name")).alias("_d")).distinct()
     per_day = expected.join(
         found, (expected.feed_id == found.feed_id) & (F.date_format("expected_date", "yyyy-MM-dd") == found._d), "left"
     ).select(expected.feed_id, "expected_date", found._d.isNotNull().alias("_found"))
-    summary = per_day.groupBy("feed_id").agg(
-        F.count(F.lit(1)).alias("_n"),
+    every_feed = feeds.select("feed_id").join(per_day, "feed_id", "left")
+    summary = every_feed.groupBy("feed_id").agg(
+        F.count("expected_date").alias("_n"),
         F.array_sort(
             F.collect_list(F.when(~F.col("_found"), F.date_format("expected_date", "yyyy-MM-dd")))
         ).alias("_missing"),
@@ -283,14 +284,15 @@ found AS (SELECT DISTINCT feed_id, stem_rest FROM discovered),
 per AS (
     SELECT e.feed_id, e.d, f.stem_rest IS NOT NULL AS ok
     FROM expected e LEFT JOIN found f ON f.feed_id = e.feed_id AND f.stem_rest = strftime(e.d, '%Y-%m-%d')
-)
+),
+every_feed AS (SELECT feeds.feed_id, d, ok FROM feeds LEFT JOIN per ON per.feed_id = feeds.feed_id)
 SELECT 'Freshness/Missing Files' AS "check",
     CASE WHEN bool_or(NOT ok) THEN 'FAIL' ELSE 'PASS' END AS status,
     CASE WHEN bool_or(NOT ok)
          THEN 'Missing dates: [' || string_agg('''' || strftime(d, '%Y-%m-%d') || '''', ', ' ORDER BY d) FILTER (WHERE NOT ok) || ']'
-         ELSE 'All ' || count(*) || ' files present' END AS detail,
+         ELSE 'All ' || count(d) || ' files present' END AS detail,
     '' AS file, feed_id
-FROM per GROUP BY feed_id"""
+FROM every_feed GROUP BY feed_id"""
 )
 
 CHECK_PARSE_SQL = _landing(

@@ -152,13 +152,14 @@ def validate_contract(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     disc = parse_decimal(F.col("discount_pct"), 38, 18)
     present = {c: F.col(c).isNotNull() for c in SALES_COLUMNS}
     codes = [code(f"missing_{c}", F.col(c).isNull()) for c in SALES_COLUMNS] + [
-        code("order_id_pattern", present["order_id"] & ~F.col("order_id").rlike("^ORD[0-9]{15}$")),
-        code("customer_id_pattern", present["customer_id"] & ~F.col("customer_id").rlike("^C[0-9]{5}$")),
+        code("order_id_pattern", present["order_id"] & ~F.col("order_id").rlike(r"\AORD[0-9]{15}\z")),
+        code("customer_id_pattern", present["customer_id"] & ~F.col("customer_id").rlike(r"\AC[0-9]{5}\z")),
         code("timestamp", present["order_timestamp"] & parse_order_timestamp(F.col("order_timestamp")).isNull()),
         code("unknown_product", present["product_id"] & F.col("_cat_id").isNull()),
         code(
             "name_mismatch",
             present["product_id"]
+            & present["product_name"]
             & F.col("_cat_id").isNotNull()
             & ~F.col("product_name").eqNullSafe(F.col("_cat_name")),
         ),
@@ -369,7 +370,7 @@ def _validate_sql() -> str:
         f"CASE WHEN {present['customer_id']} AND NOT regexp_full_match(customer_id, 'C[0-9]{{5}}') THEN 'customer_id_pattern' END",
         f"CASE WHEN {present['order_timestamp']} AND ({_ts_sql('order_timestamp')}) IS NULL THEN 'timestamp' END",
         f"CASE WHEN {present['product_id']} AND c.cat_id IS NULL THEN 'unknown_product' END",
-        f"CASE WHEN {present['product_id']} AND c.cat_id IS NOT NULL AND product_name IS DISTINCT FROM c.cat_name THEN 'name_mismatch' END",
+        f"CASE WHEN {present['product_id']} AND c.cat_id IS NOT NULL AND {present['product_name']} AND product_name IS DISTINCT FROM c.cat_name THEN 'name_mismatch' END",
         f"CASE WHEN {present['category']} AND category NOT IN ('Electronics', 'Grocery', 'Apparel', 'Stationery', 'Home') THEN 'category' END",
         f"CASE WHEN {present['region']} AND region NOT IN ('North', 'South', 'East', 'West') THEN 'region' END",
         f"CASE WHEN {present['qty']} AND NOT coalesce(({num('qty')}) BETWEEN 1 AND 100 AND ({num('qty')}) = floor({num('qty')}), false) THEN 'qty_range' END",

@@ -149,10 +149,21 @@ def plan_ingest(
             ).alias("_arrival"),
             F.lit(False).alias("pending"),
         )
+        # Registered files of which raw sales hold nothing, as after a start from another system's registry.
+        held = prior_raw.select(F.col("path").alias("_path"), F.col("_file_hash").alias("_hash")).distinct()
+        missing = inv.where(~F.col("pending") & ~F.col("quarantined")).join(
+            held, (F.col("path") == F.col("_path")) & (F.col("file_hash") == F.col("_hash")), "left_anti"
+        )
+        missing = scan_sales_files(missing, order_lines, ("_arrival", "pending")).join(
+            ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi"
+        )
+        earlier = earlier.unionByName(dedup_within_file(missing).select(*earlier.columns))
         loadable = fresh.unionByName(earlier)
     kept = first_row_per_order(loadable)
     added = kept.where("pending").select(*RAW_COLUMNS, F.lit(batch_id).cast("bigint").alias("_batch_id"))
-    candidates = dedup_within_file(loadable).withColumnRenamed("pending", "_pending")
+    # Raw rows loaded earlier may come from an older content of a file now sent again: only new rows repeat each other.
+    singles = dedup_within_file(loadable) if prior_raw is None else dedup_within_file(fresh).unionByName(earlier)
+    candidates = singles.withColumnRenamed("pending", "_pending")
     removals = cross_file_removals(candidates)
     loaded = inv.where(
         F.col("pending") & F.col("readable") & ~F.col("quarantined") & (F.col("n_lines") > 0)

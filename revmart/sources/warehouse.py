@@ -20,11 +20,13 @@ assumes one writer at a time.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revmart.sources.tables import FILE_REGISTRY, QUALITY_LOG
 
@@ -35,6 +37,25 @@ REGISTRY = "file_registry"
 COMMITS = "commits"
 
 
+#: Nightly batches count up from 1; batches of streams have ids from here on.
+STREAM_BATCHES = 1 << 31
+
+
+def stream_batch_id(writer: str, epoch: int) -> int:
+    """Batch id of a stream's micro-batch: no other stream and no nightly load has it, and a retry gets it again."""
+    return (1 + zlib.crc32(writer.encode()) % (1 << 30)) * STREAM_BATCHES + epoch
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows of ``schema`` where nothing was ever written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse rooted at ``root`` (any Hadoop-compatible path)."""
@@ -79,12 +100,12 @@ class Warehouse:
         return out.distinct()
 
     def registry(self) -> DataFrame:
-        """Current registry: per feed and file name, the row of the latest batch."""
+        """Current registry: per feed and file name, the row loaded last."""
         increments = self._read(REGISTRY)
         if increments is None:
             return self.spark.createDataFrame([], FILE_REGISTRY)
         latest = increments.groupBy("feed_id", "file_name").agg(
-            F.max_by(F.struct("file_hash", "loaded_at", "batch_id"), "batch_id").alias("_r")
+            F.max_by(F.struct("file_hash", "loaded_at", "batch_id"), F.struct("loaded_at", "batch_id")).alias("_r")
         )
         return latest.select(
             "feed_id",
@@ -189,8 +210,10 @@ class Warehouse:
             .parquet(self.mart_version_path(name, version))
         )
 
-    def read_mart(self, name: str) -> DataFrame:
+    def read_mart(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current version of a mart; ``schema`` stands in for that of a mart without rows."""
         version = self.current_mart_version(name)
         if version is None:
             raise RuntimeError(f"mart {name} has not been built")
-        return self.spark.read.parquet(self.mart_version_path(name, version))
+        path = self.mart_version_path(name, version)
+        return self.spark.read.parquet(path) if schema is None else read_or_empty(self.spark, path, schema)
