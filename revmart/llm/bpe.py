@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
+#: Texts whose ids a worker holds before it hands them on.
+TEXTS_AT_ONCE = 500
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -127,8 +129,9 @@ def encode_column(text: Column, ranks_path: str) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = (texts.iloc[i : i + 500] for i in range(0, len(texts), 500))
-            yield pd.Series([ids.astype(np.int32) for p in parts for ids in encode_texts(p, tokenizer_from_ranks, ranks_path)])
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                found = encode_texts(texts[i : i + TEXTS_AT_ONCE], tokenizer_from_ranks, ranks_path)
+                yield pd.Series([ids.astype(np.int32) for ids in found])
 
     return encode(text)
 
