@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from revmart.operators import audit, delivery, dedup, discovery, history, marts, quality, reports, staging
 from revmart.plans.inventory import DropState
+from revmart.session import scratch_path
 from revmart.sources.tables import Landing
-from revmart.sources.warehouse import STREAM_BATCHES
+from revmart.sources.warehouse import QUARANTINE, RAW, STREAM_BATCHES, Warehouse, read_or_empty
 
 DEFAULT_DAY = dt.date(2025, 3, 15)
 ARRIVALS_DAY = dt.date(2025, 3, 18)
@@ -43,6 +44,15 @@ def _regions(spark: SparkSession, root: str) -> DataFrame:
     return marts.fct_region_summary(_stg(spark, root), order_ids_unique=True)
 
 
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def _written(wh: Warehouse, table: str, like: DataFrame) -> DataFrame:
+    """The warehouse table with the columns of ``like``, which may have had no rows to write."""
+    return read_or_empty(wh.spark, wh.path(table), like.schema).select(*like.columns)
+
+
 # --- discovery and reading -------------------------------------------------
 
 
@@ -72,8 +82,20 @@ def dedup_within_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_raw_from_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Raw sales rebuilt from all drops: quarantine bad headers, first row per order id."""
-    return _state(spark, root).raw()
+    """Raw sales rebuilt from all drops: quarantine bad headers, first row per order id.
+
+    Writes both to a fresh warehouse: rows and held files under the batch that loaded them, new ones under the next.
+    """
+    from revmart.operators.scan import RAW_COLUMNS
+
+    state = _state(spark, root)
+    new = F.lit(_next_batch(state.registry)).cast("bigint")
+    wh = _fresh_warehouse(spark)
+    batch = F.when(F.col("pending"), new).otherwise(F.col("_arrival.batch"))
+    wh.write_raw(state.raw_with_origin().select(*RAW_COLUMNS, batch.alias("_batch_id")))
+    held = quality.quarantine_files(_stats(state, "true")).join(state.inventory().select("file_id", "registered_batch"), "file_id")
+    wh.write_quarantine(held.withColumn("_batch_id", F.coalesce("registered_batch", new)).drop("registered_batch"))
+    return _written(wh, RAW, state.raw())
 
 
 # --- staging and marts -----------------------------------------------------
@@ -169,12 +191,15 @@ def duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
 # --- quality checks --------------------------------------------------------
 
 
-def _pending_stats(spark: SparkSession, root: str) -> DataFrame:
+def _stats(state: DropState, which: str) -> DataFrame:
     from revmart.operators.scan import scan_sales_files as scan
 
-    state = _state(spark, root)
-    pending = state.inventory().where("pending")
-    return quality.with_key_stats(pending.where("readable"), scan(pending, state.order_lines))
+    files = state.inventory().where(which)
+    return quality.with_key_stats(files.where("readable"), scan(files, state.order_lines))
+
+
+def _pending_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _stats(_state(spark, root), "pending")
 
 
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -209,8 +234,11 @@ def check_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_files(spark: SparkSession, root: str) -> DataFrame:
-    """Pending readable files held back for a wrong column count."""
-    return quality.quarantine_files(_pending_stats(spark, root))
+    """Pending readable files held back for a wrong column count, as written to the quarantine of a fresh warehouse."""
+    state = _state(spark, root)
+    held, wh = quality.quarantine_files(_stats(state, "pending")), _fresh_warehouse(spark)
+    wh.write_quarantine(held.withColumn("_batch_id", F.lit(_next_batch(state.registry)).cast("bigint")))
+    return _written(wh, QUARANTINE, held)
 
 
 def dedup_across_files(spark: SparkSession, root: str) -> DataFrame:
@@ -220,10 +248,12 @@ def dedup_across_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """One run's findings over the pending files, stamped with the run time."""
-    landing = Landing(spark, root)
-    plan = _plan(landing)
-    return plan.findings
+    """One run's findings over the pending files, stamped with the run time and appended to the quality log."""
+    landing, wh = Landing(spark, root), _fresh_warehouse(spark)
+    wh.seed(quality_log=landing.quality_log)
+    findings, run = _plan(landing).findings, _next_run(landing)
+    wh.write_findings(findings, run)
+    return wh.quality_log().where(F.col("run_id") == run).select(*findings.columns)
 
 
 # --- loading ---------------------------------------------------------------
@@ -234,6 +264,12 @@ def _next_batch(registry: DataFrame) -> int:
     return int(top or 0) + 1
 
 
+def _next_run(landing: Landing) -> int:
+    """A number that neither a logged run nor a loaded batch has."""
+    top = landing.quality_log.where(F.col("run_id") < STREAM_BATCHES).agg(F.max("run_id")).first()[0]
+    return max(int(top or 0) + 1, _next_batch(landing.file_registry))
+
+
 def _plan(landing: Landing, checkpoint: bool = True):
     from revmart.plans.ingest import plan_ingest
 
@@ -249,8 +285,11 @@ def _plan(landing: Landing, checkpoint: bool = True):
 
 
 def upsert_file_registry(spark: SparkSession, root: str) -> DataFrame:
-    """The registry after merging the files a run would load."""
-    return _plan(Landing(spark, root)).registry_updates
+    """The registry of a warehouse after merging the files a run would load."""
+    landing, wh = Landing(spark, root), _fresh_warehouse(spark)
+    wh.seed(landing.file_registry)
+    wh.write_registry_increment(_plan(landing).registry_increment)
+    return wh.registry()
 
 
 def ingest_daily_drops(spark: SparkSession, root: str) -> DataFrame:
@@ -260,11 +299,9 @@ def ingest_daily_drops(spark: SparkSession, root: str) -> DataFrame:
     returns the raw rows this run added, read back from the warehouse.
     """
     from revmart.plans.ingest import commit_ingest
-    from revmart.session import scratch_path
-    from revmart.sources.warehouse import Warehouse
 
     landing = Landing(spark, root)
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh = _fresh_warehouse(spark)
     wh.seed(landing.file_registry, landing.quality_log)
     batch = _next_batch(landing.file_registry)
     from revmart.plans.ingest import plan_ingest
@@ -272,7 +309,7 @@ def ingest_daily_drops(spark: SparkSession, root: str) -> DataFrame:
     plan = plan_ingest(
         landing.feeds, landing.drop_files, landing.order_lines, wh.registry(), batch_id=batch, checkpoint_inventory=True
     )
-    commit_ingest(plan, wh, batch)
+    commit_ingest(plan, wh, batch, _next_run(landing))
     added = wh.raw_sales()
     if added is None:
         return spark.createDataFrame([], plan.added_rows.schema)
@@ -281,13 +318,25 @@ def ingest_daily_drops(spark: SparkSession, root: str) -> DataFrame:
     return added.where(F.col("_batch_id") == batch).select(*RAW_COLUMNS, "_batch_id")
 
 
+def read_csv_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all readable CSV drops, quoted fields included."""
+    from revmart.plans.csv_load import read_csv_files
+
+    return read_csv_files(Landing(spark, root).csv_files)
+
+
+def load_csv_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Load all CSV drops into a fresh warehouse, marts included; what became of each file."""
+    from revmart.plans.csv_load import load_csv_files
+
+    return load_csv_files(Landing(spark, root).csv_files, _fresh_warehouse(spark))
+
+
 def build_revenue_marts(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of staging and the marts into a fresh warehouse; returns the daily mart."""
     from revmart.plans.marts import build_revenue_marts as build
-    from revmart.session import scratch_path
-    from revmart.sources.warehouse import Warehouse
 
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh = _fresh_warehouse(spark)
     return build(_state(spark, root).raw(), wh)
 
 
@@ -295,12 +344,10 @@ def refresh_marts_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Build marts from already-registered files, load the pending ones, refresh only what changed."""
     from revmart.plans.marts import build_revenue_marts as build
     from revmart.plans.marts import refresh_marts_incremental as refresh
-    from revmart.session import scratch_path
-    from revmart.sources.warehouse import Warehouse
 
     state = _state(spark, root)
     raw = state.raw_with_origin()
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh = _fresh_warehouse(spark)
     build(raw.where(~F.col("pending")), wh)
     return refresh(raw.where(F.col("pending")), raw, wh)
 
@@ -507,8 +554,6 @@ def _listing_glob(root: str) -> str:
 
 
 def _run_ingest_stream(spark: SparkSession, root: str):
-    from revmart.session import scratch_path
-    from revmart.sources.warehouse import Warehouse
     from revmart.streaming.landing import read_listing_stream, start_ingest_stream
 
     base = scratch_path(spark, "stream")
@@ -551,7 +596,6 @@ def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-file failures and warnings emitted as the landing listing streams in."""
-    from revmart.session import scratch_path
     from revmart.streaming.landing import read_listing_stream
     from revmart.streaming.monitoring import read_alerts, start_alert_stream
 
@@ -568,7 +612,6 @@ def dq_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def sla_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     """Delivery deadlines per feed and day, tracked as the landing listing streams in."""
-    from revmart.session import scratch_path
     from revmart.streaming.landing import read_listing_stream
     from revmart.streaming.monitoring import sla_view, start_sla_stream
 

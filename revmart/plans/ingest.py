@@ -110,6 +110,7 @@ def plan_ingest(
     loaded_at: dt.datetime | None = None,
     checkpoint_inventory: bool = True,
     prior_raw: DataFrame | None = None,
+    max_dup_rate: float | None = None,
 ) -> IngestPlan:
     """Plan one idempotent load at ``now`` against ``registry``.
 
@@ -128,10 +129,17 @@ def plan_ingest(
     aggregation - instead of against the registered files' rows.  That
     keeps a second run from re-adding rows of a file that was loaded once
     but lost its registry entry to a same-named file.
+
+    With ``max_dup_rate``, pending files in which a larger share of lines
+    repeats an order id are held back as well.
     """
     run_ts = run_ts or now
     loaded_at = loaded_at or now
     inv = file_inventory(drop_files, order_lines, registry, now)
+    if max_dup_rate is not None:
+        stats = quality.with_key_stats(inv.where("pending"), scan_sales_files(inv.where("pending"), order_lines))
+        held = quality.quarantine_files(stats, max_dup_rate).select("file_id", F.lit(True).alias("_held"))
+        inv = inv.join(held, "file_id", "left").withColumn("quarantined", F.col("quarantined") | F.col("_held").isNotNull()).drop("_held")
     if checkpoint_inventory:
         # Written once to the checkpoint folder: the run's several writes
         # read it back instead of recomputing it.
@@ -173,7 +181,7 @@ def plan_ingest(
         "feed_id",
         "path",
         F.size("header_names").cast("int").alias("header_fields"),
-        F.lit("column_count").alias("reason"),
+        F.when(F.size("header_names") != 10, "column_count").otherwise("duplicate_rate").alias("reason"),
         F.lit(batch_id).cast("bigint").alias("_batch_id"),
     )
     findings = run_quality_checks(feeds, inv, order_lines, removals, run_ts)
@@ -189,15 +197,17 @@ def plan_ingest(
     )
 
 
-def commit_ingest(plan: IngestPlan, warehouse, batch_id: int) -> None:
+def commit_ingest(plan: IngestPlan, warehouse, batch_id: int, run_id: int | None = None) -> None:
     """Write a planned run to ``warehouse``; the registry and commit row go last.
 
     Each write replaces only batch ``batch_id``'s partitions, so rerunning a
     stopped batch with the same id leaves exactly one copy of its rows.
+    ``run_id`` names the run in the quality log; give one where the log already
+    holds a run numbered as this batch.
     """
     warehouse.write_raw(plan.added_rows)
     warehouse.write_quarantine(plan.quarantined)
-    warehouse.write_findings(plan.findings, batch_id)
+    warehouse.write_findings(plan.findings, batch_id if run_id is None else run_id)
     warehouse.write_registry_increment(plan.registry_increment)
     warehouse.write_commit(batch_id)
 

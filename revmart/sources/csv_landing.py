@@ -4,29 +4,55 @@ Every job in this package works on two tables describing a landing area:
 ``drop_files`` (one row per file) and ``order_lines`` (one row per data line,
 fields already split).  This module builds both from the files themselves,
 with Spark's ``binaryFile`` source: each file is fingerprinted with MD5, its
-first line kept as the header, its modification time taken as the delivery
-time, and its lines split into fields at commas outside double quotes.
-
-A whole file is one row of the ``binaryFile`` source, so each file is read
-by one task (and files above 2 GB are not supported by that source).  Daily
-sales drops are far below that; the lines of all files are then processed
-in parallel like any other table.  Names starting with ``_`` or ``.`` are
+first record kept as the header, its modification time taken as the delivery
+time.  Quoted fields may hold commas, doubled quotes and line breaks, so a file
+can only be cut into records from its start, and one bad byte or an open quote
+spoils it as a whole: each file is parsed by one task.
+
+That source cannot read files above 2 GB.  Daily sales drops are far below
+that; the records of all files are then processed in parallel like any other
+table.  Names starting with ``_`` or ``.`` are
 hidden from Spark's file listing and are not listed; they are never sales
 files.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import re
+import sys
+from collections.abc import Iterator
+from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmart.functions.findings import SALES_COLUMNS
+from revmart.session import checkpoint_root
+
+LINES_AT_ONCE = 10_000
 
-# Commas that separate fields: those followed by an even number of quotes.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _EPOCH = dt.datetime(1970, 1, 1)
+#: Lone surrogates, which no text read from UTF-8 can hold.
+_LONE_CR, _END = "\ud800", "\ud801"
+_PARSED = (
+    "file_id bigint, path string, delivered_at timestamp_ntz, size_bytes bigint, content_md5 string, "
+    "line_no bigint, fields array<string>"
+)
+_PARSED_ARROW = pa.schema(
+    [
+        ("file_id", pa.int64()),
+        ("path", pa.string()),
+        ("delivered_at", pa.timestamp("us")),
+        ("size_bytes", pa.int64()),
+        ("content_md5", pa.string()),
+        ("line_no", pa.int64()),
+        ("fields", pa.list_(pa.string())),
+    ]
+)
 
 
 def _utc_wall_time(ts: Column) -> Column:
@@ -35,27 +61,14 @@ def _utc_wall_time(ts: Column) -> Column:
     return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
-def _unquote(field: Column) -> Column:
-    """Remove the quotes around a quoted CSV field and undouble inner quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field, r'^"|"$', "")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def read_csv_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Build ``(drop_files, order_lines)`` from every file under ``root``.
-
-    Paths are relative to ``root`` (so a daily file reads
-    ``landing/feed_<id>/...`` when ``root`` is the folder holding
-    ``landing``).  ``file_id`` is a 64-bit hash of the relative path.
-    """
+def csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``: path relative to it, delivered_at (UTC) and content."""
     base = root.rstrip("/")
     source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
     relative = r"^.*?" + _escape(base) + "/"
     read = source.select(
         F.regexp_replace(F.col("path"), relative, "").alias("path"),
-        _utc_wall_time(F.col("modificationTime")).alias("_delivered"),
-        "length",
+        _utc_wall_time(F.col("modificationTime")).alias("delivered_at"),
         "content",
     )
     # The source skips zero-byte files, but they are drops too (an empty daily
@@ -67,51 +80,99 @@ def read_csv_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     )
     empty = listed.join(read.select("path"), "path", "left_anti").select(
         "path",
-        _utc_wall_time(F.current_timestamp()).alias("_delivered"),
-        F.lit(0).cast("bigint").alias("length"),
+        _utc_wall_time(F.current_timestamp()).alias("delivered_at"),
         F.lit(b"").cast("binary").alias("content"),
     )
-    files = read.unionByName(empty)
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\r\n", "\n")
-    lines = F.split(text, "\n", -1)
-    with_lines = files.select(
+    return read.unionByName(empty)
+
+
+def csv_records(content: bytes) -> Iterator[list[str]]:
+    """The records of a CSV file, header first; lines without any text are skipped.
+
+    Raises ``ValueError`` for bytes that are not UTF-8 and, at the end, for a quote that never closes.
+    """
+    csv.field_size_limit(sys.maxsize)
+    # Only LF and CRLF end records; other CRs are data, which the csv module would refuse.
+    text = re.sub("\r(?!\n)", _LONE_CR, content.decode("utf-8-sig"))
+    for record in csv.reader(chain(io.StringIO(text, newline="\n"), [_END])):
+        if record and record[-1].endswith(_END):
+            if record == [_END]:
+                return
+            raise ValueError("a quoted field has no end")
+        if record:
+            yield [field.replace(_LONE_CR, "\r") for field in record] if _LONE_CR in text else record
+
+
+def _is_whole(content: bytes) -> bool:
+    try:
+        return sum(1 for _ in csv_records(content)) > 0
+    except ValueError:
+        return False
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Line 0 of each file has its facts and header, the others its records. A damaged file has one line and no header."""
+    for batch in batches:
+        facts = batch.drop_columns(["content"])
+        for i, content in enumerate(batch.column("content")):
+            content, file = content.as_py(), facts.slice(i, 1).to_pylist()[0]
+            if _is_whole(content):
+                lines = enumerate(csv_records(content))
+            else:
+                lines = iter([(0, None), (1, [""])] if content else [(0, None)])
+            while part := list(islice(lines, LINES_AT_ONCE)):
+                rows = [(file if n == 0 else {"file_id": file["file_id"]}) | {"line_no": n, "fields": x} for n, x in part]
+                yield pa.RecordBatch.from_pylist(rows, schema=_PARSED_ARROW)
+
+
+def landing_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Build ``(drop_files, order_lines)`` from ``files`` (path, delivered_at, content).
+
+    Each file is read once; the result is kept in the checkpoint folder.
+    ``file_id`` is a 64-bit hash of the path.  A file that is no valid CSV text has a null header and one line of one
+    field, wider than its header, so that every job takes it for unreadable.
+    """
+    checkpoint_root(files.sparkSession)
+    content = F.coalesce("content", F.lit(b""))
+    parsed = files.select(
         F.xxhash64("path").alias("file_id"),
         "path",
-        F.regexp_extract("path", r"^landing/feed_([0-9]+)/", 1).cast("bigint").alias("feed_id"),
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-        F.col("_delivered").alias("delivered_at"),
-        F.col("length").cast("bigint").alias("size_bytes"),
-        F.md5("content").alias("content_md5"),
-        F.when(F.col("length") > 0, F.get(lines, 0)).alias("header_line"),
-        # A file ending with a newline has an empty last piece; it is not a line.
-        F.when(
-            F.col("length") > 0,
-            F.when(F.get(lines, F.size(lines) - 1) == "", F.slice(lines, 2, F.size(lines) - 2)).otherwise(
-                F.slice(lines, 2, F.size(lines) - 1)
-            ),
-        ).alias("_data"),
-    )
-    drop_files = with_lines.drop("_data")
-    exploded = with_lines.select("file_id", F.posexplode_outer("_data").alias("_pos", "_line")).where(
-        F.col("_line").isNotNull()
-    )
-    split = exploded.select(
+        F.col("delivered_at").cast("timestamp_ntz").alias("delivered_at"),
+        F.length(content).cast("bigint").alias("size_bytes"),
+        F.md5(content).alias("content_md5"),
+        content.alias("content"),
+    ).mapInArrow(_parse, _PARSED).checkpoint()
+    fields = F.col("fields")
+    drop_files = parsed.where("line_no = 0").select(
         "file_id",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        F.transform(F.split(F.col("_line"), _FIELD_SEPARATOR, -1), _unquote).alias("_fields"),
+        F.regexp_extract("path", r"^landing/feed_([0-9]+)/", 1).try_cast("bigint").alias("feed_id"),
+        "path",
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        "delivered_at",
+        "size_bytes",
+        "content_md5",
+        # A comma within a name would count as two names.
+        F.array_join(F.transform(fields, lambda name: F.translate(name, ",", " ")), ",").alias("header_line"),
     )
-    fields = F.col("_fields")
-    order_lines = split.select(
+    order_lines = parsed.where("line_no > 0").select(
         "file_id",
         "line_no",
-        *[F.when(F.get(fields, i) != "", F.get(fields, i)).alias(c) for i, c in enumerate(SALES_COLUMNS)],
-        F.size(fields).cast("int").alias("n_fields"),
-        F.when(F.size(fields) > 10, F.slice(fields, 11, 1 << 20)).otherwise(F.array().cast("array<string>")).alias(
-            "extra_fields"
-        ),
+        *[F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(SALES_COLUMNS)],
+        F.size(fields).alias("n_fields"),
+        F.slice(fields, F.lit(len(SALES_COLUMNS) + 1), F.size(fields)).alias("extra_fields"),
     )
     return drop_files, order_lines
 
 
+def read_csv_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Build ``(drop_files, order_lines)`` from every file under ``root``.
+
+    Paths are relative to ``root`` (so a daily file reads
+    ``landing/feed_<id>/...`` when ``root`` is the folder holding
+    ``landing``).
+    """
+    return landing_tables(csv_files(spark, root))
+
+
 def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)

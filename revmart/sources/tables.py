@@ -11,6 +11,8 @@ A landing area is described by six Parquet tables:
 * ``file_registry`` - files loaded by earlier runs, one row per feed and name;
 * ``quality_log`` - findings written by earlier runs.
 
+Drops that were never split into fields come as ``csv_files``: path and bytes of each file.
+
 Every table is read under a fixed schema so that types never depend on
 inference, and Parquet column pruning and filter push-down reach the scan.
 """
@@ -104,6 +106,8 @@ QUALITY_LOG = T.StructType(
     ]
 )
 
+CSV_FILES = T.StructType([T.StructField("path", _STR), T.StructField("content", T.BinaryType())])
+
 SCHEMAS = {
     "feeds": FEEDS,
     "drop_files": DROP_FILES,
@@ -111,6 +115,7 @@ SCHEMAS = {
     "product_catalog": PRODUCT_CATALOG,
     "file_registry": FILE_REGISTRY,
     "quality_log": QUALITY_LOG,
+    "csv_files": CSV_FILES,
 }
 
 
@@ -152,3 +157,7 @@ class Landing:
     @property
     def quality_log(self) -> DataFrame:
         return self.table("quality_log")
+
+    @property
+    def csv_files(self) -> DataFrame:
+        return self.table("csv_files")
