@@ -4,7 +4,9 @@ Two zstandard dictionaries are filled with labelled text, one with good and one
 with bad.  A text is cut into blocks; each is compressed once with either
 dictionary.  The difference of the two total sizes, divided by their sum, says
 which examples the text resembles; a logistic curve fitted on other labelled
-text turns it into the probability of label 1.
+text turns it, together with the text's length, into the probability of label 1.
+A few words can lean only a little to either side.  The length tells them apart from
+a page that leans as little, which resembles no good example.
 """
 
 from __future__ import annotations
@@ -49,20 +51,35 @@ def lean(text: bytes | None, good: bytes, bad: bytes) -> float:
     return (with_bad - with_good) / (with_bad + with_good + STEADY_BYTES)
 
 
+def log_length(text: bytes) -> float:
+    """Doublings of the text's length from one byte on."""
+    return math.log2(len(text))
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Both dictionaries and the logistic curve. The whole text is scored, nothing but the text."""
+    """Both dictionaries and the logistic curve. The whole text is scored, nothing but the text.
+
+    ``shortest`` and ``longest`` are the lengths (as ``log_length``) that the curve was fitted on; it is not carried on beyond them.
+    """
 
     good: bytes
     bad: bytes
     slope: float
     offset: float
+    length_slope: float = 0.0
+    shortest: float = 0.0
+    longest: float = 0.0
 
     def score_text(self, text: bytes | None) -> float:
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * lean(text, self.good, self.bad) + self.offset))))
+        if not text:
+            return 0.0
+        length = max(self.shortest, min(self.longest, log_length(text)))
+        at = self.slope * lean(text, self.good, self.bad) + self.length_slope * length + self.offset
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, at))))
 
     def score(self, text: Column) -> Column:
-        """Probability of label 1; null and empty texts get that of a text which leans to neither side."""
+        """Probability of label 1; 0 for null and empty texts, which hold nothing good."""
         own = self
 
         @F.pandas_udf("double")
@@ -73,19 +90,29 @@ class QualityModel:
         return scored(text.cast("binary"))
 
 
-def fit_curve(leans: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the likeliest logistic curve, held back a little so that separable labels give finite values."""
-    scale = float(np.abs(leans).max(initial=0)) or 1.0
-    x = np.stack([leans / scale, np.ones(len(leans))], axis=1)
-    w = np.zeros(2)
+def fit_curve(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A slope for each column of ``inputs``, then the offset, of the likeliest logistic curve.
+
+    They are held back a little, so that separable labels give finite values.
+    """
+    scale = np.abs(inputs).max(axis=0, initial=0)
+    scale[scale == 0] = 1.0
+    x = np.column_stack([inputs / scale, np.ones(len(inputs))])
+    w = np.zeros(x.shape[1])
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * labels) * (x @ w)).sum() + 0.5e-2 * w @ w
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ w))
         grad = x.T @ (p - labels) + 1e-2 * w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), grad)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w)), grad)
+        while loss(w - step) > loss(w) and np.abs(step).max() >= 1e-9:
+            step /= 2
         w -= step
         if np.abs(step).max() < 1e-9:
             break
-    return float(w[0] / scale), float(w[1])
+    return w / np.append(scale, 1.0)
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
@@ -113,7 +140,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality") -> Qual
         return texts.map(lambda t: lean(t, words[1], words[0]))
 
     sample = rows.where("pmod(pick, 2) = 1").orderBy(F.xxhash64("pick")).limit(CALIBRATION_DOCS)
-    seen = sample.select(leans("text").alias("lean"), "label").toPandas()
+    seen = sample.select(leans("text").alias("lean"), F.log2(F.octet_length("text")).alias("length"), "label").toPandas()
     if seen["label"].nunique() < 2:
         return QualityModel(words[1], words[0], 100.0, 0.0)
-    return QualityModel(words[1], words[0], *fit_curve(seen["lean"].to_numpy(), seen["label"].to_numpy()))
+    slope, length_slope, offset = map(float, fit_curve(seen[["lean", "length"]].to_numpy(), seen["label"].to_numpy()))
+    return QualityModel(words[1], words[0], slope, offset, length_slope, seen["length"].min(), seen["length"].max())

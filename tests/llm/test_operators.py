@@ -90,6 +90,17 @@ def test_quality_on_held_out_texts(spark):
     assert unlabelled.score_text(b"any") == pytest.approx(0.5)
 
 
+def test_short_good_texts_are_kept(spark):
+    rng = random.Random(9)
+    good = [" ".join(_words(rng, n)) for n in [2, 3, 5, 8, 80, 200] * 40]
+    noise = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789 ") for _ in range(600)) for _ in range(120)]
+    model = quality.fit(spark.createDataFrame([(t, 1) for t in good] + [(t, 0) for t in noise[:100]], "text string, quality int"))
+    score = lambda text: model.score_text(text.encode())
+    short = [score(" ".join(_words(rng, rng.randrange(2, 9)))) for _ in range(50)]
+    assert min(short) >= quality.KEEP_SCORE > max(map(score, noise[100:]))
+    assert model.score_text(None) == model.score_text(b"") == 0
+
+
 def test_common_lines_go_and_come_back(spark):
     texts = [f"own {i}\n Shared LINE \n\nrare {i % 20}\nshared line" for i in range(12)] + [None, "", "shared line"]
     docs = _docs(spark, texts)
