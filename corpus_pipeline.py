@@ -17,9 +17,6 @@ from revmart.llm.queries import training_labels
 from revmart.llm.rows import like_input
 from revmart.session import scratch_path
 
-#: A document that would lose a larger share of its text to repeated lines is a copy; deduplication deals with it.
-MOST_LINES_LOST = 0.5
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the compression classifier takes for good ones."""
@@ -28,8 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; n_chars is counted again."""
-    cleaned = lines.drop_common_lines(docs, most=MOST_LINES_LOST)
+    """Documents without the lines that ten or more of them share, copies counted once; n_chars is counted again."""
+    cleaned = lines.drop_common_lines(docs, copies_once=True)
     return like_input(cleaned.withColumn("n_chars", F.length("text")), docs)
 
 

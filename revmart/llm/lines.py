@@ -19,8 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmart.llm import jaccard
 from revmart.llm.rows import with_results
-from revmart.session import checkpoint_root
+from revmart.session import checkpoint_root, scratch_path
+from revmart.sources.sizing import broadcast_if_small
 
 MIN_DOCS = 10
 SHARDS = 64
@@ -189,12 +191,24 @@ class LineIndex:
         common = self.counts.where(F.col("n_docs") >= self.min_docs).select("key")
         return passed.join(common, "key").groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
 
-    def clean(self, docs: DataFrame, text: str = "text", most: float = 1.0) -> DataFrame:
-        """``docs`` without common lines, plus n_lines and n_dropped (these replace columns of the same name).
+    def counting_copies_once(self, docs: DataFrame, text: str = "text") -> LineIndex:
+        """The index for cleaning ``docs``, all that came in, with each group of near duplicates counted as one document.
 
-        A text that would lose more than the share ``most`` of its characters is left whole: that happens to copies of
-        whole documents, of which one should stay, rather than to documents with repeated lines.
+        Only texts with common lines are compared; others have no say in which lines stay common.
         """
+        spark = docs.sparkSession
+        held = self.common_lines(docs, text).select(F.xxhash64("text_key").alias("id")).checkpoint()
+        path = scratch_path(spark, "shared-lines")
+        texts = docs.select(F.xxhash64(_text_key(text)).alias("id"), F.col(text).alias("text"))
+        texts.join(broadcast_if_small(held), "id", "left_semi").write.parquet(path)
+        texts = spark.read.parquet(path)
+        groups = jaccard.near_duplicates(texts, "id").select("id", "component_id").distinct()
+        keys = texts.select("id", F.explode(F.array_distinct(F.array_compact(line_keys(F.col("text"))))).alias("key")).distinct()
+        counts = keys.join(groups, "id").select("key", "component_id").distinct().groupBy("key").agg(F.count("*").alias("n_docs"))
+        return LineIndex(counts.checkpoint(), self.filters, self.min_docs, self.shards)
+
+    def clean(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``docs`` without common lines, plus n_lines and n_dropped (these replace columns of the same name)."""
         rows = docs.select(F.struct("*").alias("row"), _text_key(text))
         # Written first, so that Spark may split the copies of one text over several tasks of the join.
         rows = rows.join(self.common_lines(docs, text).checkpoint().hint("shuffle_hash"), "text_key", "left")
@@ -202,7 +216,7 @@ class LineIndex:
         lines = F.split(before, "\n", -1)
         after = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
         rows = rows.withColumn("after", F.when(F.col("dropped").isNotNull(), after))
-        changed = F.length("after") >= F.length(before) * (1 - most)
+        changed = F.col("after").isNotNull()
         return with_results(
             rows,
             "row",
@@ -212,6 +226,10 @@ class LineIndex:
         )
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text", most: float = 1.0) -> DataFrame:
-    """``docs`` without the lines that ``min_docs`` of its own documents hold."""
-    return LineIndex.empty(docs.sparkSession, min_docs).add(docs, text).clean(docs, text, most)
+def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, text: str = "text", copies_once: bool = False) -> DataFrame:
+    """``docs`` without the lines that ``min_docs`` of its own documents hold.
+
+    With ``copies_once``, near duplicates count as one document, so that copies of a whole document keep its lines.
+    """
+    index = LineIndex.empty(docs.sparkSession, min_docs).add(docs, text)
+    return (index.counting_copies_once(docs, text) if copies_once else index).clean(docs, text)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from revmart.llm import bpe, decontaminate, embeddings, jaccard, katz, licenses, lines, quality, records, shards
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -115,6 +116,17 @@ def test_common_lines_go_and_come_back(spark):
     assert lines.drop_common_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_passages_go_from_short_texts_while_copies_keep_their_lines(spark):
+    rng = random.Random(10)
+    passage = " ".join(_words(rng, 14))
+    own = [" ".join(_words(rng, 8, 10**6)) for _ in range(12)]
+    page = [" ".join(_words(rng, 30, 10**6)) for _ in range(5)]
+    copies = ["\n".join([*page, f"copy {i}"]) for i in range(12)] + ["\n".join(page)] * 12
+    docs = _docs(spark, [f"{passage}\n{text}" for text in own] + [f"{text}\n{passage}" for text in copies])
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == own + copies
+
+
 def test_cuckoo_filter_forgets_only_what_it_is_told():
     keys = np.random.default_rng(4).integers(-(2**63), 2**63, 3000)
     held = lines.CuckooFilter()
