@@ -1,22 +1,20 @@
 """Katz back-off language model: counts in partitioned tables, log10 probabilities per text.
 
-The probability of a token is found from the longest history that was seen:
+The probability of a token b after a token a is
 
-1.  a pair (token before, token) seen in training: its Good-Turing discounted share of the history's pairs;
-2.  otherwise the token's own share, times the history's back-off weight, which makes the history's
-    probabilities sum to exactly 1;
-3.  a word too rare to be told apart in pairs: the probability of "some rare word", found by 1 or 2, times
-    the word's add-one share among all rare words, of which one stands for every unseen word.
+*   for a pair seen in training: its Good-Turing discounted share of a's pairs;
+*   otherwise b's own add-one share, times a's back-off weight, which makes the probabilities after a sum to
+    exactly 1 over all words and one that stands for every unseen word.
 
-Rare are words that make up less than one in ``COMMON_SHARE`` tokens, so at most that many are common,
-whatever the size of the corpus.  All words and all pairs are counted, in tables of
-sorted keys dealt over partitions; texts send what they need to know to the partition that knows it.
+All words and all pairs of words are counted, in tables of sorted 64-bit keys dealt over partitions.  A seen pair is kept
+as the logarithm of what it adds to the second case.  So the score of a text is a plain sum over its words
+and its seen pairs, and texts send each question to the one partition that knows the answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +23,17 @@ from pyspark.sql import functions as F
 
 from revmart.llm.words import hash_words, mix, text_slices
 
+#: Words and pairs that make up more than one in so many tokens are also sent to every task, which spares questions.
 COMMON_SHARE = 65_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 END = np.uint64(1)
 
 WORDS, PAIRS = 0, 1
-_TABLE = "kind int, part int, keys binary, counts binary"
+_COUNTS = "part int, keys binary, counts binary"
+_PAIRS = "part int, before binary, keys binary, counts binary, others binary"
+_TABLE = "kind int, part int, keys binary, counts binary, logs binary"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,37 +42,31 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Common words in hash order with their counts, and the totals of all words."""
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of words."""
+    return mix(mix(before) + words)
 
-    words: np.ndarray
-    counts: np.ndarray
-    n_tokens: int
-    n_words: int
 
-    @property
-    def rare(self) -> int:
-        return len(self.words)
+def _befores(words: np.ndarray) -> np.ndarray:
+    """The token before each; a text's first token follows an end."""
+    return np.roll(words, 1)
+
 
-    def ids(self, words: np.ndarray) -> np.ndarray:
-        """Place of each common word; ``rare`` for others."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, self.rare)
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(next(f"u{n}" for n in (1, 2, 4, 8) if int(counts.max(initial=0)) < 1 << 8 * n)).tobytes()
 
-    def pairs(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """(token before, token) as one number; a text's first token follows ``rare + 1``."""
-        ids = self.ids(words)
-        before = np.concatenate([[0], ids[:-1]])
-        before[first[:-1]] = self.rare + 1
-        return (before << 17 | ids).astype(np.uint64)
 
-    def shares(self) -> np.ndarray:
-        """Share of each common word, then that of all rare words together with one unseen."""
-        rare = self.n_tokens - int(self.counts.sum()) + 1
-        return np.append(self.counts, rare) / (self.n_tokens + 1)
+def _unpack(blob: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(blob, f"u{len(blob) // n}").astype(np.int64) if n else np.empty(0, np.int64)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted keys among sorted ones, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -87,43 +82,101 @@ def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(part), order[ends[part] : ends[part + 1]]
 
 
-def _table(rows: list[tuple], names: str = _TABLE) -> pa.RecordBatch:
+def _table(rows: list[tuple], names: str) -> pa.RecordBatch:
     kinds = {"int": pa.int32(), "binary": pa.binary(), "bigint": pa.int64(), "double": pa.float64(), "array<bigint>": pa.list_(pa.int64())}
     fields = [pa.field(name, kinds[kind]) for name, kind in map(str.split, names.split(", "))]
     columns = list(zip(*rows)) or [()] * len(fields)
     return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, fields)], schema=pa.schema(fields))
 
 
-def _sum_keys(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts, starts)
+def _hashes(cells: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(c.as_py(), np.uint64) for c in cells)])
+
 
+def _numbers(cells: pa.ChunkedArray, keys: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *(_unpack(c.as_py(), len(k.as_py()) // 8) for c, k in zip(cells, keys))])
 
-def _count(texts: DataFrame, kind: int, parts: int, keys_of: Callable) -> DataFrame:
-    """One line per partition with all its keys, sorted, and their counts."""
+
+def _count_words(texts: DataFrame, parts: int) -> DataFrame:
+    """One line per partition with all its words, sorted, and their counts."""
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_slices(batch.column(0), CHUNK_BYTES):
-                keys, counts = np.unique(keys_of(*tokens(part)), return_counts=True)
-                yield _table([(kind, p, keys[at].tobytes(), counts[at].astype(np.uint32).tobytes()) for p, at in _by_part(keys, parts)])
+                keys, counts = np.unique(tokens(part)[0], return_counts=True)
+                yield _table([(p, keys[at].tobytes(), _pack(counts[at])) for p, at in _by_part(keys, parts)], _COUNTS)
 
     def merge(lines: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in lines["keys"]])
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.dtype(f"u{8 * len(c.as_py()) // len(k.as_py())}")) for k, c in zip(lines["keys"], lines["counts"])])
-        keys, counts = _sum_keys(keys, counts.astype(np.int64))
-        return pa.Table.from_batches([_table([(kind, lines["part"][0].as_py(), keys.tobytes(), counts.tobytes())])])
+        keys, place = np.unique(_hashes(lines["keys"]), return_inverse=True)
+        counts = np.zeros(len(keys), np.int64)
+        np.add.at(counts, place, _numbers(lines["counts"], lines["keys"]))
+        return pa.Table.from_batches([_table([(lines["part"][0].as_py(), keys.tobytes(), _pack(counts))], _COUNTS)])
+
+    return texts.mapInArrow(chunk, _COUNTS).groupBy("part").applyInArrow(merge, _COUNTS)
+
 
-    return texts.mapInArrow(chunk, _TABLE).groupBy("part").applyInArrow(merge, _TABLE)
+def _count_pairs(texts: DataFrame, words: DataFrame, parts: int) -> DataFrame:
+    """Per partition of second words: first words, pair keys, counts of the pairs, and counts of the second words."""
 
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in text_slices(batch.column(0), CHUNK_BYTES):
+                second = tokens(part)[0]
+                first = _befores(second)
+                _, one, counts = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+                order = np.argsort(second[one])  # equal words side by side pack well
+                first, second, counts = first[one[order]], second[one[order]], counts[order]
+                yield _table([(p, first[at].tobytes(), second[at].tobytes(), _pack(counts[at]), None) for p, at in _by_part(second, parts)], _PAIRS)
+
+    def merge(known: pa.Table, lines: pa.Table) -> pa.Table:
+        first, second = _hashes(lines["before"]), _hashes(lines["keys"])
+        keys, one, place = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
+        counts = np.zeros(len(keys), np.int64)
+        np.add.at(counts, place, _numbers(lines["counts"], lines["keys"]))
+        others = _numbers(known["counts"], known["keys"])[_find(_hashes(known["keys"]), second[one])[0]]
+        order = np.argsort(first[one])
+        row = (known["part"][0].as_py(), first[one[order]].tobytes(), keys[order].tobytes(), _pack(counts[order]), _pack(others[order]))
+        return pa.Table.from_batches([_table([row], _PAIRS)])
+
+    return words.groupBy("part").cogroup(texts.mapInArrow(chunk, _PAIRS).groupBy("part")).applyInArrow(merge, _PAIRS)
+
+
+def _weigh(words: DataFrame, pairs: DataFrame, parts: int, factors: np.ndarray, whole: int) -> DataFrame:
+    """The model's tables: words with their back-off weights, and pairs with what they add, both where the first word is."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line in range(batch.num_rows):
+                one = pa.Table.from_batches([batch.slice(line, 1)])
+                first, keys = _hashes(one["before"]), _hashes(one["keys"])
+                counts, others = _numbers(one["counts"], one["keys"]), _numbers(one["others"], one["keys"])
+                yield _table([(p, first[at].tobytes(), keys[at].tobytes(), _pack(counts[at]), _pack(others[at])) for p, at in _by_part(first, parts)], _PAIRS)
+
+    def weigh(known: pa.Table, lines: pa.Table) -> pa.Table:
+        part, words, n = known["part"][0].as_py(), _hashes(known["keys"]), _numbers(known["counts"], known["keys"])
+        keys, counts, others = _hashes(lines["keys"]), _numbers(lines["counts"], lines["keys"]), _numbers(lines["others"], lines["keys"])
+        at = _find(words, _hashes(lines["before"]))[0]
+        held = factors[np.minimum(counts, DISCOUNTED + 1)] * counts
+        kept, covered = np.bincount(at, held, len(words)), np.bincount(at, others + 1, len(words))
+        total = np.where(kept < n - 1e-9, n, n + 1)  # without discounts, one more occurrence is left for the unseen
+        backoff = np.log10(1 - kept / total) - np.log10((whole - covered) / whole)
+        adds = np.log10(held / total[at]) - backoff[at] - np.log10((others + 1) / whole)
+        order = np.argsort(keys)
+        rows = [(WORDS, part, words.tobytes(), _pack(n), backoff.astype(np.float32).tobytes()), (PAIRS, part, keys[order].tobytes(), _pack(counts[order]), adds[order].astype(np.float32).tobytes())]
+        return pa.Table.from_batches([_table(rows, _TABLE)])
+
+    return words.groupBy("part").cogroup(pairs.mapInArrow(deal, _PAIRS).groupBy("part")).applyInArrow(weigh, _TABLE)
+
+
+def _over_lines(table: DataFrame, schema: str, look: Callable[..., list[tuple]]) -> DataFrame:
+    """Rows that ``look`` makes of each line's keys, counts and, where the table has them, logs."""
 
-def _over_lines(table: DataFrame, schema: str, look: Callable[[np.ndarray, np.ndarray], list[tuple]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(batch.column("keys"), batch.column("counts")):
-                yield _table(look(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)), schema)
+            for line in batch.to_pylist():
+                keys = np.frombuffer(line["keys"], np.uint64)
+                logs = [np.frombuffer(line["logs"], np.float32)] if "logs" in line else []
+                yield _table(look(keys, _unpack(line["counts"], len(keys)), *logs), schema)
 
     return table.mapInArrow(run, schema)
 
@@ -145,62 +198,40 @@ def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The tables of a trained model, and what every task needs of it (bounded by COMMON_SHARE)."""
+    """The tables of a trained model, its totals, and the most frequent lines of the tables: (keys, counts, logs) of words and of pairs."""
 
-    tables: DataFrame
+    tables: DataFrame | None
     parts: int
-    vocabulary: Vocabulary
-    factors: np.ndarray
-    scale: np.ndarray
-    backoff: np.ndarray
-    hot_pairs: np.ndarray
-    hot_counts: np.ndarray
-
-    def seen(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Probability of the second token of pairs with these training counts."""
-        before, token = (pairs >> np.uint64(17)).astype(np.int64), (pairs & np.uint64((1 << 17) - 1)).astype(np.int64)
-        held = self.factors[np.minimum(counts, DISCOUNTED + 1)] * counts * self.scale[before]
-        return np.where(counts > 0, held, self.backoff[before] * self.vocabulary.shares()[token])
+    n_tokens: int
+    n_words: int
+    frequent: tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]
 
 
 def train(texts: DataFrame, folder: str) -> KatzModel:
     """Count the words and pairs of all ``texts`` (one text column) into Parquet tables in the new folder ``folder``."""
     spark, parts = texts.sparkSession, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    _count(texts, WORDS, parts, lambda words, first: words).write.parquet(f"{folder}/words")
+    _count_words(texts, parts).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     total, distinct = _over_lines(words, "total bigint, words bigint", lambda k, c: [(int(c.sum()), len(k))]).agg(F.sum("total"), F.sum("words")).first()
     total, distinct = total or 0, distinct or 0
 
-    def often(keys: np.ndarray, counts: np.ndarray) -> list[tuple]:
-        at = np.flatnonzero((counts * COMMON_SHARE >= total) | (keys == END))
-        return list(zip(keys[at].view(np.int64).tolist(), counts[at].tolist()))
-
-    common = sorted((k % 2**64, c) for k, c in _over_lines(words, "key bigint, n bigint", often).collect())
-    vocabulary = Vocabulary(np.array([k for k, _ in common], np.uint64), np.array([c for _, c in common], np.int64), total, distinct)
-
-    _count(texts, PAIRS, parts, vocabulary.pairs).write.parquet(f"{folder}/pairs")
+    _count_pairs(texts, words, parts).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     low = _over_lines(pairs, "r bigint, n bigint", lambda k, c: list(enumerate(np.bincount(np.minimum(c, DISCOUNTED + 2)).tolist())))
     factors = discounts({r: n for r, n in low.groupBy("r").agg(F.sum("n")).collect()})
-    hot = sorted((k, c) for k, c in _over_lines(pairs, "key bigint, n bigint", often).collect())
-    shares = vocabulary.shares()
-
-    def histories(keys: np.ndarray, counts: np.ndarray) -> list[tuple]:
-        before, token = (keys >> np.uint64(17)).astype(np.int64), (keys & np.uint64((1 << 17) - 1)).astype(np.int64)
-        kept = factors[np.minimum(counts, DISCOUNTED + 1)] * counts
-        sums = [np.bincount(before, w) for w in (counts, kept, shares[token])]
-        return [(int(b), *(float(s[b]) for s in sums)) for b in np.flatnonzero(sums[0])]
-
-    found = _over_lines(pairs, "history bigint, n double, kept double, covered double", histories).groupBy("history").agg(F.sum("n"), F.sum("kept"), F.sum("covered"))
-    scale, backoff = np.zeros(vocabulary.rare + 2), np.ones(vocabulary.rare + 2)
-    for history, n, kept, covered in found.collect():
-        if covered > 1 - 1e-9:  # every token was seen after it: nothing to back off to
-            scale[history], backoff[history] = 1 / kept, 0.0
-        else:
-            whole = n if kept < n - 1e-9 else n + 1  # without discounts, one more occurrence is left for the unseen
-            scale[history], backoff[history] = 1 / whole, (1 - kept / whole) / (1 - covered)
-    tables = words.unionByName(pairs)
-    return KatzModel(tables, parts, vocabulary, factors, scale, backoff, np.array([k for k, _ in hot], np.uint64), np.array([c for _, c in hot], np.int64))
+    _weigh(words, pairs, parts, factors, total + distinct + 1).write.parquet(f"{folder}/model")
+    tables = spark.read.parquet(f"{folder}/model")
+
+    def often(keys: np.ndarray, counts: np.ndarray, logs: np.ndarray) -> list[tuple]:
+        at = np.flatnonzero(counts * COMMON_SHARE >= total)
+        return list(zip(keys[at].view(np.int64).tolist(), counts[at].tolist(), logs[at].tolist()))
+
+    frequent = []
+    for kind in (WORDS, PAIRS):
+        found = sorted((k % 2**64, n, x) for k, n, x in _over_lines(tables.where(F.col("kind") == kind), "key bigint, n bigint, log double", often).collect())
+        keys, counts, logs = zip(*found) if found else ((), (), ())
+        frequent.append((np.array(keys, np.uint64), np.array(counts, np.int64), np.array(logs, np.float64)))
+    return KatzModel(tables, parts, total, distinct, tuple(frequent))
 
 
 _ASKED = "kind int, part int, chunk bigint, texts binary, sizes binary, keys binary, sums binary, ids array<bigint>"
@@ -208,64 +239,58 @@ _ANSWERS = "chunk bigint, texts binary, sums binary, ids array<bigint>"
 _SCORES = "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
+def _sums(kind: int, found: np.ndarray, counts: np.ndarray, logs: np.ndarray, add: Callable) -> np.ndarray:
+    """(tokens, known, base, score) that words or pairs add to their texts; those not found count 0 times."""
+    logs = np.where(found, logs, 0.0)
+    if kind == PAIRS:
+        nothing = add(np.zeros(len(found)))
+        return np.stack([nothing, nothing, nothing, add(logs)])
+    base = np.log10(np.where(found, counts, 0) + 1)
+    return np.stack([add(np.ones(len(found))), add(found.astype(float)), add(base), add(base + logs)])
+
+
 def _ask(held, parts: int):
     """Per chunk of texts: what is known at once, and questions to the tables. Sums are (tokens, known, base, score) per text."""
 
-    def questions(kind: int, chunk: int, keys: np.ndarray, owner: np.ndarray) -> Iterator[tuple]:
-        for part, at in _by_part(keys, parts):
-            who, sizes = np.unique(owner[at], return_counts=True)
-            yield kind, part, chunk, who.astype(np.uint32).tobytes(), sizes.astype(np.uint32).tobytes(), keys[at].tobytes(), None, None
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
-        v = model.vocabulary
         for batch in batches:
-            for at, texts in text_slices(batch.column(2), CHUNK_BYTES):
-                chunk, n = batch.column(0)[at].as_py(), len(texts)
+            for start, texts in text_slices(batch.column(2), CHUNK_BYTES):
+                chunk, n = batch.column(0)[start].as_py(), len(texts)
                 words, first = tokens(texts)
-                owner, ids, pairs = np.repeat(np.arange(n), np.diff(first)), v.ids(words), v.pairs(words, first)
-                common = ids < v.rare
-                hot = np.minimum(np.searchsorted(model.hot_pairs, pairs), max(len(model.hot_pairs) - 1, 0))
-                sure = model.hot_pairs[hot] == pairs if len(model.hot_pairs) else np.zeros(len(pairs), bool)
+                owner, before = np.repeat(np.arange(n), np.diff(first)), _befores(words)
                 sums = np.zeros((4, n))
-                sums[0] = np.diff(first)
-                sums[1] = np.bincount(owner[common], minlength=n)
-                sums[2] = np.bincount(owner[common], np.log10(v.counts[ids[common]] + 1), n) - sums[0] * np.log10(v.n_tokens + v.n_words + 1)
-                sums[3] = np.bincount(owner[sure], np.log10(model.seen(pairs[sure], model.hot_counts[hot[sure]])), n)
+                sums[2:] -= np.diff(first) * np.log10(model.n_tokens + model.n_words + 1)
+                for kind, keys, place in ((WORDS, words, words), (PAIRS, pair_keys(before, words), before)):
+                    known, counts, logs = model.frequent[kind]
+                    at, sure = _find(known, keys)
+                    sums += _sums(kind, sure[sure], counts[at[sure]], logs[at[sure]], lambda x: np.bincount(owner[sure], x, n))
+                    keys, place, who = keys[~sure], place[~sure], owner[~sure]
+                    rows = []
+                    for part, at in _by_part(place, parts):
+                        some, sizes = np.unique(who[at], return_counts=True)
+                        rows.append((kind, part, chunk, some.astype(np.uint32).tobytes(), sizes.astype(np.uint32).tobytes(), keys[at].tobytes(), None, None))
+                    yield _table(rows, _ASKED)
                 everyone = np.arange(n, dtype=np.uint32).tobytes()
-                yield _table([(None, -1 - chunk % parts, chunk, everyone, None, None, sums.tobytes(), batch.column(1).slice(at, n).to_pylist())], _ASKED)
-                yield _table([*questions(WORDS, chunk, words[~common], owner[~common])], _ASKED)
-                yield _table([*questions(PAIRS, chunk, pairs[~sure], owner[~sure])], _ASKED)
+                yield _table([(None, -1 - chunk % parts, chunk, everyone, None, None, sums.tobytes(), batch.column(1).slice(start, n).to_pylist())], _ASKED)
 
     return run
 
 
-def _answer(held):
-    def run(known: pa.Table, asked: pa.Table) -> pa.Table:
-        model, rows = held.value, []
-        v = model.vocabulary
-        keys = np.frombuffer(known["keys"][0].as_py(), np.uint64) if known.num_rows else np.zeros(1, np.uint64)
-        counts = np.frombuffer(known["counts"][0].as_py(), np.int64) if known.num_rows else np.zeros(1, np.int64)
-        rare_tokens, rare_words = v.n_tokens - int(v.counts.sum()), v.n_words - len(v.words)
-        for line in asked.to_pylist():
-            if line["kind"] is None:
-                rows.append(tuple(line[c] for c in ("chunk", "texts", "sums", "ids")))
-                continue
-            wanted = np.frombuffer(line["keys"], np.uint64)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found = np.where(keys[at] == wanted, counts[at], 0)
-            starts = np.concatenate([[0], np.cumsum(np.frombuffer(line["sizes"], np.uint32))[:-1]]).astype(np.int64)
-            sums = np.zeros((4, len(starts)))
-            if line["kind"] == WORDS:
-                sums[1] = np.add.reduceat((found > 0).astype(float), starts)
-                sums[2] = np.add.reduceat(np.log10(found + 1), starts)
-                sums[3] = np.add.reduceat(np.log10((found + 1) / (rare_tokens + rare_words + 1)), starts)
-            else:
-                sums[3] = np.add.reduceat(np.log10(model.seen(wanted, found)), starts)
-            rows.append((line["chunk"], line["texts"], sums.tobytes(), None))
-        return pa.Table.from_batches([_table(rows, _ANSWERS)])
-
-    return run
+def _answer(known: pa.Table, asked: pa.Table) -> pa.Table:
+    rows = []
+    keys, counts = _hashes(known["keys"]), _numbers(known["counts"], known["keys"])
+    logs = np.frombuffer(known["logs"][0].as_py(), np.float32) if len(keys) else np.zeros(1)
+    counts = counts if len(keys) else np.zeros(1, np.int64)
+    for line in asked.to_pylist():
+        if line["kind"] is None:
+            rows.append(tuple(line[c] for c in ("chunk", "texts", "sums", "ids")))
+            continue
+        at, found = _find(keys, np.frombuffer(line["keys"], np.uint64))
+        starts = np.concatenate([[0], np.cumsum(np.frombuffer(line["sizes"], np.uint32))[:-1]]).astype(np.int64)
+        sums = _sums(line["kind"], found, counts[at], logs[at], lambda x: np.add.reduceat(x, starts))
+        rows.append((line["chunk"], line["texts"], sums.tobytes(), None))
+    return pa.Table.from_batches([_table(rows, _ANSWERS)])
 
 
 def _gather(lines: pa.Table) -> pa.Table:
@@ -285,9 +310,8 @@ def score(docs: DataFrame, model: KatzModel, id: str = "doc_id", text: str = "te
     Null texts count as empty: only their end is scored.
     """
     spark: SparkSession = docs.sparkSession
-    light = KatzModel(None, *(getattr(model, f) for f in list(KatzModel.__dataclass_fields__)[1:]))
-    held = spark.sparkContext.broadcast(light)
+    held = spark.sparkContext.broadcast(replace(model, tables=None))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
     asked = rows.mapInArrow(_ask(held, model.parts), _ASKED)
-    answers = model.tables.groupBy("kind", "part").cogroup(asked.groupBy("kind", "part")).applyInArrow(_answer(held), _ANSWERS)
+    answers = model.tables.groupBy("kind", "part").cogroup(asked.groupBy("kind", "part")).applyInArrow(_answer, _ANSWERS)
     return answers.groupBy("chunk").applyInArrow(_gather, _SCORES).withColumnRenamed("id", id)

@@ -113,7 +113,7 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         (_remainder(7) == 2).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
     )

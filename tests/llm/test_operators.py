@@ -198,13 +198,23 @@ def test_language_model_sums_to_one_and_beats_single_words(spark):
     texts = [sentence() for _ in range(80)] + [None]
     model = katz.train(_docs(spark, texts).select("text"), tempfile.mkdtemp() + "/model")
     counts = Counter(w for t in texts for w in [*(t or "").split(), None])
-    assert (model.vocabulary.n_tokens, model.vocabulary.n_words) == (sum(counts.values()), len(counts))
-    size = model.vocabulary.rare + 1
-    seen = {}
-    for row in model.tables.where(f"kind = {katz.PAIRS}").collect():
-        seen |= dict(zip(np.frombuffer(row["keys"], np.uint64).tolist(), np.frombuffer(row["counts"], np.int64).tolist()))
-    for before in {key >> 17 for key in seen}:
-        pairs = np.array([before << 17 | token for token in range(size)], np.uint64)
-        assert model.seen(pairs, np.array([seen.get(int(p), 0) for p in pairs])).sum() == pytest.approx(1)
+    assert (model.n_tokens, model.n_words) == (sum(counts.values()), len(counts))
+    logs, shares = {}, {2: 1 / (model.n_tokens + model.n_words + 1)}  # 2 stands for an unseen word
+    for row in model.tables.collect():
+        keys = np.frombuffer(row["keys"], np.uint64)
+        logs |= {(row["kind"], k): x for k, x in zip(keys.tolist(), np.frombuffer(row["logs"], np.float32).tolist())}
+        if row["kind"] == katz.WORDS:
+            shares |= {k: (n + 1) * shares[2] for k, n in zip(keys.tolist(), np.frombuffer(row["counts"], f"u{len(row['counts']) // len(keys)}").tolist())}
+    every = np.array(list(shares), np.uint64)
+    for before in set(shares) - {2}:
+        pairs = katz.pair_keys(np.full(len(every), before, np.uint64), every).tolist()
+        assert sum(shares[b] * 10 ** (logs[katz.WORDS, before] + logs.get((katz.PAIRS, p), 0)) for b, p in zip(shares, pairs)) == pytest.approx(1)
     fresh = katz.score(_docs(spark, [sentence() for _ in range(10)] + [None]), model).toPandas()
     assert fresh["score"].sum() > fresh["base_score"].sum() and fresh["n_tokens"].min() == 1
+
+
+def test_language_model_knows_the_pairs_of_rare_words(spark):
+    texts = [" ".join(f"x{i} y{i}" for i in range(n, n + 50)) for n in range(0, 40_000, 50)] * 2
+    model = katz.train(_docs(spark, texts).select("text"), tempfile.mkdtemp() + "/model")
+    seen, mixed = (r.score for r in katz.score(_docs(spark, ["x5 y5", "x5 y7"]), model).orderBy("doc_id").collect())
+    assert seen > mixed + 1
