@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.llm import bpe, decontaminate, embeddings, jaccard, katz, licenses, lines, quality, records, shards
+from revmart.llm import bpe, credentials, decontaminate, embeddings, jaccard, katz, licenses, lines, quality, records, shards
 from revmart.session import scratch_path
 
 SHARDS = 16
@@ -81,6 +81,18 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "documents").select("doc_id", licenses.licenses(F.col("text")).alias("licenses"))
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts of the known forms, and all spans with those of random strings."""
+    found = credentials.secrets(F.col("text"), _tokenizer("byte_bpe_50k.tiktoken"))
+    docs = _table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    return docs.select(
+        "doc_id",
+        *(credentials.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in credentials.FORMS),
+        F.sha2(credentials.spans_text(F.col("found"), credentials.FORMS), 256).alias("base_sha256"),
+        credentials.spans_text(F.col("found")).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document and benchmark item that it holds; clean documents have none."""
     found = decontaminate.leaks(F.col("text"), _table(spark, folder, "benchmark"))
