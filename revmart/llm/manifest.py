@@ -30,8 +30,8 @@ PAGE_LEVELS = 7
 DIGEST_BYTES = 32
 
 PAGES = "part string, page bigint, n bigint, digest binary, nodes array<binary>, children array<binary>"
-#: Siblings on the way up, joined; for each level one byte: 3 x own place in the run + number of siblings.
-WAY = "siblings binary, turns binary"
+#: Siblings on the way up, joined; for each level one byte: 3 x own place in the run + number of siblings; the group's digest.
+WAY = "siblings binary, turns binary, subroot binary"
 
 
 def leaf_digest(*fields: Column) -> Column:
@@ -137,11 +137,11 @@ def write_pages(nodes: DataFrame, path: str, page_levels: int) -> list[DataFrame
 
 def _trace(claims: pa.Table, pages: pa.Table, keep: list[str], page_levels: int) -> pa.Table:
     """Claims on one page with their way to the root, and the digest that each claimed one leads to there."""
-    ways, folded = [], []
+    ways, folded, subroot = [], [], None
     if claims.num_rows:
         page = pages.to_pylist()[0]
         children, levels = dict(zip(page["nodes"], page["children"])), levels_of(page["n"], page_levels)
-        above = {}
+        above, subroot = {}, page["subroot"]
         for place, claimed in zip(claims["place"].to_pylist(), claims["claimed"].to_pylist()):
             siblings, turns = descend(page["digest"], place % FANOUT**page_levels, levels, children)
             ways.append((siblings + page["siblings"], turns + page["turns"]))
@@ -150,7 +150,8 @@ def _trace(claims: pa.Table, pages: pa.Table, keep: list[str], page_levels: int)
                 above = {top: fold(top, page["siblings"], page["turns"])}
             folded.append(above[top])
     out = claims.select(keep)
-    for name, values in (("siblings", [s for s, _ in ways]), ("turns", [t for _, t in ways]), ("folded", folded)):
+    columns = {"siblings": [s for s, _ in ways], "turns": [t for _, t in ways], "subroot": [subroot] * len(ways), "folded": folded}
+    for name, values in columns.items():
         out = out.append_column(name, pa.array(values, pa.binary()))
     return out
 
@@ -168,7 +169,8 @@ def trace(claims: DataFrame, pages: DataFrame, page_levels: int) -> DataFrame:
 
 
 def with_ways(tiers: list[DataFrame], tops: DataFrame, page_levels: int) -> DataFrame:
-    """Pages of the lowest tier with the way from their digest to the root; ``tops`` has that of each part."""
+    """Pages of the lowest tier with the way from their digest to the root; ``tops`` has that of each part,
+    and its digest."""
     above, size = None, FANOUT**page_levels
     for pages in reversed(tiers):
         found = pages.where(F.col("n") <= size).join(tops, "part")
@@ -207,11 +209,11 @@ def prove_rows(rows: DataFrame, key: str, group: str, leaf: Column, received: Co
     top = write_pages(subroots, f"{path}/root", page_levels)
     summit = top[-1].first()
     root = summit and summit["digest"].hex()
-    nothing = spark.range(1).select(F.lit("").alias("part"), F.lit(b"").alias("siblings"), F.lit(b"").alias("turns"))
+    nothing = spark.range(1).select(F.lit("").alias("part"), *(F.lit(b"").alias(c) for c in ("siblings", "turns", "subroot")))
     ways = trace(subroots.withColumn("claimed", F.col("digest")), with_ways(top, nothing, page_levels), page_levels)
     ways = ways.select(F.col("group").alias("part"), F.col("digest").alias("subroot"), "siblings", "turns").checkpoint()
 
-    proofs = trace(leaves, with_ways(tiers, ways.drop("subroot"), page_levels), page_levels).join(ways.select("part", "subroot"), "part")
+    proofs = trace(leaves, with_ways(tiers, ways, page_levels), page_levels)
     text = lambda digest: F.lower(F.hex(digest))
     return proofs.select(
         F.col("key").alias(key),
