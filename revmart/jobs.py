@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from revmart.operators import audit, delivery, dedup, discovery, history, marts, quality, reports, staging
 from revmart.plans.inventory import DropState
-from revmart.session import scratch_path
+from revmart.session import scratch_path, written
 from revmart.sources.tables import Landing
-from revmart.sources.warehouse import QUARANTINE, RAW, STREAM_BATCHES, Warehouse, read_or_empty
+from revmart.sources.warehouse import COPIES, QUALITY, QUARANTINE, RAW, REGISTRY, STREAM_BATCHES, Warehouse
 
 DEFAULT_DAY = dt.date(2025, 3, 15)
 ARRIVALS_DAY = dt.date(2025, 3, 18)
@@ -48,9 +48,25 @@ def _fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
-def _written(wh: Warehouse, table: str, like: DataFrame) -> DataFrame:
-    """The warehouse table with the columns of ``like``, which may have had no rows to write."""
-    return read_or_empty(wh.spark, wh.path(table), like.schema).select(*like.columns)
+def load_history(state: DropState, wh: Warehouse) -> None:
+    """Fill a fresh warehouse from all drops: each order's first row, its later copies and the held files.
+
+    Rows count for the batch that loaded their file; those of new files for the next one.
+    """
+    from revmart.operators.scan import RAW_COLUMNS
+    from revmart.plans.ingest import mark_new_orders
+
+    new = F.lit(_next_batch(state.registry)).cast("bigint")
+    batch = F.when(F.col("pending"), new).otherwise(F.col("_arrival.batch")).alias("_batch_id")
+    rows = state.loadable()
+    marked = written(mark_new_orders(rows, rows.limit(0).select("order_id")), "marked-rows")
+    held = quality.quarantine_files(_stats(state, "true")).join(state.inventory().select("file_id", "registered_batch"), "file_id")
+    attempt = wh.new_attempt()
+    wh.write(attempt, RAW, marked.where("_new").select(*RAW_COLUMNS, batch))
+    wh.write(attempt, COPIES, marked.where(~F.col("_new")).select(*RAW_COLUMNS, batch))
+    wh.write(attempt, QUARANTINE, held.withColumn("_batch_id", F.coalesce("registered_batch", new)))
+    batches = state.registry.select(F.col("batch_id").cast("bigint")).distinct().collect()
+    wh.commit(attempt, _next_batch(state.registry), *(r.batch_id for r in batches))
 
 
 # --- discovery and reading -------------------------------------------------
@@ -88,14 +104,9 @@ def rebuild_raw_from_drops(spark: SparkSession, root: str) -> DataFrame:
     """
     from revmart.operators.scan import RAW_COLUMNS
 
-    state = _state(spark, root)
-    new = F.lit(_next_batch(state.registry)).cast("bigint")
     wh = _fresh_warehouse(spark)
-    batch = F.when(F.col("pending"), new).otherwise(F.col("_arrival.batch"))
-    wh.write_raw(state.raw_with_origin().select(*RAW_COLUMNS, batch.alias("_batch_id")))
-    held = quality.quarantine_files(_stats(state, "true")).join(state.inventory().select("file_id", "registered_batch"), "file_id")
-    wh.write_quarantine(held.withColumn("_batch_id", F.coalesce("registered_batch", new)).drop("registered_batch"))
-    return _written(wh, RAW, state.raw())
+    load_history(_state(spark, root), wh)
+    return wh.raw_sales().select(*RAW_COLUMNS)
 
 
 # --- staging and marts -----------------------------------------------------
@@ -237,8 +248,10 @@ def quarantine_files(spark: SparkSession, root: str) -> DataFrame:
     """Pending readable files held back for a wrong column count, as written to the quarantine of a fresh warehouse."""
     state = _state(spark, root)
     held, wh = quality.quarantine_files(_stats(state, "pending")), _fresh_warehouse(spark)
-    wh.write_quarantine(held.withColumn("_batch_id", F.lit(_next_batch(state.registry)).cast("bigint")))
-    return _written(wh, QUARANTINE, held)
+    attempt, batch = wh.new_attempt(), _next_batch(state.registry)
+    wh.write(attempt, QUARANTINE, held, batch)
+    wh.commit(attempt, batch)
+    return wh.quarantine().select(*held.columns)
 
 
 def dedup_across_files(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +265,9 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     landing, wh = Landing(spark, root), _fresh_warehouse(spark)
     wh.seed(quality_log=landing.quality_log)
     findings, run = _plan(landing).findings, _next_run(landing)
-    wh.write_findings(findings, run)
+    attempt = wh.new_attempt()
+    wh.write(attempt, QUALITY, findings.withColumn("run_id", F.lit(run)), run)
+    wh.commit(attempt, run)
     return wh.quality_log().where(F.col("run_id") == run).select(*findings.columns)
 
 
@@ -270,7 +285,7 @@ def _next_run(landing: Landing) -> int:
     return max(int(top or 0) + 1, _next_batch(landing.file_registry))
 
 
-def _plan(landing: Landing, checkpoint: bool = True):
+def _plan(landing: Landing):
     from revmart.plans.ingest import plan_ingest
 
     registry = landing.file_registry
@@ -280,7 +295,6 @@ def _plan(landing: Landing, checkpoint: bool = True):
         landing.order_lines,
         registry,
         batch_id=_next_batch(registry),
-        checkpoint_inventory=checkpoint,
     )
 
 
@@ -288,7 +302,9 @@ def upsert_file_registry(spark: SparkSession, root: str) -> DataFrame:
     """The registry of a warehouse after merging the files a run would load."""
     landing, wh = Landing(spark, root), _fresh_warehouse(spark)
     wh.seed(landing.file_registry)
-    wh.write_registry_increment(_plan(landing).registry_increment)
+    attempt, batch = wh.new_attempt(), _next_batch(landing.file_registry)
+    wh.write(attempt, REGISTRY, _plan(landing).registry_increment, batch)
+    wh.commit(attempt, batch)
     return wh.registry()
 
 
@@ -307,15 +323,12 @@ def ingest_daily_drops(spark: SparkSession, root: str) -> DataFrame:
     from revmart.plans.ingest import plan_ingest
 
     plan = plan_ingest(
-        landing.feeds, landing.drop_files, landing.order_lines, wh.registry(), batch_id=batch, checkpoint_inventory=True
+        landing.feeds, landing.drop_files, landing.order_lines, wh.registry(), batch_id=batch
     )
     commit_ingest(plan, wh, batch, _next_run(landing))
-    added = wh.raw_sales()
-    if added is None:
-        return spark.createDataFrame([], plan.added_rows.schema)
     from revmart.operators.scan import RAW_COLUMNS
 
-    return added.where(F.col("_batch_id") == batch).select(*RAW_COLUMNS, "_batch_id")
+    return wh.raw_sales().where(F.col("_batch_id") == batch).select(*RAW_COLUMNS, "_batch_id")
 
 
 def read_csv_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -345,11 +358,22 @@ def refresh_marts_incremental(spark: SparkSession, root: str) -> DataFrame:
     from revmart.plans.marts import build_revenue_marts as build
     from revmart.plans.marts import refresh_marts_incremental as refresh
 
-    state = _state(spark, root)
-    raw = state.raw_with_origin()
+    raw = written(_state(spark, root).raw_with_origin(), "raw-sales")
     wh = _fresh_warehouse(spark)
     build(raw.where(~F.col("pending")), wh)
-    return refresh(raw.where(F.col("pending")), raw, wh)
+    return refresh(raw.where(F.col("pending")), wh)
+
+
+def withdraw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Take all files named sales_2025-03-11.csv out of a loaded warehouse; the daily mart afterwards."""
+    from revmart.plans.marts import build_revenue_marts as build
+    from revmart.plans.withdraw import WITHDRAWN_NAME
+    from revmart.plans.withdraw import withdraw_files as withdraw
+
+    state, wh = _state(spark, root), _fresh_warehouse(spark)
+    load_history(state, wh)
+    build(wh.raw_sales(), wh)
+    return withdraw(wh, state.inventory().where(F.col("file_name") == WITHDRAWN_NAME).select("feed_id", "file_name", "file_hash"))
 
 
 # --- reports ---------------------------------------------------------------
@@ -573,19 +597,18 @@ def ingest_drops_stream(spark: SparkSession, root: str) -> DataFrame:
     from revmart.operators.scan import RAW_COLUMNS
 
     _, wh = _run_ingest_stream(spark, root)
-    loaded = wh.raw_sales()
-    return (_state(spark, root).raw().limit(0) if loaded is None else loaded).select(*RAW_COLUMNS)
+    return wh.raw_sales().select(*RAW_COLUMNS)
 
 
 def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed files into raw sales and keep the daily mart current from the raw stream."""
-    from revmart.streaming.revenue import read_daily_mart, read_raw_stream, start_daily_revenue_stream
+    from revmart.streaming.revenue import read_daily_mart, start_daily_revenue_stream
 
     base, wh = _run_ingest_stream(spark, root)
-    if wh.raw_sales() is None:
+    if wh.commits().isEmpty():
         return read_daily_mart(spark, f"{base}/daily")
     query = start_daily_revenue_stream(
-        read_raw_stream(spark, wh.path("raw_sales")),
+        wh,
         f"{base}/staged",
         f"{base}/daily",
         f"{base}/checkpoints/daily",

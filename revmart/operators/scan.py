@@ -31,18 +31,25 @@ def with_readability(files: DataFrame, order_lines: DataFrame) -> DataFrame:
     A file is unreadable when it has no bytes or when some line carries more
     fields than its header has names.  Shorter lines are padded and fine.
     """
-    # Pre-aggregate lines per file and width first: a few rows per file.
+    # One row per file, with a short list of its line widths: joined to the files in one step, also where they arrive as a stream.
     widths = order_lines.groupBy("file_id", "n_fields").agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first")
     )
-    h = F.size("header_names")
-    stats = widths.join(files.select("file_id", "header_names"), "file_id").groupBy("file_id").agg(
+    stats = widths.groupBy("file_id").agg(
         F.sum("_n").alias("n_lines"),
         F.max("n_fields").alias("max_fields"),
-        F.min(F.when(F.col("n_fields") > h, F.col("_first"))).alias("first_wide_line"),
-        F.max(F.when(F.col("n_fields") > h, F.col("n_fields"))).alias("widest_line_fields"),
+        F.collect_list(F.struct("n_fields", "_first")).alias("_widths"),
     )
-    out = files.join(stats, "file_id", "left").withColumn("n_lines", F.coalesce("n_lines", F.lit(0)).cast("bigint"))
+    out = files.join(stats, "file_id", "left")
+    h = F.size("header_names")
+    wide = F.filter("_widths", lambda w: w["n_fields"] > h)
+    out = out.withColumns(
+        {
+            "n_lines": F.coalesce("n_lines", F.lit(0)).cast("bigint"),
+            "first_wide_line": F.array_min(F.transform(wide, lambda w: w["_first"])),
+            "widest_line_fields": F.array_max(F.transform(wide, lambda w: w["n_fields"])),
+        }
+    ).drop("_widths")
     too_wide = F.coalesce(F.col("max_fields"), F.lit(0)) > F.size("header_names")
     return out.withColumn("readable", (F.col("size_bytes") > 0) & ~too_wide)
 
@@ -108,7 +115,7 @@ def scan_sales_files(files: DataFrame, order_lines: DataFrame, carry: tuple[str,
         *carry,
     )
     # One row per file: broadcast after a bounded size check, else shuffle.
-    joined = order_lines.join(broadcast_if_small(meta), "file_id")
+    joined = order_lines.join(meta if files.isStreaming else broadcast_if_small(meta), "file_id")
     lineage = ["file_id", "line_no", "feed_id", "path", "_source_file", "_file_hash"]
     # The field array of reordered files is built once per line in its own
     # projection, then the ten columns pick from it.

@@ -57,12 +57,12 @@ def load_csv_files(files: DataFrame, warehouse: Warehouse, now: dt.datetime = DE
     registry = warehouse.registry()
     batch = int(registry.where(F.col("batch_id") < STREAM_BATCHES).agg(F.max("batch_id")).first()[0] or 0) + 1
     plan = plan_ingest(
-        feeds, drop_files, order_lines, registry, batch, now, prior_raw=warehouse.raw_sales(), max_dup_rate=MAX_DUP_RATE
+        feeds, drop_files, order_lines, registry, batch, now, prior_raw=warehouse.raw_sales(), max_dup_rate=MAX_DUP_RATE,
+        withdrawn=warehouse.withdrawn_files(),
     )
     commit_ingest(plan, warehouse, batch)
 
     raw = warehouse.raw_sales()
-    raw = plan.added_rows.limit(0) if raw is None else raw
     build_revenue_marts(raw.select(*RAW_COLUMNS), warehouse)
     keys = ["path", "_file_hash"]
     added = raw.groupBy(*keys).agg(F.count("*").alias("added_rows"))

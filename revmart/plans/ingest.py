@@ -1,8 +1,9 @@
 """The nightly load: checks, deduplication and the rows and registry it adds.
 
-``plan_ingest`` returns lazy DataFrames for everything a run produces;
-``commit_ingest`` writes them to a warehouse in an order that makes a
-stopped run safe to rerun.
+``plan_ingest`` reads the new files once, marks which of their rows are new
+orders, and writes both to the shared checkpoint folder; everything a run
+produces is derived from there.  ``commit_ingest`` writes it to a warehouse,
+where it counts once the last write is done.
 """
 
 from __future__ import annotations
@@ -10,15 +11,17 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.operators import quality
-from revmart.operators.dedup import cross_file_removals, dedup_within_file, first_row_per_order
+from revmart.operators.dedup import dedup_within_file
 from revmart.operators.discovery import DEFAULT_NOW
 from revmart.operators.scan import RAW_COLUMNS, scan_sales_files
 from revmart.plans.inventory import file_inventory
-from revmart.session import checkpoint_root
+from revmart.session import checkpoint_root, written
+from revmart.sources.sizing import broadcast_if_small
+from revmart.sources.warehouse import COPIES, QUALITY, QUARANTINE, RAW, REGISTRY, Warehouse
 
 REGISTRY_COLUMNS = ["feed_id", "file_name", "file_hash", "loaded_at", "batch_id"]
 
@@ -37,32 +40,33 @@ class IngestPlan:
     findings: DataFrame
 
 
-def run_quality_checks(
-    feeds: DataFrame,
-    inventory: DataFrame,
-    order_lines: DataFrame,
-    removals: DataFrame,
-    run_ts: dt.datetime,
-    last_day: dt.date = quality.DEFAULT_LAST_DAY,
-) -> DataFrame:
-    """One run's findings: freshness over all discovered files, per-file checks over
-    pending files, and the cross-file duplicate finding.  Every row carries ``run_ts``."""
-    pending = inventory.where("pending")
-    readable = pending.where("readable")
-    scanned = scan_sales_files(pending, order_lines)
-    stats = quality.with_key_stats(readable, scanned)
+def file_findings(pending: DataFrame, stats: DataFrame, removed: DataFrame) -> DataFrame:
+    """Findings on new files, passes included, and on their rows ``removed`` because an earlier file holds the order."""
     parts = [
-        quality.check_freshness(feeds, inventory, last_day),
         quality.check_parse(pending),
-        quality.check_schema_drift(readable),
+        quality.check_schema_drift(pending.where("readable")),
         quality.check_null_spike(stats).drop("column_name"),
         quality.check_file_duplicates(stats).drop("duplicates"),
         quality.check_row_count(stats).drop("row_count"),
-        quality.cross_file_finding(removals),
+        quality.cross_file_finding(removed),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    return out
+
+
+def run_quality_checks(
+    feeds: DataFrame,
+    inventory: DataFrame,
+    stats: DataFrame,
+    removed: DataFrame,
+    run_ts: dt.datetime,
+    last_day: dt.date = quality.DEFAULT_LAST_DAY,
+) -> DataFrame:
+    """One run's findings: freshness over all discovered files, and ``file_findings`` of
+    the pending ones.  Every row carries ``run_ts``."""
+    out = quality.check_freshness(feeds, inventory, last_day).unionByName(file_findings(inventory.where("pending"), stats, removed))
     return out.select(F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), *out.columns)
 
 
@@ -99,6 +103,25 @@ def upsert_file_registry(registry: DataFrame, loaded: DataFrame, loaded_at: dt.d
     return kept.unionByName(new)
 
 
+def same_order(a: str, b: str):
+    """Whether two columns name one order; null is one value."""
+    return F.col(a).eqNullSafe(F.col(b))
+
+
+def mark_new_orders(rows: DataFrame, loaded_ids: DataFrame) -> DataFrame:
+    """The first row of each order in each file, with ``_new``: it is the first of all and no loaded row has its order id.
+
+    ``rows`` are scanned rows of new files with ``_arrival``; ``loaded_ids`` has the column order_id.  Of the
+    loaded ids only those that occur in ``rows`` take part in a shuffle, as long as these are few enough to send around.
+    """
+    firsts = dedup_within_file(rows)
+    ids = broadcast_if_small(firsts.select(F.col("order_id").alias("_id")).distinct())
+    known = loaded_ids.join(ids, same_order("order_id", "_id"), "left_semi").select(F.col("order_id").alias("_id"), F.lit(True).alias("_known"))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("_arrival", "line_no", "file_id")) == 1
+    marked = firsts.withColumn("_first", first).join(known.distinct(), same_order("order_id", "_id"), "left")
+    return marked.withColumn("_new", F.col("_first") & F.col("_known").isNull()).drop("_first", "_id", "_known")
+
+
 def plan_ingest(
     feeds: DataFrame,
     drop_files: DataFrame,
@@ -108,108 +131,79 @@ def plan_ingest(
     now: dt.datetime = DEFAULT_NOW,
     run_ts: dt.datetime | None = None,
     loaded_at: dt.datetime | None = None,
-    checkpoint_inventory: bool = True,
     prior_raw: DataFrame | None = None,
     max_dup_rate: float | None = None,
+    withdrawn: DataFrame | None = None,
 ) -> IngestPlan:
     """Plan one idempotent load at ``now`` against ``registry``.
 
-    Files whose feed, name and hash are registered are skipped; their rows
-    stand for the raw sales already loaded and arrive first.  Pending files
+    Files whose feed, name and hash are registered are skipped.  Pending files
     are checked; unreadable ones are logged and retried next run;
-    quarantined ones (header without exactly ten names) are held back.  The
-    added rows are the pending files' rows that win first-arrival
-    deduplication.  With ``checkpoint_inventory`` the file inventory is
-    computed once and its lineage cut, so the several writes of a run do not
-    each recompute it.
-
-    ``prior_raw`` is the raw table loaded so far (with ``_batch_id``).  When
-    given, pending rows are deduplicated against it - only the prior rows
-    whose order ids occur among the pending rows are read into the
-    aggregation - instead of against the registered files' rows.  That
-    keeps a second run from re-adding rows of a file that was loaded once
-    but lost its registry entry to a same-named file.
-
-    With ``max_dup_rate``, pending files in which a larger share of lines
-    repeats an order id are held back as well.
+    quarantined ones (header without exactly ten names, or more repeated order
+    ids than ``max_dup_rate``) are held back.  The added rows are the pending
+    files' first rows of orders that are not loaded yet.
+
+    An order is loaded if ``prior_raw``, the raw table so far, holds it, or a
+    registered file that the raw table has no rows of, as after a start from
+    another system's registry.  Files listed in ``withdrawn`` (feed_id,
+    file_name, file_hash) are left out altogether.
     """
     run_ts = run_ts or now
     loaded_at = loaded_at or now
+    checkpoint_root(drop_files.sparkSession)
     inv = file_inventory(drop_files, order_lines, registry, now)
+    if withdrawn is not None:
+        inv = inv.join(withdrawn, ["feed_id", "file_name", "file_hash"], "left_anti")
+    inv = inv.checkpoint()
+    fresh = written(scan_sales_files(inv.where("pending"), order_lines, ("_arrival",)), "new-rows")
+    stats = quality.with_key_stats(inv.where("pending"), fresh).checkpoint()
     if max_dup_rate is not None:
-        stats = quality.with_key_stats(inv.where("pending"), scan_sales_files(inv.where("pending"), order_lines))
         held = quality.quarantine_files(stats, max_dup_rate).select("file_id", F.lit(True).alias("_held"))
-        inv = inv.join(held, "file_id", "left").withColumn("quarantined", F.col("quarantined") | F.col("_held").isNotNull()).drop("_held")
-    if checkpoint_inventory:
-        # Written once to the checkpoint folder: the run's several writes
-        # read it back instead of recomputing it.
-        checkpoint_root(inv.sparkSession)
-        inv = inv.checkpoint()
-    if prior_raw is None:
-        loadable = scan_sales_files(inv.where(~F.col("quarantined")), order_lines, ("_arrival", "pending"))
-    else:
-        fresh = scan_sales_files(inv.where(F.col("pending") & ~F.col("quarantined")), order_lines, ("_arrival", "pending"))
-        ids = fresh.select(F.col("order_id").alias("_id")).distinct()
-        earlier = prior_raw.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi").select(
-            *RAW_COLUMNS,
-            F.struct(
-                F.lit(0).alias("tier"), F.col("_batch_id").cast("bigint").alias("batch"), F.col("path").alias("path")
-            ).alias("_arrival"),
-            F.lit(False).alias("pending"),
-        )
-        # Registered files of which raw sales hold nothing, as after a start from another system's registry.
-        held = prior_raw.select(F.col("path").alias("_path"), F.col("_file_hash").alias("_hash")).distinct()
-        missing = inv.where(~F.col("pending") & ~F.col("quarantined")).join(
-            held, (F.col("path") == F.col("_path")) & (F.col("file_hash") == F.col("_hash")), "left_anti"
-        )
-        missing = scan_sales_files(missing, order_lines, ("_arrival", "pending")).join(
-            ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi"
-        )
-        earlier = earlier.unionByName(dedup_within_file(missing).select(*earlier.columns))
-        loadable = fresh.unionByName(earlier)
-    kept = first_row_per_order(loadable)
-    added = kept.where("pending").select(*RAW_COLUMNS, F.lit(batch_id).cast("bigint").alias("_batch_id"))
-    # Raw rows loaded earlier may come from an older content of a file now sent again: only new rows repeat each other.
-    singles = dedup_within_file(loadable) if prior_raw is None else dedup_within_file(fresh).unionByName(earlier)
-    candidates = singles.withColumnRenamed("pending", "_pending")
-    removals = cross_file_removals(candidates)
+        inv = inv.join(held, "file_id", "left").withColumn("quarantined", F.col("quarantined") | F.col("_held").isNotNull())
+        inv = inv.drop("_held").checkpoint()
+
+    unseen = inv.where(~F.col("pending") & ~F.col("quarantined"))
+    if prior_raw is not None:
+        seen = prior_raw.select("path", F.col("_file_hash").alias("file_hash")).distinct()
+        unseen = unseen.join(seen, ["path", "file_hash"], "left_anti")
+    loaded_ids = scan_sales_files(unseen, order_lines).select("order_id")
+    if prior_raw is not None:
+        loaded_ids = loaded_ids.union(prior_raw.select("order_id"))
+    loadable = fresh.join(inv.where(F.col("pending") & ~F.col("quarantined")).select("file_id"), "file_id", "left_semi")
+    marked = written(mark_new_orders(loadable, loaded_ids), "marked-rows")
+
+    batch = F.lit(batch_id).cast("bigint").alias("_batch_id")
+    removed = marked.where(~F.col("_new")).select(*RAW_COLUMNS, batch)
     loaded = inv.where(
         F.col("pending") & F.col("readable") & ~F.col("quarantined") & (F.col("n_lines") > 0)
     ).select("file_id", "feed_id", "file_name", "file_hash", "path")
-    quarantined = inv.where(F.col("pending") & F.col("quarantined")).select(
-        "file_id",
-        "feed_id",
-        "path",
-        F.size("header_names").cast("int").alias("header_fields"),
-        F.when(F.size("header_names") != 10, "column_count").otherwise("duplicate_rate").alias("reason"),
-        F.lit(batch_id).cast("bigint").alias("_batch_id"),
-    )
-    findings = run_quality_checks(feeds, inv, order_lines, removals, run_ts)
     return IngestPlan(
         inventory=inv,
-        added_rows=added,
+        added_rows=marked.where("_new").select(*RAW_COLUMNS, batch),
         loaded_files=loaded,
         registry_updates=upsert_file_registry(registry, loaded, loaded_at, batch_id),
         registry_increment=registry_increment(loaded, loaded_at, batch_id),
-        quarantined=quarantined,
-        removals=removals,
-        findings=findings,
+        quarantined=quality.quarantine_files(stats, max_dup_rate).withColumn("_batch_id", batch),
+        removals=removed,
+        findings=run_quality_checks(feeds, inv, stats, removed, run_ts),
     )
 
 
-def commit_ingest(plan: IngestPlan, warehouse, batch_id: int, run_id: int | None = None) -> None:
-    """Write a planned run to ``warehouse``; the registry and commit row go last.
+def commit_ingest(plan: IngestPlan, warehouse: Warehouse, batch_id: int, run_id: int | None = None) -> None:
+    """Write a planned run to ``warehouse``, where all of it counts from the last write on.
 
-    Each write replaces only batch ``batch_id``'s partitions, so rerunning a
-    stopped batch with the same id leaves exactly one copy of its rows.
-    ``run_id`` names the run in the quality log; give one where the log already
-    holds a run numbered as this batch.
+    A run that stops before leaves nothing that readers see, and a later run of
+    the same batch replaces it whole.  ``run_id`` names the run in the quality
+    log; give one where the log already holds a run numbered as this batch.
     """
-    warehouse.write_raw(plan.added_rows)
-    warehouse.write_quarantine(plan.quarantined)
-    warehouse.write_findings(plan.findings, batch_id if run_id is None else run_id)
-    warehouse.write_registry_increment(plan.registry_increment)
-    warehouse.write_commit(batch_id)
+    attempt = warehouse.new_attempt()
+    warehouse.write(attempt, RAW, plan.added_rows, batch_id)
+    warehouse.write(attempt, COPIES, plan.removals, batch_id)
+    warehouse.write(attempt, QUARANTINE, plan.quarantined, batch_id)
+    run = F.lit(batch_id if run_id is None else run_id).cast("bigint")
+    warehouse.write(attempt, QUALITY, plan.findings.withColumn("run_id", run), batch_id)
+    warehouse.write(attempt, REGISTRY, plan.registry_increment, batch_id)
+    warehouse.commit(attempt, batch_id)
 
 
 # ---------------------------------------------------------------------------

@@ -1,25 +1,23 @@
-"""The warehouse: raw sales, quality log, quarantine, registry and marts as Parquet.
+"""The warehouse: raw sales, their spare copies, quality log, quarantine, registry and marts as Parquet.
 
 Layout under one root folder::
 
-    raw_sales/_batch_id=N/      rows added by batch N
-    quality_log/run_id=N/       findings of run N
-    quarantine/_batch_id=N/     files held back by batch N
-    file_registry/batch_id=N/   files loaded by batch N (the commit marker)
-    commits/batch_id=N/         one row per finished batch
-    marts/<name>/version=V/     mart tables, one folder per full build
-    marts/_published/           which version of each mart is current
-
-Parquet has no ``MERGE`` or ``DELETE``, so a batch only ever writes its own
-partitions, each with dynamic partition overwrite: rerunning a batch
-replaces what a stopped attempt left.  The registry increment and the
-commit row are written last; readers see raw rows of committed batches
-only, so a run stopped half-way is invisible until it is rerun.  This
-assumes one writer at a time.
+    <table>/_attempt=A/_batch_id=N/   what attempt A wrote for batch N
+    commits/                          one row per finished batch: the attempt that counts
+    marts/<name>/version=V/<part>=P/  parts of a mart, written by build or refresh V
+    marts/_published/                 one row per mart and part that a version brought
+
+A run writes everything under a fresh attempt and names the attempt in ``commits`` last.
+Readers follow the newest commit of each batch, so what a stopped run left is never seen,
+whatever a later run of the same batch writes, or if it has nothing to write.  Marts work
+alike: a part counts once its row is published, and one write publishes all marts of a
+refresh together.  Nothing is ever overwritten.  This assumes one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 import zlib
 from dataclasses import dataclass
 
@@ -28,34 +26,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revmart.operators.scan import RAW_COLUMNS
 from revmart.sources.tables import FILE_REGISTRY, QUALITY_LOG
 
 RAW = "raw_sales"
+COPIES = "order_copies"
 QUALITY = "quality_log"
 QUARANTINE = "quarantine"
 REGISTRY = "file_registry"
+WITHDRAWN = "withdrawn_files"
 COMMITS = "commits"
 
+_RAW_SCHEMA = ", ".join(f"{c} {'bigint' if c in ('file_id', 'line_no', 'feed_id') else 'string'}" for c in RAW_COLUMNS)
+TABLES = {
+    RAW: _RAW_SCHEMA,
+    COPIES: _RAW_SCHEMA,
+    QUALITY: QUALITY_LOG,
+    QUARANTINE: "file_id bigint, feed_id bigint, path string, header_fields int, dup_rate double, reason string",
+    REGISTRY: FILE_REGISTRY,
+    WITHDRAWN: "feed_id bigint, file_name string, file_hash string",
+}
+COMMIT_SCHEMA = "batch_id bigint, attempt string, committed_at bigint"
+PUBLISHED_SCHEMA = "mart string, part string, version string, whole boolean, filled boolean"
 
 #: Nightly batches count up from 1; batches of streams have ids from here on.
 STREAM_BATCHES = 1 << 31
+#: Batches that hold what another system's registry and quality log brought.
+SEEDED_REGISTRY, SEEDED_LOG = -1, -2
+
+
+def stream_number(writer: str) -> int:
+    """Number of a stream among all that write: its batch ids start at this number times ``STREAM_BATCHES``."""
+    return 1 + zlib.crc32(writer.encode()) % (1 << 30)
 
 
 def stream_batch_id(writer: str, epoch: int) -> int:
     """Batch id of a stream's micro-batch: no other stream and no nightly load has it, and a retry gets it again."""
-    return (1 + zlib.crc32(writer.encode()) % (1 << 30)) * STREAM_BATCHES + epoch
+    return stream_number(writer) * STREAM_BATCHES + epoch
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or no rows of ``schema`` where nothing was ever written."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if e.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
 
 
+def _with_fields(schema: str | StructType, more: str = "") -> StructType:
+    own = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType([*own, *StructType.fromDDL(more)]) if more else own
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse rooted at ``root`` (any Hadoop-compatible path)."""
@@ -66,154 +90,117 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _append_partition(self, df: DataFrame, name: str, partition: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(self.path(name))
-        )
+    # --- batches ---------------------------------------------------------
 
-    def _read(self, name: str) -> DataFrame | None:
-        """The table ``name``, or None when nothing was written there yet."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
-
-    # --- state ---------------------------------------------------------
-
-    def committed_batches(self) -> DataFrame:
-        """Batch ids that finished (registry increment or commit row written)."""
-        parts = [
-            df.select(F.col("batch_id").cast("bigint").alias("batch_id"))
-            for df in (self._read(COMMITS), self._read(REGISTRY))
-            if df is not None
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], "batch_id bigint")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+    @staticmethod
+    def new_attempt() -> str:
+        """Name for one try at loading; nothing it writes counts before ``commit``."""
+        return uuid.uuid4().hex
 
-    def registry(self) -> DataFrame:
-        """Current registry: per feed and file name, the row loaded last."""
-        increments = self._read(REGISTRY)
-        if increments is None:
-            return self.spark.createDataFrame([], FILE_REGISTRY)
-        latest = increments.groupBy("feed_id", "file_name").agg(
-            F.max_by(F.struct("file_hash", "loaded_at", "batch_id"), F.struct("loaded_at", "batch_id")).alias("_r")
-        )
-        return latest.select(
-            "feed_id",
-            "file_name",
-            F.col("_r.file_hash").alias("file_hash"),
-            F.col("_r.loaded_at").alias("loaded_at"),
-            F.col("_r.batch_id").cast("bigint").alias("batch_id"),
+    def write(self, attempt: str, table: str, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Write rows of ``table`` under an attempt; they name their ``_batch_id`` unless one is given for all."""
+        fields = _with_fields(TABLES[table])
+        kept = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+        batch = F.col("_batch_id") if batch_id is None else F.lit(batch_id)
+        rows.select(*kept, batch.cast("bigint").alias("_batch_id")).write.partitionBy("_batch_id").parquet(
+            f"{self.path(table)}/_attempt={attempt}"
         )
 
-    def raw_sales(self) -> DataFrame | None:
-        """Raw rows of committed batches, with ``_batch_id``."""
-        raw = self._read(RAW)
-        if raw is None:
-            return None
-        # Partition values read back as int; batch ids are bigint everywhere.
-        raw = raw.withColumn("_batch_id", F.col("_batch_id").cast("bigint"))
-        done = self.committed_batches().withColumnRenamed("batch_id", "_batch_id")
-        return raw.join(F.broadcast(done), "_batch_id", "left_semi")
+    def commit(self, attempt: str, *batch_ids: int) -> None:
+        """Make the attempt's rows the ones that count for these batches, in one step."""
+        rows = [(batch, attempt, time.time_ns()) for batch in batch_ids]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(COMMITS))
 
-    def quality_log(self) -> DataFrame:
-        log = self._read(QUALITY)
-        if log is None:
-            return self.spark.createDataFrame([], QUALITY_LOG)
-        return log.select(*QUALITY_LOG.fieldNames())
-
-    def quarantine(self) -> DataFrame | None:
-        return self._read(QUARANTINE)
+    def commits(self) -> DataFrame:
+        """The attempt that counts for each finished batch."""
+        rows = read_or_empty(self.spark, self.path(COMMITS), COMMIT_SCHEMA)
+        return rows.groupBy(F.col("batch_id").alias("_batch_id")).agg(F.max_by("attempt", "committed_at").alias("_attempt"))
 
-    # --- writes --------------------------------------------------------
+    def read(self, table: str) -> DataFrame:
+        """Rows of finished batches, with their ``_batch_id``."""
+        schema = _with_fields(TABLES[table], "_attempt string, _batch_id bigint")
+        rows = read_or_empty(self.spark, self.path(table), schema)
+        return rows.join(self.commits(), ["_batch_id", "_attempt"], "left_semi").select(*(f.name for f in schema if f.name != "_attempt"))
 
     def seed(self, registry: DataFrame | None = None, quality_log: DataFrame | None = None) -> None:
         """Start from an existing registry and quality log (e.g. from an older system)."""
-        if registry is not None:
-            self._append_partition(registry.select(*FILE_REGISTRY.fieldNames()), REGISTRY, "batch_id")
-        if quality_log is not None:
-            self._append_partition(quality_log.select(*QUALITY_LOG.fieldNames()), QUALITY, "run_id")
-
-    def write_raw(self, rows: DataFrame) -> None:
-        self._append_partition(rows, RAW, "_batch_id")
-
-    def write_findings(self, findings: DataFrame, run_id: int) -> None:
-        self._append_partition(
-            findings.withColumn("run_id", F.lit(run_id).cast("bigint")).select(*QUALITY_LOG.fieldNames()),
-            QUALITY,
-            "run_id",
-        )
+        for table, rows, batch in ((REGISTRY, registry, SEEDED_REGISTRY), (QUALITY, quality_log, SEEDED_LOG)):
+            if rows is not None:
+                attempt = self.new_attempt()
+                self.write(attempt, table, rows, batch)
+                self.commit(attempt, batch)
 
-    def write_quarantine(self, held: DataFrame) -> None:
-        self._append_partition(held, QUARANTINE, "_batch_id")
+    # --- tables ----------------------------------------------------------
 
-    def write_registry_increment(self, rows: DataFrame) -> None:
-        self._append_partition(rows.select(*FILE_REGISTRY.fieldNames()), REGISTRY, "batch_id")
+    def registry(self) -> DataFrame:
+        """Current registry: per feed and file name, the row loaded last."""
+        newest = F.max_by(F.struct("file_hash", "loaded_at", "batch_id"), F.struct("loaded_at", "batch_id")).alias("_r")
+        return self.read(REGISTRY).groupBy("feed_id", "file_name").agg(newest).select("feed_id", "file_name", "_r.*")
 
-    def write_commit(self, batch_id: int) -> None:
-        marker = self.spark.range(1).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.current_timestamp().cast("timestamp_ntz").alias("committed_at"),
-        )
-        self._append_partition(marker, COMMITS, "batch_id")
+    def raw_sales(self) -> DataFrame:
+        """Raw sales, one row per order id, with the batch that added it; rows of withdrawn files are gone."""
+        return self._present(self.read(RAW))
+
+    def order_copies(self) -> DataFrame:
+        """Later copies of loaded orders, one per file: what takes their place if the loaded file is withdrawn."""
+        return self._present(self.read(COPIES))
+
+    def withdrawn_files(self) -> DataFrame:
+        """Files taken out again (feed_id, file_name, file_hash); loads skip them while their content is the same."""
+        return self.read(WITHDRAWN).drop("_batch_id").distinct()
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        gone = self.withdrawn_files().select("feed_id", F.col("file_name").alias("_source_file"), F.col("file_hash").alias("_file_hash"))
+        return rows.join(gone, gone.columns, "left_anti").select(*rows.columns)
+
+    def next_batch(self) -> int:
+        """A batch number that no nightly load has had."""
+        used = self.commits().select(F.col("_batch_id").alias("b")).union(self.read(REGISTRY).select("batch_id"))
+        return int(used.where(F.col("b") < STREAM_BATCHES).agg(F.max("b")).first()[0] or 0) + 1
+
+    def quality_log(self) -> DataFrame:
+        return self.read(QUALITY).select(*QUALITY_LOG.fieldNames())
+
+    def quarantine(self) -> DataFrame:
+        return self.read(QUARANTINE)
 
     # --- marts -----------------------------------------------------------
-    #
-    # A full rebuild writes every mart into a new version folder and then
-    # appends one pointer row per mart; readers follow the newest pointer.
-    # A failed build therefore leaves the previous version current, and no
-    # earlier files are removed.  An incremental refresh replaces only the
-    # partitions it recomputes inside the current version.
-
-    def mart_version_path(self, name: str, version: str) -> str:
-        return self.path(f"marts/{name}/version={version}")
-
-    def write_mart_version(self, df: DataFrame, name: str, version: str, partition: str | None = None) -> None:
-        w = df.write.mode("errorifexists")
-        if partition:
-            w = w.partitionBy(partition)
-        w.parquet(self.mart_version_path(name, version))
-
-    def publish_marts(self, names: list[str], version: str) -> None:
-        """Make ``version`` current for all ``names`` in one write."""
-        rows = [(n, version) for n in names]
-        pointer = self.spark.createDataFrame(rows, "mart string, version string").withColumn(
-            "published_at", F.current_timestamp().cast("timestamp_ntz")
-        )
-        pointer.write.mode("append").parquet(self.path("marts/_published"))
-
-    def current_mart_version(self, name: str) -> str | None:
-        published = self._read("marts/_published")
-        if published is None:
-            return None
-        row = published.where(F.col("mart") == name).agg(F.max("version")).first()
-        return row[0] if row else None
-
-    def replace_mart_partitions(self, df: DataFrame, name: str, partition: str) -> None:
-        """Overwrite only the partitions of the current version present in ``df``."""
-        version = self.current_mart_version(name)
-        if version is None:
-            raise RuntimeError(f"mart {name} has no published version to refresh")
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(self.mart_version_path(name, version))
-        )
 
-    def read_mart(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The current version of a mart; ``schema`` stands in for that of a mart without rows."""
-        version = self.current_mart_version(name)
-        if version is None:
+    def _version_path(self, name: str, version: str) -> str:
+        return f"{self.path('marts')}/{name}/version={version}"
+
+    def write_mart(self, df: DataFrame, name: str, version: str, part: str) -> DataFrame:
+        """Write parts of a mart under a version that ``publish`` makes current, and read them back."""
+        # Rows of a part come together in few files; Spark divides large parts again.
+        df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(self._version_path(name, version))
+        return self.spark.read.schema(df.schema).parquet(self._version_path(name, version))
+
+    def publish(self, version: str, marts: dict[str, str], replaced: dict[str, list] | None = None) -> None:
+        """Make a version current in all marts (name to part column) in one write.
+
+        ``replaced`` lists for each mart the parts that the version stands for, empty ones included; without it, it stands for all.
+        """
+        rows = []
+        for name, part in marts.items():
+            written = self.spark.read.schema(f"{part} string").parquet(self._version_path(name, version))
+            filled = {r[0] for r in written.select(part).distinct().collect()}
+            touched = filled if replaced is None else filled | {str(p) for p in replaced[name]}
+            rows += [(name, p, version, False, p in filled) for p in touched]
+            if replaced is None:
+                rows.append((name, None, version, True, False))
+        self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("marts/_published"))
+
+    def read_mart(self, name: str, schema: StructType, part: str, only: list | None = None) -> DataFrame:
+        """The current parts of a mart, or ``only`` those listed; no other file is read."""
+        published = read_or_empty(self.spark, self.path("marts/_published"), PUBLISHED_SCHEMA).where(F.col("mart") == name)
+        start = published.where("whole").agg(F.max("version")).first()[0]
+        if start is None:
             raise RuntimeError(f"mart {name} has not been built")
-        path = self.mart_version_path(name, version)
-        return self.spark.read.parquet(path) if schema is None else read_or_empty(self.spark, path, schema)
+        parts = published.where(F.col("part").isNotNull() & (F.col("version") >= start))
+        if only is not None:
+            parts = parts.where(F.col("part").isin([str(p) for p in only]))
+        newest = parts.groupBy("part").agg(F.max(F.struct("version", "filled")).alias("v")).where("v.filled")
+        paths = [f"{self._version_path(name, r.v.version)}/{part}={r.part}" for r in newest.collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.path('marts')}/{name}").parquet(*paths).select(*schema.names)

@@ -7,6 +7,7 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -50,20 +51,31 @@ def test_incremental_refresh_equals_full_build(spark, sf001):
     assert_same_rows(incremental, full)
 
 
-def test_incremental_refresh_all_marts(spark, sf0001):
-    state = DropState.from_landing(Landing(spark, sf0001))
-    raw = state.raw_with_origin()
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="revmart-wh-"))
-    build_revenue_marts(raw.where(~F.col("pending")), wh)
-    refresh_marts_incremental(raw.where(F.col("pending")), raw, wh)
-    stg = staging.stg_sales(state.raw())
+def assert_marts_equal_full_build(wh, raw):
+    """Every stored mart, staging included, equals the one computed from all raw rows."""
+    stg = staging.stg_sales(raw)
     expected = {
+        "stg_sales": stg,
+        "fct_daily_revenue": marts.fct_daily_revenue(stg, True),
         "fct_product_summary": marts.fct_product_summary(stg),
         "fct_region_summary": marts.fct_region_summary(stg),
         "dim_products_scd2": history.dim_products_scd2(history.product_day_snapshot(stg)),
     }
     for name, df in expected.items():
-        assert_same_rows(read_mart(wh, name).collect(), df.collect())
+        got = read_mart(wh, name)
+        assert_same_rows(got.select(*df.columns).collect(), df.collect())
+
+
+def test_incremental_refresh_all_marts(spark, sf0001):
+    state = DropState.from_landing(Landing(spark, sf0001))
+    raw = state.raw_with_origin().checkpoint()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="revmart-wh-"))
+    build_revenue_marts(raw.where(~F.col("pending")), wh)
+    refresh_marts_incremental(raw.where(F.col("pending")), wh)
+    assert_marts_equal_full_build(wh, raw)
+    # a refresh repeated after a stop counts nothing twice
+    refresh_marts_incremental(raw.where(F.col("pending")), wh)
+    assert_marts_equal_full_build(wh, raw)
 
 
 def test_stream_equals_batch_by_delivery_order(spark, sf001):
@@ -83,31 +95,64 @@ def test_stream_equals_batch_by_delivery_order(spark, sf001):
     assert_same_rows(got, want)
 
 
-def test_stream_restart_in_the_middle(spark, sf0001, tmp_path):
-    """Split the listing into files by delivery day, stop after some, restart, compare."""
+def test_stream_restart_in_the_middle(spark, sf0001, tmp_path, monkeypatch):
+    """A stream that fails between writing and committing a micro-batch goes on where it was."""
+    from pyspark.errors import StreamingQueryException
+
     from revmart.streaming.landing import read_listing_stream, start_ingest_stream
 
     landing = Landing(spark, sf0001)
-    listing_dir = tmp_path / "listing"
-    days = sorted(r[0] for r in landing.drop_files.select(F.col("delivered_at").cast("date")).distinct().collect())
-    # Made-up layout for the test: one listing file per delivery day, written in order.
-    for i, d in enumerate(days):
-        landing.drop_files.where(F.col("delivered_at").cast("date") == d).coalesce(1).write.parquet(
-            str(listing_dir / f"part-{i:04d}")
-        )
+    files = landing.drop_files.select("file_id", F.ntile(4).over(Window.orderBy("delivered_at", "path")).alias("part"))
+    # Made-up layout for the test: the listing in four parts, written in order of delivery.
+    for i in range(1, 5):
+        part = landing.drop_files.join(files.where(F.col("part") == i), "file_id", "left_semi")
+        part.select(*landing.drop_files.columns).coalesce(1).write.parquet(str(tmp_path / "listing" / f"part-{i}"))
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    ckpt = str(tmp_path / "ckpt")
-    glob = str(listing_dir / "part-*")
-    q = start_ingest_stream(read_listing_stream(spark, glob, max_files_per_trigger=3), landing.order_lines, wh, ckpt)
-    q.awaitTermination()
-    first_total = wh.raw_sales().count()
-    # a restart with nothing new loads nothing twice
-    q = start_ingest_stream(read_listing_stream(spark, glob, max_files_per_trigger=3), landing.order_lines, wh, ckpt)
-    q.awaitTermination()
-    got = wh.raw_sales()
-    assert got.count() == first_total
-    ids = got.groupBy("order_id").count().where("count > 1").count()
-    assert ids == 0
+
+    def run():
+        listing = read_listing_stream(spark, str(tmp_path / "listing" / "part-*"), max_files_per_trigger=1)
+        start_ingest_stream(listing, landing.order_lines, wh, str(tmp_path / "ckpt")).awaitTermination()
+
+    commit, left = Warehouse.commit, [2]
+
+    def stop_at_the_third(self, *args):
+        if not left[0]:
+            raise OSError("the cluster went away")
+        left[0] -= 1
+        commit(self, *args)
+
+    monkeypatch.setattr(Warehouse, "commit", stop_at_the_third)
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert wh.commits().count() == 2
+    monkeypatch.setattr(Warehouse, "commit", commit)
+    run()
+    assert wh.commits().count() == 4
+    got = wh.raw_sales().drop("_batch_id").collect()
+    assert_same_rows(got, jobs.ingest_drops_stream(spark, sf0001).collect())
+    run()  # nothing new has landed
+    assert wh.commits().count() == 4
+
+
+def test_withdrawn_files_leave_no_trace(spark, sf0001):
+    """Every table equals a rebuild without the files, also after withdrawing twice or a name that no file has."""
+    from revmart.plans.withdraw import withdraw_files
+
+    landing = Landing(spark, sf0001)
+    state, wh = DropState.from_landing(landing), Warehouse(spark, tempfile.mkdtemp(prefix="revmart-wh-"))
+    jobs.load_history(state, wh)
+    build_revenue_marts(wh.raw_sales(), wh)
+    wins = wh.raw_sales().groupBy("_source_file").count().orderBy(F.desc("count"), "_source_file").first()._source_file
+    wrong = state.inventory().where(F.col("file_name") == wins).select("feed_id", "file_name", "file_hash")
+    left = DropState(landing.drop_files.where(F.col("file_name") != wins), landing.order_lines, landing.file_registry).raw().checkpoint()
+    for files in (wrong, wrong, wrong.limit(0)):
+        withdraw_files(wh, files)
+        assert_same_rows(wh.raw_sales().drop("_batch_id").collect(), left.collect())
+        assert_marts_equal_full_build(wh, left)
+    again = plan_ingest(
+        landing.feeds, landing.drop_files, landing.order_lines, landing.file_registry.limit(0), 999, prior_raw=wh.raw_sales(), withdrawn=wh.withdrawn_files()
+    )
+    assert again.inventory.where(F.col("file_name") == wins).count() == again.added_rows.count() == 0
 
 
 def test_scd2_intervals_are_contiguous(spark, odd):

@@ -57,6 +57,30 @@ def test_a_stream_leaves_nightly_batches_alone(spark):
     assert _orders(wh) == [1, 2, 3, 4]
 
 
+def test_a_rerun_without_rows_leaves_nothing_of_a_stopped_run(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    commit = Warehouse.commit
+    monkeypatch.setattr(Warehouse, "commit", lambda *_: None)  # the run stops before its last write
+    _load(spark, wh, 1, [_file(1, 1, "a")], _lines(spark, (1, 1, 1), (1, 2, 1)), None)
+    monkeypatch.setattr(Warehouse, "commit", commit)
+    assert _orders(wh) == [] and wh.registry().count() == 0
+    _load(spark, wh, 1, [], _lines(spark, (1, 1, 1)), None)
+    assert _orders(wh) == [] and wh.registry().count() == wh.order_copies().count() == 0
+
+
+def test_a_stream_keeps_the_records_of_a_nightly_load(spark):
+    short = landing_fixture.H10.rsplit(",", 1)[0]  # nine names: held back
+    files = [_file(1, 1, "a"), _file(2, 2, "b"), (*_file(3, 3, "c")[:-1], short)]
+    lines = _lines(spark, (1, 1, 1), (1, 2, 2), (2, 1, 2), (2, 2, 3))
+    night, stream = Warehouse(spark, tempfile.mkdtemp()), Warehouse(spark, tempfile.mkdtemp())
+    _load(spark, night, 1, files, lines, None)
+    process_landed_batch(_frame(spark, "drop_files", files), 0, lines, stream, "one stream")
+    log = lambda wh: sorted(tuple(r) for r in wh.quality_log().select("check", "status", "detail", "file").collect() if r.check != "Freshness/Missing Files")
+    assert log(night) == log(stream) and ("Duplicates (cross-file)", "FAIL", "Removed 1 cross-file duplicate order_ids", "") in log(stream)
+    held = lambda wh: [(r.file_id, r.reason) for r in wh.quarantine().collect()]
+    assert held(night) == held(stream) == [(3, "column_count")]
+
+
 def test_orders_of_files_registered_elsewhere_stay_out(spark):
     wh = Warehouse(spark, tempfile.mkdtemp())
     wh.seed(_frame(spark, "file_registry", [(1, "sales_2025-03-01.csv", "a", dt.datetime(2025, 3, 2), 1)]))
