@@ -21,6 +21,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Hundreds of small queries run in one session: compiling their code takes longer than running them,
+        # and the plans that Spark keeps for its web page would fill the heap.
+        .config("spark.sql.codegen.wholeStage", "false")
+        .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+        .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.ui.retainedJobs", "10")
+        .config("spark.ui.retainedStages", "10")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
