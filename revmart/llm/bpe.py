@@ -25,9 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-CACHED_PIECES = 300_000
-#: Texts whose ids a worker holds before it hands them on.
-TEXTS_AT_ONCE = 500
+#: Memory for the pieces that a worker remembers, and what each takes besides its characters and ids.
+CACHE_BYTES = 32 << 20
+PIECE_BYTES = 180
+#: Characters of text whose ids a worker holds before it hands them on.
+CHARS_AT_ONCE = 1 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -44,8 +46,8 @@ def byte_characters() -> list[str]:
 class PieceEncoder:
     """Encodes texts with a tokenizer, asking it once for each of the first distinct pieces."""
 
-    def __init__(self, tokenizer: Tokenizer, cached: int = CACHED_PIECES):
-        self.tokenizer, self.cached, self.known = tokenizer, cached, {}
+    def __init__(self, tokenizer: Tokenizer, cache_bytes: int = CACHE_BYTES):
+        self.tokenizer, self.room, self.known = tokenizer, cache_bytes, {}
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null and empty texts."""
@@ -55,9 +57,10 @@ class PieceEncoder:
         found = (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
         known.update(zip(new, (struct.pack(f"={len(ids)}I", *ids) for ids in found)))
         out = [np.frombuffer(b"".join(map(known.__getitem__, row)), dtype=np.uint32) for row in pieces]
-        if len(known) > self.cached:
-            for piece in new:
-                del known[piece]
+        for piece in new:
+            self.room -= PIECE_BYTES + len(piece) + len(known[piece])
+            if self.room < 0:
+                self.room += PIECE_BYTES + len(piece) + len(known.pop(piece))
         return out
 
 
@@ -103,6 +106,16 @@ def _encoder(load: Callable[[str], Tokenizer], path: str) -> PieceEncoder:
     return PieceEncoder(load(path))
 
 
+def text_parts(texts: pd.Series) -> Iterator[slice]:
+    """Positions of neighbouring texts with about ``CHARS_AT_ONCE`` characters together."""
+    start = size = 0
+    for i, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= CHARS_AT_ONCE or i == len(texts):
+            yield slice(start, i)
+            start, size = i, 0
+
+
 def encode_texts(texts: Sequence[str | None], load: Callable[[str], Tokenizer], path: str) -> list[np.ndarray]:
     """Ids of each text by the tokenizer that ``load(path)`` gives; the worker keeps it between calls."""
     return _encoder(load, path)(texts)
@@ -129,8 +142,8 @@ def encode_column(text: Column, ranks_path: str) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            for i in range(0, len(texts), TEXTS_AT_ONCE):
-                found = encode_texts(texts[i : i + TEXTS_AT_ONCE], tokenizer_from_ranks, ranks_path)
+            for part in text_parts(texts):
+                found = encode_texts(texts[part], tokenizer_from_ranks, ranks_path)
                 yield pd.Series([ids.astype(np.int32) for ids in found])
 
     return encode(text)

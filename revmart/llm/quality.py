@@ -22,10 +22,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmart.session import written
+
 BLOCK_BYTES = 512
 #: Blocks of labelled text that fill each dictionary, and documents that fit the curve: all that the driver ever holds.
 DICTIONARY_BLOCKS = 4000
 CALIBRATION_DOCS = 4000
+#: Labelled rows of either label that training looks at, chosen by their key's hash before any text is read.
+TRAINING_DOCS = 8000
 LEVEL = 6
 #: Added to the compressed sizes, so that a few words do not lean as far as a page.
 STEADY_BYTES = 200
@@ -115,6 +119,19 @@ def fit_curve(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w / np.append(scale, 1.0)
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
+    """The texts and labels of up to ``TRAINING_DOCS`` rows of either label, written once.
+
+    Only keys and labels are sorted, to find the rows with the smallest hashes.  They are few enough to be sent
+    to where the texts lie, so texts do not move but for the chosen ones.
+    """
+    rows = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label"))
+    chosen = [rows.where(F.col("label") == k).orderBy(F.xxhash64("_key"), "_key").limit(TRAINING_DOCS) for k in (0, 1)]
+    few = F.broadcast(chosen[0].union(chosen[1]))
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias(text)).join(few, "_key")
+    return written(texts.select(text, F.col("label").alias(label)), "training-texts")
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
     """Fit on rows with a text and a label 0 or 1; other rows are ignored.
 

@@ -42,9 +42,8 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled texts that may be learned from; a quarter of the documents is held out."""
-    docs = _table(spark, folder, "documents").where(_remainder(4) != 2).select("doc_id", "text")
-    return docs.join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    """A bounded sample of the labelled texts that may be learned from; a quarter of the documents is held out."""
+    return quality.training_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(_remainder(4) != 2))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

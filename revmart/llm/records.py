@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revmart.llm.bpe import TEXTS_AT_ONCE, encode_texts, tokenizer_from_json
+from revmart.llm.bpe import encode_texts, text_parts, tokenizer_from_json
 
 FILE_BYTES = 16 << 20
 _INDEX_ARROW = pa.schema(
@@ -76,9 +76,11 @@ def _record_column(doc_id: Column, text: Column, tokenizer_path: str, end_id: in
     @F.pandas_udf("binary")
     def record(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for ids, texts in batches:
-            for i in range(0, len(ids), TEXTS_AT_ONCE):
-                part, out = slice(i, i + TEXTS_AT_ONCE), []
+            for part in text_parts(texts):
+                out = []
                 for doc, found in zip(ids[part], encode_texts(texts[part], tokenizer_from_json, tokenizer_path)):
+                    if len(found) and int(found.max()) >> 8 * id_bytes:
+                        raise ValueError(f"token id {found.max()} does not fit in {id_bytes} bytes")
                     tokens = np.concatenate([found, tail]).astype(kind)
                     out.append(frame(struct.pack("<q", doc) + tokens.tobytes()))
                 yield pd.Series(out)
