@@ -149,6 +149,20 @@ def encode_column(text: Column, ranks_path: str) -> Column:
     return encode(text)
 
 
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """A struct of each text's ``token_ids`` and the bytes ``decoded`` from these ids, by one worker."""
+
+    @F.pandas_udf("token_ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokens = _token_bytes(ranks_path)
+        for texts in batches:
+            for part in text_parts(texts):
+                found = [ids.astype(np.int32) for ids in encode_texts(texts[part], tokenizer_from_ranks, ranks_path)]
+                yield pd.DataFrame({"token_ids": found, "decoded": [b"".join(tokens[ids]) for ids in found]})
+
+    return both(text)
+
+
 def token_ends(ids: Column, ranks_path: str) -> Column:
     """``array<int>``: for each token, the byte offset in the UTF-8 text at which it ends."""
 

@@ -66,12 +66,12 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents and decode the ids again; digests of both."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    coded = bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    coded = _table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_column(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("coded.token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

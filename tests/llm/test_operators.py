@@ -61,6 +61,8 @@ def test_encoding_equals_whole_text_encoding_and_decodes(spark):
         text = texts[row.doc_id] or ""
         assert row.token_ids == whole.encode_ordinary(text) and bytes(row.back).decode() == text
         assert "".join(bpe.token_texts(row.token_ids, RANKS)) == text
+    both = coded.select("token_ids", bpe.round_trip(coded.text, RANKS).alias("r")).collect()
+    assert all(r.token_ids == r.r.token_ids and bytes(r.r.decoded) == b"".join(whole.decode_bytes([t]) for t in r.token_ids) for r in both)
 
 
 def test_records_read_back_in_order_and_notice_damage(spark):
