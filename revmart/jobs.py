@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.operators import audit, delivery, dedup, discovery, history, marts, quality, reports, staging
+from revmart.operators import audit, customers, delivery, dedup, discovery, extremes, history, marts, quality, reports, staging
 from revmart.plans.inventory import DropState
 from revmart.session import scratch_path, written
 from revmart.sources.tables import Landing
@@ -508,6 +508,16 @@ def reconcile_marts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def new_and_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale date, first-time and returning customers with their revenue."""
+    return customers.new_and_returning_customers(_stg(spark, root))
+
+
+def new_price_discount_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a product's price or discount leaves the range of all its earlier days."""
+    return extremes.new_price_discount_extremes(_stg(spark, root))
+
+
 # --- delivery --------------------------------------------------------------
 
 
