@@ -27,9 +27,13 @@ MAX_DUP_RATE = 0.10
 _AREA = "landing/"
 
 
-def _tables(files: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """The landing tables of ``files``; what is in the folder has been delivered."""
-    return landing_tables(files.select(F.concat(F.lit(_AREA), "path").alias("path"), F.lit(now).alias("delivered_at"), "content"))
+def _tables(files: DataFrame, now: dt.datetime, large: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The landing tables of ``files`` and ``large`` ones; what is in the folder has been delivered."""
+
+    def delivered(df: DataFrame) -> DataFrame:
+        return df.withColumns({"path": F.concat(F.lit(_AREA), "path"), "delivered_at": F.lit(now)})
+
+    return landing_tables(delivered(files), None if large is None else delivered(large))
 
 
 def _path_in_folder():
@@ -43,14 +47,18 @@ def read_csv_files(files: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFram
     return scan_sales_files(found, order_lines).select(_path_in_folder(), F.col("line_no").alias("record_no"), *SALES_COLUMNS)
 
 
-def load_csv_files(files: DataFrame, warehouse: Warehouse, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def load_csv_files(
+    files: DataFrame, warehouse: Warehouse, now: dt.datetime = DEFAULT_NOW, large: DataFrame | None = None
+) -> DataFrame:
     """Load all new sales files into ``warehouse``, rebuild its marts, and report on every file.
 
+    ``large`` takes the records of files too large for one task, as ``sources.csv_landing.large_csv_files`` gives them.
+
     Per file: path, outcome ('unreadable', 'column_count', 'empty', 'duplicate_rate' or 'loaded'), file_rows,
     added_rows (its records in raw sales) and net_revenue (of its staged records).  Files loaded by an earlier run
     with the same content are skipped and reported as loaded.  Each feed is expected daily from its first file's date to its last.
     """
-    drop_files, order_lines = _tables(files, now)
+    drop_files, order_lines = _tables(files, now, large)
     feeds = discover_files(drop_files, now).groupBy("feed_id").agg(
         F.min("file_date").alias("active_from"), F.max("file_date").alias("active_to")
     )

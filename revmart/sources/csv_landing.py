@@ -5,39 +5,35 @@ Every job in this package works on two tables describing a landing area:
 fields already split).  This module builds both from the files themselves,
 with Spark's ``binaryFile`` source: each file is fingerprinted with MD5, its
 first record kept as the header, its modification time taken as the delivery
-time.  Quoted fields may hold commas, doubled quotes and line breaks, so a file
-can only be cut into records from its start, and one bad byte or an open quote
-spoils it as a whole: each file is parsed by one task.
-
-That source cannot read files above 2 GB.  Daily sales drops are far below
-that; the records of all files are then processed in parallel like any other
-table.  Names starting with ``_`` or ``.`` are
+time.  Quoted fields may hold commas, doubled quotes and line breaks, and one bad
+byte or an open quote spoils a file as a whole.  Files up to ``LARGE`` bytes are each
+parsed by one task; larger ones, which that source could not read from 2 GB on, in
+blocks side by side (``csv_blocks``).  Names starting with ``_`` or ``.`` are
 hidden from Spark's file listing and are not listed; they are never sales
 files.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import io
-import re
-import sys
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmart.functions.findings import SALES_COLUMNS
-from revmart.session import checkpoint_root
+from revmart.session import written
+from revmart.sources.csv_blocks import records_of_large_files
+from revmart.sources.csv_records import csv_records
 
 LINES_AT_ONCE = 10_000
+#: Bytes above which a file is read in blocks.
+LARGE = 128 << 20
 
 _EPOCH = dt.datetime(1970, 1, 1)
-#: Lone surrogates, which no text read from UTF-8 can hold.
-_LONE_CR, _END = "\ud800", "\ud801"
 _PARSED = (
     "file_id bigint, path string, delivered_at timestamp_ntz, size_bytes bigint, content_md5 string, "
     "line_no bigint, fields array<string>"
@@ -61,13 +57,30 @@ def _utc_wall_time(ts: Column) -> Column:
     return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
-def csv_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: path relative to it, delivered_at (UTC) and content."""
-    base = root.rstrip("/")
-    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-    relative = r"^.*?" + _escape(base) + "/"
-    read = source.select(
-        F.regexp_replace(F.col("path"), relative, "").alias("path"),
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.rstrip("/"))
+
+
+def _relative(path: Column, root: str) -> Column:
+    return F.regexp_replace(path, r"^.*?" + _escape(root.rstrip("/")) + "/", "").alias("path")
+
+
+def large_csv_files(spark: SparkSession, root: str, above: int = LARGE) -> DataFrame:
+    """Records of the files above ``above`` bytes under ``root``, read in blocks."""
+    facts = _files(spark, root).where(F.col("length") > above).select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        _relative(F.col("path"), root),
+        _utc_wall_time(F.col("modificationTime")).alias("delivered_at"),
+        F.col("length").alias("size_bytes"),
+    )
+    return records_of_large_files(facts, root, above)
+
+
+def csv_files(spark: SparkSession, root: str, up_to: int = LARGE) -> DataFrame:
+    """Files of at most ``up_to`` bytes under ``root``: path relative to it, delivered_at (UTC) and content."""
+    source = _files(spark, root)
+    read = source.where(F.col("length") <= up_to).select(
+        _relative(F.col("path"), root),
         _utc_wall_time(F.col("modificationTime")).alias("delivered_at"),
         "content",
     )
@@ -75,10 +88,10 @@ def csv_files(spark: SparkSession, root: str) -> DataFrame:
     # file is a parse failure and still counts as delivered).  They come from
     # the file listing Spark already holds; with no content or readable time,
     # they are stamped with the time they were listed.
-    listed = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string").select(
-        F.regexp_replace(F.regexp_replace(F.col("path"), "^file:///", "file:/"), relative, "").alias("path")
+    listed = spark.createDataFrame([(unquote(p),) for p in source.inputFiles()], "path string").select(
+        _relative(F.regexp_replace(F.col("path"), "^file:///", "file:/"), root)
     )
-    empty = listed.join(read.select("path"), "path", "left_anti").select(
+    empty = listed.join(source.select(_relative(F.col("path"), root)), "path", "left_anti").select(
         "path",
         _utc_wall_time(F.current_timestamp()).alias("delivered_at"),
         F.lit(b"").cast("binary").alias("content"),
@@ -86,23 +99,6 @@ def csv_files(spark: SparkSession, root: str) -> DataFrame:
     return read.unionByName(empty)
 
 
-def csv_records(content: bytes) -> Iterator[list[str]]:
-    """The records of a CSV file, header first; lines without any text are skipped.
-
-    Raises ``ValueError`` for bytes that are not UTF-8 and, at the end, for a quote that never closes.
-    """
-    csv.field_size_limit(sys.maxsize)
-    # Only LF and CRLF end records; other CRs are data, which the csv module would refuse.
-    text = re.sub("\r(?!\n)", _LONE_CR, content.decode("utf-8-sig"))
-    for record in csv.reader(chain(io.StringIO(text, newline="\n"), [_END])):
-        if record and record[-1].endswith(_END):
-            if record == [_END]:
-                return
-            raise ValueError("a quoted field has no end")
-        if record:
-            yield [field.replace(_LONE_CR, "\r") for field in record] if _LONE_CR in text else record
-
-
 def _is_whole(content: bytes) -> bool:
     try:
         return sum(1 for _ in csv_records(content)) > 0
@@ -125,14 +121,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist(rows, schema=_PARSED_ARROW)
 
 
-def landing_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Build ``(drop_files, order_lines)`` from ``files`` (path, delivered_at, content).
+def landing_tables(files: DataFrame, large: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Build ``(drop_files, order_lines)`` from ``files`` (path, delivered_at, content) and the records of ``large`` files.
 
     Each file is read once; the result is kept in the checkpoint folder.
     ``file_id`` is a 64-bit hash of the path.  A file that is no valid CSV text has a null header and one line of one
     field, wider than its header, so that every job takes it for unreadable.
     """
-    checkpoint_root(files.sparkSession)
     content = F.coalesce("content", F.lit(b""))
     parsed = files.select(
         F.xxhash64("path").alias("file_id"),
@@ -141,7 +136,10 @@ def landing_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.length(content).cast("bigint").alias("size_bytes"),
         F.md5(content).alias("content_md5"),
         content.alias("content"),
-    ).mapInArrow(_parse, _PARSED).checkpoint()
+    ).mapInArrow(_parse, _PARSED)
+    if large is not None:
+        parsed = parsed.unionByName(large.withColumn("file_id", F.xxhash64("path")))
+    parsed = written(parsed, "csv-records")
     fields = F.col("fields")
     drop_files = parsed.where("line_no = 0").select(
         "file_id",
@@ -164,14 +162,14 @@ def landing_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return drop_files, order_lines
 
 
-def read_csv_landing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def read_csv_landing(spark: SparkSession, root: str, large: int = LARGE) -> tuple[DataFrame, DataFrame]:
     """Build ``(drop_files, order_lines)`` from every file under ``root``.
 
     Paths are relative to ``root`` (so a daily file reads
     ``landing/feed_<id>/...`` when ``root`` is the folder holding
-    ``landing``).
+    ``landing``).  Files above ``large`` bytes are read in blocks.
     """
-    return landing_tables(csv_files(spark, root))
+    return landing_tables(csv_files(spark, root, large), large_csv_files(spark, root, large))
 
 
 def _escape(text: str) -> str:

@@ -9,7 +9,7 @@ import pytest
 from landing_fixture import H10
 from revmart.plans.csv_load import load_csv_files, read_csv_files
 from revmart.plans.marts import read_mart
-from revmart.sources.csv_landing import csv_records
+from revmart.sources.csv_records import csv_records
 from revmart.sources.tables import CSV_FILES
 from revmart.sources.warehouse import Warehouse
 
