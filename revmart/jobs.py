@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.operators import audit, customers, delivery, dedup, discovery, extremes, history, marts, quality, reports, staging
+from revmart.operators import audit, customers, delivery, dedup, discovery, extremes, history, incidents, marts, quality, reports, staging
 from revmart.plans.inventory import DropState
 from revmart.session import scratch_path, written
 from revmart.sources.tables import Landing
@@ -163,7 +163,7 @@ def scd2_changes_only(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_as_of_price(spark: SparkSession, root: str) -> DataFrame:
     """Each staged sale with the compact product version in force on its sale date."""
-    stg = _stg(spark, root)
+    stg = written(_stg(spark, root), "staged")
     return history.sales_as_of_price(stg, _compact_history(stg))
 
 
@@ -463,6 +463,11 @@ def dq_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.dq_status_counts(audit.dq_status(Landing(spark, root).quality_log))
 
 
+def dq_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality problems with the runs that reported them, and whether the last run still did."""
+    return incidents.dq_incidents(Landing(spark, root).quality_log)
+
+
 def revenue_audit_trail(spark: SparkSession, root: str) -> DataFrame:
     """Each day's revenue next to the registered files named for it."""
     landing = Landing(spark, root)
@@ -555,6 +560,14 @@ def explain_day_change(spark: SparkSession, root: str) -> DataFrame:
     return explain(landing.drop_files, landing.order_lines)
 
 
+def explain_day_change_between(spark: SparkSession, root: str) -> DataFrame:
+    """Why reported revenue changed between the nightly runs of 2025-03-10 and 2025-03-12, per sale date."""
+    from revmart.plans.replay import explain_day_change_between as explain
+
+    landing = Landing(spark, root)
+    return explain(landing.drop_files, landing.order_lines, dt.date(2025, 3, 10), dt.date(2025, 3, 12))
+
+
 # --- file groups and sketches ---------------------------------------------
 
 

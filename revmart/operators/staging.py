@@ -39,7 +39,8 @@ STG_COLUMNS = [
 ]
 
 
-def _typed(raw: DataFrame, keep: tuple = ()) -> DataFrame:
+def typed_sales(raw: DataFrame, keep: tuple = ()) -> DataFrame:
+    """All raw rows with times and numbers parsed, null where they can't be, and a missing discount as 0."""
     return raw.select(
         "order_id",
         parse_order_timestamp(F.col("order_timestamp")).alias("order_timestamp"),
@@ -58,6 +59,16 @@ def _typed(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     )
 
 
+def has_required_values() -> Column:
+    """Whether staging keeps a typed row."""
+    return (
+        F.col("order_id").isNotNull()
+        & F.col("qty").isNotNull()
+        & F.col("unit_price").isNotNull()
+        & F.col("order_timestamp").isNotNull()
+    )
+
+
 def stg_sales(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Typed staging: parse times and numbers, default a missing discount to 0.
 
@@ -65,12 +76,7 @@ def stg_sales(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     dropped.  Text columns are kept exactly as received.  Extra columns or
     expressions in ``keep`` are carried along.
     """
-    return _typed(raw, keep).where(
-        F.col("order_id").isNotNull()
-        & F.col("qty").isNotNull()
-        & F.col("unit_price").isNotNull()
-        & F.col("order_timestamp").isNotNull()
-    )
+    return typed_sales(raw, keep).where(has_required_values())
 
 
 def with_revenue(stg: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def line_revenue(stg: DataFrame) -> DataFrame:
 
 def staging_rejects(raw: DataFrame) -> DataFrame:
     """Raw rows that staging drops, each with the first reason that applies."""
-    typed = _typed(raw)
+    typed = typed_sales(raw)
     reason = (
         F.when(F.col("order_id").isNull(), F.lit("null_order_id"))
         .when(F.col("qty").isNull(), F.lit("null_qty"))

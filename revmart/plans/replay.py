@@ -27,8 +27,8 @@ from revmart.operators.dedup import first_row_per_order
 from revmart.operators.discovery import discover_files
 from revmart.operators.scan import scan_sales_files, with_readability
 from revmart.functions.parsing import parse_order_timestamp
-from revmart.operators.staging import stg_sales, with_revenue
-from revmart.session import checkpoint_root
+from revmart.operators.staging import has_required_values, stg_sales, typed_sales, with_revenue
+from revmart.session import checkpoint_root, written
 
 FIRST_RUN = dt.date(2025, 3, 1)
 LAST_RUN = dt.date(2025, 4, 30)
@@ -164,3 +164,45 @@ def explain_day_change(
         (F.col("net_revenue") - F.coalesce(F.col("previous_net_revenue"), F.lit(0.0))).alias("change"),
         text.alias("explanation"),
     )
+
+
+def explain_day_change_between(drop_files: DataFrame, order_lines: DataFrame, run_from: dt.date, run_to: dt.date) -> DataFrame:
+    """Explain each day whose reported revenue changed between two nightly runs.
+
+    One row per sale date: its revenue as reported by either run (null when the run had no sales of that day), and what
+    the files loaded in between did to it: 'added' sales, 'duplicates removed' (an earlier row has the order id) and
+    'nulls excluded' (an order id, quantity or price is missing or no number), each with the file's path.
+
+    Lines are summed up per file and sale date first; all figures and reasons come from these sums.
+    """
+    scanned = _replay_scan(drop_files, order_lines, FIRST_RUN, run_to)
+    scanned = written(scanned, "replayed-lines")
+    dated = parse_order_timestamp(F.col("order_timestamp")).cast("date").alias("sale_date")
+    delivered = scanned.select("path", "run_date", dated).groupBy("path", "run_date", "sale_date").agg(F.count("*").alias("lines"))
+    staged = F.col("staged")
+    kept = (
+        with_revenue(typed_sales(first_row_per_order(scanned), ("path",)).withColumn("staged", has_required_values()))
+        .groupBy("path", "sale_date")
+        .agg(F.count("*").alias("kept"), F.count_if(staged).alias("added"), F.sum(F.when(staged, F.col("net"))).alias("net"))
+    )
+    files = delivered.where("sale_date is not null").join(kept, ["path", "sale_date"], "left")
+    between = F.col("run_date") > F.lit(run_from)
+
+    def reason(text: str, applies: Column) -> Column:
+        return F.when(between & applies, F.concat(F.lit(f"{text} "), "path"))
+
+    reasons = F.array_compact(
+        F.array(
+            reason("added", F.col("added") > 0),
+            reason("duplicates removed", F.col("lines") > F.coalesce("kept", F.lit(0))),
+            reason("nulls excluded", F.col("kept") > F.col("added")),
+        )
+    )
+    days = files.groupBy("sale_date").agg(
+        rounded(F.sum(F.when(~between, F.col("net")))).alias("net_from"),
+        rounded(F.sum("net")).alias("net_to"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(reasons)))).alias("reasons"),
+    )
+    return days.where(~F.col("net_from").eqNullSafe(F.col("net_to"))).select(
+        F.lit(run_from).alias("run_from"), F.lit(run_to).alias("run_to"), "sale_date", "net_from", "net_to", "reasons"
+    )

@@ -13,7 +13,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import duck
 from revmart import jobs
-from revmart.operators import audit, dedup, delivery, history, marts, quality, reports, staging
+from revmart.operators import audit, dedup, delivery, history, incidents, marts, quality, reports, staging
 from revmart.plans import ingest, inventory
 
 CASES = {
@@ -63,6 +63,7 @@ REPORT_CASES = {
             ],
         ),
         (dedup, ["duplicate_conflicts"]),
+        (incidents, ["dq_incidents"]),
         (ingest, ["upsert_file_registry"]),
         (
             history,
