@@ -4,7 +4,8 @@ An exact table counts, for each line key, the documents that hold it.  Keys held
 by ``min_docs`` documents or more are *common*: they also enter cuckoo filters,
 one row per shard of the key space.  Reading a text asks the small filters first
 and the exact table only for what they let pass.  Cuckoo filters can forget a
-key, so withdrawing documents undoes their insertion exactly.
+key, so withdrawing documents undoes their insertion exactly; a filter that has grown
+is then made anew from the exact table.
 
 A line's key is the line without ASCII white space at its ends, A-Z lower-cased.
 Empty keys are never common.
@@ -94,8 +95,23 @@ class CuckooFilter:
                 self.tables.append(np.zeros((size, 4), np.uint16))
                 self._put(self.tables[-1], key)
 
+    def changed(self, keys: np.ndarray, was: np.ndarray, now: np.ndarray) -> CuckooFilter:
+        """The filter after a change, for ``keys`` with whether each was held and is to be held now.
+
+        If keys leave a filter of several tables, ``keys`` must be all it held: equal fingerprints of different tables
+        can't be told apart, so the filter is made anew.
+        """
+        leaving = keys[was & ~now]
+        if len(leaving) and len(self.tables) > 1:
+            anew = CuckooFilter()
+            anew.add(keys[now])
+            return anew
+        self.remove(leaving)
+        self.add(keys[now & ~was])
+        return self
+
     def remove(self, keys: np.ndarray) -> None:
-        """Forget keys that were added; one that was not may take another's fingerprint with it."""
+        """Forget keys that were added, from a filter of one table; one that was not may take another's fingerprint with it."""
         for key in keys.astype(np.uint64):
             for table in self.tables:
                 (mark,), (a,), (b,) = self._places(np.array([key], np.uint64), len(table))
@@ -154,15 +170,15 @@ class LineIndex:
         sums = both.groupBy("key").agg(F.sum("n_docs").alias("before"), (F.sum("n_docs") + F.sum("change")).alias("n_docs"))
         sums = sums.where("before > 0 or n_docs > 0").checkpoint()
         was, now = F.col("before") >= self.min_docs, F.col("n_docs") >= self.min_docs
-        flips = sums.where(was != now).select(self._shard(), "key", now.alias("enters"))
+        # Counts only fall when documents leave; shards that lose keys then need all they held.
+        touched = sums.where(was != now if sign > 0 else was).select(self._shard(), "key", was.alias("was"), now.alias("now"))
 
         def update(key, old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
             cuckoo = CuckooFilter(old["filter"].iloc[0] if len(old) else None)
-            cuckoo.remove(new["key"][~new["enters"].astype(bool)].to_numpy())
-            cuckoo.add(new["key"][new["enters"].astype(bool)].to_numpy())
+            cuckoo = cuckoo.changed(new["key"].to_numpy(), new["was"].to_numpy(bool), new["now"].to_numpy(bool))
             return pd.DataFrame({"shard": [key[0]], "filter": [cuckoo.to_bytes()]})
 
-        filters = self.filters.groupBy("shard").cogroup(flips.groupBy("shard")).applyInPandas(update, "shard int, filter binary")
+        filters = self.filters.groupBy("shard").cogroup(touched.groupBy("shard")).applyInPandas(update, "shard int, filter binary")
         return LineIndex(sums.where("n_docs > 0").select("key", "n_docs"), filters.checkpoint(), self.min_docs, self.shards)
 
     def add(self, docs: DataFrame, text: str = "text") -> LineIndex:

@@ -139,6 +139,17 @@ def test_cuckoo_filter_forgets_only_what_it_is_told():
     assert held.contains(keys[1500:]).all() and held.contains(keys[:1500]).mean() < 0.02
 
 
+def test_keys_that_stay_survive_removals_from_a_grown_filter():
+    keys = np.random.default_rng(2).integers(-(2**63), 2**63 - 1, 40000)
+    held = lines.CuckooFilter()
+    for part in np.split(keys, 40):
+        held.add(part)
+    assert len(held.tables) > 2
+    was, stay = np.full(len(keys), True), np.arange(len(keys)) % 2 == 0
+    held = held.changed(keys, was, stay)
+    assert held.contains(keys[stay]).all() and held.contains(keys[~stay]).mean() < 0.02
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     first = _words(rng, 120)
@@ -194,6 +205,24 @@ def test_licences_by_ordered_sentences():
     assert scan(s["mit-notice"] + ". " + s["mit-grant"] + ":") == scan("We released under the MIT License terms") == scan(None) == scan("") == []
 
 
+def test_notices_of_common_licences():
+    scan = licenses.LicenseScanner()
+    s = licenses.SENTENCES
+
+    def found(*sentences):
+        return [x["license"] for x in scan("Some file\n\n" + ";\n".join(s.get(x, x) for x in sentences) + ".\nOther text.")]
+
+    # The organisation is made up for the test.
+    names = s["bsd-names"].replace(licenses.NAME, "Example Works, Inc.")
+    assert found("bsd-grant", "bsd-source", "bsd-binary", names) == ["BSD-3-Clause"]
+    assert found("bsd-grant", "bsd-source", "bsd-binary") == ["BSD-2-Clause"]
+    assert found("lgpl-free", "lgpl21-terms") == ["LGPL-2.1-or-later"] and found("gpl-free", "agpl3-terms") == ["AGPL-3.0-or-later"]
+    assert found("gpl-free", "gpl3-terms") == ["GPL-3.0-or-later"] and found("mpl2-notice") == ["MPL-2.0"]
+    assert found("isc-grant") == found("isc-grant-and") == ["ISC"] and found("0bsd-grant") == ["0BSD"]
+    assert found("unlicense") == ["Unlicense"] and found("cc0-dedicated") == ["CC0-1.0"]
+    assert found(s["cc0-waived"].replace(licenses.NAME, "A. Writer")) == ["CC0-1.0"]
+
+
 def test_language_model_sums_to_one_and_beats_single_words(spark):
     rng = random.Random(8)
     sentence = lambda: " ".join(w for _ in range(20) for w in rng.choice([("a", "b"), ("c", "d"), ("e", f"rare{rng.randrange(50)}")]))
