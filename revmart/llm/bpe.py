@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import os
 import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
@@ -25,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from revmart.llm.rows import free_reserves
+
 #: Memory for the pieces that a worker remembers, and what each takes besides its characters and ids.
 CACHE_BYTES = 32 << 20
 PIECE_BYTES = 180
@@ -103,11 +106,14 @@ def tokenizer_from_json(path: str) -> Tokenizer:
 
 @lru_cache(maxsize=2)
 def _encoder(load: Callable[[str], Tokenizer], path: str) -> PieceEncoder:
+    # Spark runs a task on every core already; more threads only keep more memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(load(path))
 
 
 def text_parts(texts: pd.Series) -> Iterator[slice]:
     """Positions of neighbouring texts with about ``CHARS_AT_ONCE`` characters together."""
+    free_reserves()
     start = size = 0
     for i, text in enumerate(texts, 1):
         size += len(text or "")

@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmart.llm.rows import free_reserves
 from revmart.session import written
 
 BLOCK_BYTES = 512
@@ -89,6 +90,7 @@ class QualityModel:
         @F.pandas_udf("double")
         def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
+                free_reserves()
                 yield texts.map(own.score_text).astype(float)
 
         return scored(text.cast("binary"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +20,11 @@ def with_results(df: DataFrame, row: str, **results: Column) -> DataFrame:
 def like_input(df: DataFrame, original: DataFrame) -> DataFrame:
     """``df`` with exactly the columns, order and types of ``original``."""
     return df.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in original.schema.fields))
+
+
+def free_reserves() -> None:
+    """Give back to the system what Arrow keeps in reserve.
+
+    Python workers live on from task to task, each with the reserves of its largest batch, beside all others of an executor.
+    """
+    pa.default_memory_pool().release_unused()

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from revmart.llm.rows import free_reserves
+
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 1 << 20
 
@@ -113,6 +115,7 @@ def hash_shingles(words: np.ndarray, k: int = SHINGLE_WORDS) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, k: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; none without words."""
+    free_reserves()
     for _, part in text_slices(texts):
         words, first = hash_words(part)
         for a, b in zip(first[:-1], first[1:]):
