@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from revmart.llm.rows import free_reserves
+from revmart.llm.rows import bound_batches, free_reserves
 
 #: Memory for the pieces that a worker remembers, and what each takes besides its characters and ids.
 CACHE_BYTES = 32 << 20
@@ -144,6 +144,7 @@ def token_texts(ids: Sequence[int], path: str) -> list[str]:
 
 def encode_column(text: Column, ranks_path: str) -> Column:
     """``array<int>`` of token ids; empty for null and empty texts."""
+    bound_batches()
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -157,6 +158,7 @@ def encode_column(text: Column, ranks_path: str) -> Column:
 
 def round_trip(text: Column, ranks_path: str) -> Column:
     """A struct of each text's ``token_ids`` and the bytes ``decoded`` from these ids, by one worker."""
+    bound_batches()
 
     @F.pandas_udf("token_ids array<int>, decoded binary")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revmart.llm.rows import bound_batches
 from revmart.llm.words import SHINGLE_WORDS, hash_shingles, hash_words, text_slices
 
 RADIUS = 11
@@ -149,6 +150,7 @@ def leaks(text: Column, benchmark: DataFrame) -> Column:
 
 
 def _leaks(text: Column, items: DataFrame) -> Column:
+    bound_batches()
     held = items.sparkSession.sparkContext.broadcast([tuple(r) for r in items.orderBy("item_id", "text").collect()])
 
     @F.pandas_udf(LEAKS)

@@ -1,7 +1,7 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles, exact at every size.
 
-The shingles' global order is cut into fragments, and each fragment is handled
-apart from the others:
+All shingles have one global order, that of their hashes.  It is cut into ranges, the fragments,
+and each fragment is handled apart from the others:
 
 1.  A text can only link where three quarters of its shingles occur elsewhere.
     Every fragment finds the shingles that repeat; per text their numbers are
@@ -12,8 +12,8 @@ apart from the others:
     common shingles of a pair of texts, and the partial counts are summed.
 
 Step 3 first pairs each text with one other per shingle, merges what links, and
-then pairs only texts of different groups until no pair is left to test.  A
-group of n near copies thus costs about n comparisons, not n squared.
+then pairs only texts of different groups.  Of those it takes the pairs whose first common shingle stands so early in
+both texts that enough others can follow.  A group of n near copies thus costs about n comparisons, not n squared.
 """
 
 from __future__ import annotations
@@ -26,20 +26,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.functions.components import connected_components
+from revmart.llm.rows import bound_batches
 from revmart.llm.words import hash_shingles, hash_words, mix, text_slices
 from revmart.session import checkpoint_root
 from revmart.sources.sizing import broadcast_if_small
 
 #: Links need 100 * common >= PERCENT * all shingles of both sets.
 PERCENT = 75
-#: Fragments in which the common shingles of a pair are counted.
-COUNT_FRAGMENTS = 4
+#: Bits of a shingle's hash.
+HASH_BITS = 48
+#: Fragments in which the common shingles of a pair are counted, as a power of two.
+COUNT_BITS = 2
 STAR_ROUNDS = 3
 FREQUENT_SHARE = 1_000_000
 CHUNK_BYTES = 8 << 20
 
 _SHIPPED = "fragment int, rows binary, sizes binary, shingles binary, row bigint, n bigint, set_key bigint"
-_RETURNED = "row bigint, n bigint, set_key bigint, shingles array<bigint>"
+_SETS = "row bigint, n bigint, set_key bigint, shingles array<bigint>"
+#: Shingles in a batch of finished sets.
+SHINGLES_AT_ONCE = 1 << 19
 
 
 def _narrow(hashes: np.ndarray) -> bytes:
@@ -53,11 +58,16 @@ def _widen(blob: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _fragment(shingles: np.ndarray, fragments: int) -> np.ndarray:
+    """The range of the global order that holds each shingle."""
+    return (shingles * np.uint64(fragments) >> np.uint64(HASH_BITS)).astype(np.int64)
+
+
 def _ship(fragments: int):
     """Cut the shingle sets of a chunk of texts into fragments.
 
-    A shingle that several texts of the chunk hold is known to repeat: its texts travel with a mark, spread over the
-    fragments, and only two nameless entries go to its own fragment.  No fragment gets a frequent shingle
+    A shingle that several texts of the chunk hold is known to repeat: it travels with a mark to where the sets of its texts
+    are put together, and only two nameless entries go to its own fragment.  No fragment gets a frequent shingle
     more than twice from a chunk.
     """
 
@@ -66,7 +76,7 @@ def _ship(fragments: int):
             for at, texts in text_slices(batch.column(1), CHUNK_BYTES):
                 rows = batch.column(0).slice(at, len(texts)).to_numpy()
                 words, first = hash_words(texts)
-                sets = [np.unique(hash_shingles(words[a:b]) & np.uint64((1 << 48) - 1)) for a, b in zip(first[:-1], first[1:])]
+                sets = [np.unique(hash_shingles(words[a:b]) & np.uint64((1 << HASH_BITS) - 1)) for a, b in zip(first[:-1], first[1:])]
                 n = np.array([len(s) for s in sets], np.int64)
                 keys = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 yield _batch({"row": rows, "n": n, "set_key": keys, "fragment": (rows % fragments).astype(np.int32)})
@@ -77,11 +87,10 @@ def _ship(fragments: int):
                 many[order[1:]] |= same
                 many[order[:-1]] |= same
                 common = np.unique(held[many])
-                place = (held % np.uint64(fragments)).astype(np.int64)
-                yield from _cut(held[~many], owner[~many], place[~many], rows, fragments, False)
-                yield from _cut(held[many], owner[many], (owner[many] % fragments), rows, fragments, True)
+                yield from _cut(held[~many], owner[~many], _fragment(held[~many], fragments), rows, fragments, False)
+                yield from _cut(held[many], owner[many], rows[owner[many]] % fragments, rows, fragments, True)
                 twice = np.repeat(common, 2)
-                yield from _cut(twice, None, (twice % np.uint64(fragments)).astype(np.int64), rows, fragments, False)
+                yield from _cut(twice, None, _fragment(twice, fragments), rows, fragments, False)
 
     return cut
 
@@ -111,42 +120,60 @@ def _cut(held: np.ndarray, owner: np.ndarray | None, place: np.ndarray, rows: np
     yield _batch(lines)
 
 
-def _repeating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text the shingles that occur in another text too; and the texts' own lines as they came."""
-    held, rows = [], []
-    for batch in batches:
-        own = batch.filter(batch.column("row").is_valid())
-        yield _returned(own.column("row"), own.column("n"), own.column("set_key"), pa.nulls(len(own), pa.list_(pa.int64())))
-        for line in batch.filter(batch.column("row").is_null()).to_pylist():
-            who = np.repeat(np.frombuffer(line["rows"], np.int64), np.frombuffer(line["sizes"], np.uint32))
-            shingles = _widen(line["shingles"])
-            if line["n"]:
-                yield _by_row(who, shingles)
-            else:
-                held.append(shingles)
-                rows.append(who if len(who) else np.full(len(shingles), -1))
-    if held:
+def _repeating(fragments: int):
+    """Send each text's repeating shingles to where its set is put together; lines already on their way there stay as they are."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for batch in batches:
+            known = batch.column("n").is_valid().to_numpy(zero_copy_only=False) & (batch.column("n").fill_null(0).to_numpy() > 0)
+            known |= batch.column("row").is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(known))
+            for line in batch.filter(pa.array(~known)).to_pylist():
+                who = np.repeat(np.frombuffer(line["rows"], np.int64), np.frombuffer(line["sizes"], np.uint32))
+                held.append(_widen(line["shingles"]))
+                rows.append(who if len(who) else np.full(len(held[-1]), -1))
         shingles, who = np.concatenate(held), np.concatenate(rows)
         del held, rows
         order = np.argsort(shingles)
         shingles, who = shingles[order], who[order]
         same = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
-        keep = (same[1:] | same[:-1]) & (who >= 0)
-        shingles, who = shingles[keep], who[keep]
-        order = np.argsort(who, kind="stable")
-        yield _by_row(who[order], shingles[order])
-
+        keep = (same[1:] | same[:-1])[: len(who)] & (who >= 0)
+        texts, owner = np.unique(who[keep], return_inverse=True)
+        # Shingles of one text lie side by side, as their sizes say.
+        order = np.argsort(owner, kind="stable")
+        owner = owner[order]
+        yield from _cut(shingles[keep][order], owner, texts[owner] % fragments, texts, fragments, True)
 
-def _by_row(who: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
-    """``who`` is sorted."""
-    starts = np.flatnonzero(np.concatenate([[True], who[1:] != who[:-1]])) if len(who) else np.empty(0, int)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(who)), pa.int32()), pa.array(shingles.view(np.int64)))
-    nothing = pa.nulls(len(starts), pa.int64())
-    return _returned(pa.array(who[starts], pa.int64()), nothing, nothing, lists)
+    return find
 
 
-def _returned(*columns: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(list(columns), [f.split()[0] for f in _RETURNED.split(", ")])
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One line per text, with its repeating shingles if they are enough for a link."""
+    texts, held, rows = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for batch in batches:
+        own = batch.filter(batch.column("row").is_valid())
+        texts.append(np.stack([own.column(c).to_numpy() for c in ("row", "n", "set_key")]))
+        for line in batch.filter(batch.column("row").is_null()).select(["rows", "sizes", "shingles"]).to_pylist():
+            rows.append(np.repeat(np.frombuffer(line["rows"], np.int64), np.frombuffer(line["sizes"], np.uint32)))
+            held.append(_widen(line["shingles"]))
+    if not texts:
+        return
+    row, n, set_key = np.concatenate(texts, axis=1)
+    order = np.argsort(row)
+    row, n, set_key = row[order], n[order], set_key[order]
+    shingles, who = np.concatenate(held), np.concatenate(rows)
+    del held, rows
+    shingles = shingles[np.argsort(who, kind="stable")].view(np.int64)
+    who.sort()
+    starts, ends = np.searchsorted(who, row, "left"), np.searchsorted(who, row, "right")
+    enough = (n > 0) & (100 * (ends - starts) >= PERCENT * n)
+    at = 0
+    while at < len(row):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + SHINGLES_AT_ONCE, "right")))
+        sets = pa.array([shingles[a:b] if e else None for a, b, e in zip(starts[at:to], ends[at:to], enough[at:to])], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([*(pa.array(x[at:to]) for x in (row, n, set_key)), sets], [f.split()[0] for f in _SETS.split(", ")])
+        at = to
 
 
 def repeating_shingles(texts: DataFrame) -> DataFrame:
@@ -155,13 +182,8 @@ def repeating_shingles(texts: DataFrame) -> DataFrame:
     The shingles are null where too few repeat for any link.
     """
     fragments = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = texts.mapInArrow(_ship(fragments), _SHIPPED)
-    found = cut.repartition(fragments, "fragment").mapInArrow(_repeating, _RETURNED)
-    sets = found.groupBy("row").agg(
-        F.max("n").alias("n"), F.max("set_key").alias("set_key"), F.flatten(F.collect_list("shingles")).alias("shingles")
-    )
-    enough = (F.col("n") > 0) & (F.size("shingles") >= _least_common(F.col("n")))
-    return sets.withColumn("shingles", F.when(enough, F.col("shingles")))
+    found = texts.mapInArrow(_ship(fragments), _SHIPPED).repartition(fragments, "fragment").mapInArrow(_repeating(fragments), _SHIPPED)
+    return found.repartition(fragments, "fragment").mapInArrow(_put_together, _SETS)
 
 
 def _least_common(n: Column) -> Column:
@@ -169,10 +191,15 @@ def _least_common(n: Column) -> Column:
     return F.ceil(n * PERCENT / 100)
 
 
+def _common(both: Column) -> Column:
+    """Common shingles that two sets need to link, if ``both`` is the sum of their sizes."""
+    return F.ceil(both * PERCENT / (100 + PERCENT))
+
+
 def _rarest(sets: DataFrame) -> DataFrame:
-    """(shingle, row, n, own): for each set as many of its rarest shingles as similar sets cannot all miss.
+    """(shingle, row, n, own, place): for each set as many of its rarest shingles as similar sets cannot all miss.
 
-    ``own`` is the number of shingles that no other text has.
+    ``own`` is the number of shingles that no other text has.  They are the rarest, and ``place`` counts them first.
 
     The order is the same for all sets: by hash, then the frequent shingles, the most frequent last.  Frequent is what
     makes up more than one in ``FREQUENT_SHARE`` entries, so there are at most that many.
@@ -192,10 +219,12 @@ def _rarest(sets: DataFrame) -> DataFrame:
                 late = np.where(known[at] == shingles, ranks[at], 0) if len(known) else np.zeros(len(shingles), int)
                 # The last (least common number - 1) shingles cannot make a link by themselves.
                 rare = shingles[np.lexsort((shingles, late))][: len(shingles) + 1 + -n.as_py() * PERCENT // 100]
-                same = [pa.repeat(pa.scalar(x, pa.int64()), len(rare)) for x in (row.as_py(), n.as_py(), n.as_py() - len(shingles))]
-                yield pa.RecordBatch.from_arrays([pa.array(rare), *same], ["shingle", "row", "n", "own"])
+                own = n.as_py() - len(shingles)
+                same = [pa.repeat(pa.scalar(x, pa.int64()), len(rare)) for x in (row.as_py(), n.as_py(), own)]
+                places = pa.array(np.arange(own + 1, own + 1 + len(rare)))
+                yield pa.RecordBatch.from_arrays([pa.array(rare), *same, places], ["shingle", "row", "n", "own", "place"])
 
-    return sets.select("row", "n", "shingles").mapInArrow(pick, "shingle bigint, row bigint, n bigint, own bigint")
+    return sets.select("row", "n", "shingles").mapInArrow(pick, "shingle bigint, row bigint, n bigint, own bigint, place bigint")
 
 
 def _links(pairs: DataFrame, cut_sets: DataFrame) -> DataFrame:
@@ -216,7 +245,7 @@ def _grouped(rare: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return rare.withColumn("part", F.col("row"))
     found = connected_components(links, "a", "b")
-    return rare.join(found, F.col("row") == F.col("node"), "left").select("shingle", "row", "n", "own", F.coalesce("component", "row").alias("part"))
+    return rare.join(found, F.col("row") == F.col("node"), "left").select(*rare.columns, F.coalesce("component", "row").alias("part"))
 
 
 def _star_pairs(rare: DataFrame, turn: int) -> DataFrame:
@@ -235,17 +264,23 @@ def _star_pairs(rare: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(rare: DataFrame) -> DataFrame:
-    """All pairs of different groups that share enough rare shingles to link.
+    """All pairs of different groups that may link, by the place of their first common shingle.
 
-    Common shingles that are not rare in both sets are rare in neither, or lie behind the rare ones of one set, which
-    has fewer than its least common number left there.
+    Similar texts of na and nb shingles have at least ``common`` in both.  None of these comes before the first, so it stands
+    no later than ``common`` places from the end of either text.  For the smaller text that is among its first seventh.
     """
     mixed = rare.groupBy("shingle").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo != hi").select("shingle")
-    left = rare.join(mixed, "shingle")
-    right = left.select("shingle", F.col("row").alias("b"), F.col("n").alias("nb"), F.col("part").alias("part_b"))
-    pairs = _similar_sizes(left.join(right, "shingle").where("part < part_b").select(F.col("row").alias("a"), "b", F.col("n").alias("na"), "nb"))
-    needed = F.ceil((F.col("na") + F.col("nb")) * PERCENT / (100 + PERCENT)) - F.greatest(_least_common(F.col("na")), _least_common(F.col("nb"))) + 1
-    return pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("rare")).where(F.col("rare") >= needed).drop("rare")
+    larger = rare.join(mixed, "shingle")
+    smaller = larger.where(F.col("place") <= F.col("n") - _common(2 * F.col("n")) + 1)
+    smaller = smaller.select("shingle", F.col("row").alias("a"), F.col("n").alias("na"), F.col("part").alias("part_a"), F.col("place").alias("place_a"))
+    common = _common(F.col("na") + F.col("n"))
+    met = smaller.join(larger, "shingle").where(
+        (F.col("part_a") != F.col("part"))
+        & ((F.col("na") < F.col("n")) | (F.col("na") == F.col("n")) & (F.col("a") < F.col("row")))
+        & (F.col("place_a") + common <= F.col("na") + 1)
+        & (F.col("place") + common <= F.col("n") + 1)
+    )
+    return _similar_sizes(met.select("a", F.col("row").alias("b"), "na", F.col("n").alias("nb"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,6 +290,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     texts without words have an empty set and link with nothing.  Rows may share an id or have none.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches()
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.col(id).alias("id"))
     sets = repeating_shingles(numbered.select("row", "text")).checkpoint()
     one = sets.where("n > 0").groupBy("n", "set_key").agg(F.min("row").alias("class"))
@@ -262,8 +298,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     firsts = sets.where("shingles is not null").select("row").join(classes.where("row = class"), "row").select("row").checkpoint()
     going = sets.where("shingles is not null").join(broadcast_if_small(firsts), "row", "left_semi").select("row", "n", "shingles")
     rare = _rarest(going).checkpoint()
-    fragment = F.explode(F.array(*map(F.lit, range(COUNT_FRAGMENTS)))).alias("fragment")
-    in_fragment = F.filter("shingles", lambda s: F.pmod(s, F.lit(COUNT_FRAGMENTS)) == F.col("fragment"))
+    fragment = F.explode(F.array(*map(F.lit, range(1 << COUNT_BITS)))).alias("fragment")
+    in_fragment = F.filter("shingles", lambda s: F.shiftright(s, HASH_BITS - COUNT_BITS) == F.col("fragment"))
     cut_sets = going.select("row", "shingles", fragment).select("row", "fragment", in_fragment.alias("part"))
 
     links = None

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmart.llm import jaccard
-from revmart.llm.rows import with_results
+from revmart.llm.rows import bound_batches, with_results
 from revmart.session import checkpoint_root, scratch_path
 from revmart.sources.sizing import broadcast_if_small
 
@@ -123,6 +123,7 @@ class CuckooFilter:
 
 def line_keys(text: Column) -> Column:
     """``array<bigint>``: a 64-bit hash of each line's key, null for empty keys; one null for null and empty texts."""
+    bound_batches()
 
     def key(line: bytes) -> int | None:
         line = line.strip(SPACES).lower()

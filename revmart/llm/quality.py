@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmart.llm.rows import free_reserves
+from revmart.llm.rows import bound_batches, free_reserves
 from revmart.session import written
 
 BLOCK_BYTES = 512
@@ -86,6 +86,7 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """Probability of label 1; 0 for null and empty texts, which hold nothing good."""
         own = self
+        bound_batches()
 
         @F.pandas_udf("double")
         def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revmart.llm.bpe import encode_texts, text_parts, tokenizer_from_json
+from revmart.llm.rows import bound_batches
 
 FILE_BYTES = 16 << 20
 _INDEX_ARROW = pa.schema(
@@ -97,6 +98,7 @@ def write_records(
     64-bit number; rows that share a ``doc_id`` each get a record, in the order of their texts' hashes.
     ``file_bytes`` is the text that a file holds on average; ``end_id`` closes each document.
     """
+    bound_batches()
     docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     order = ["doc_id", F.xxhash64("text")]

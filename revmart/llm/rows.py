@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,20 @@ def like_input(df: DataFrame, original: DataFrame) -> DataFrame:
     return df.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in original.schema.fields))
 
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches() -> None:
+    """Hand rows to Python workers in batches of at most about 8 MB, unless the session sets a size itself.
+
+    By default only the rows of a batch are counted, and 10,000 texts can take any amount of memory,
+    several times over in the executor and in its workers.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) in (None, "-1", str(2**31 - 1)):
+        spark.conf.set(_BATCH_SETTING, str(8 << 20))
+
+
 def free_reserves() -> None:
     """Give back to the system what Arrow keeps in reserve.
 

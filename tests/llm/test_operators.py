@@ -159,6 +159,7 @@ def test_near_duplicates_equal_brute_force(spark):
         for _ in range(rng.randrange(5)):
             copy[rng.randrange(120)] = "new"
         texts.append(" ".join(copy))
+        texts.append(" ".join(copy[rng.randrange(20) : 120 - rng.randrange(20)]))
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
