@@ -17,6 +17,8 @@ from revmart.llm.rows import free_reserves
 
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 1 << 20
+#: Bytes hashed at a time: each takes some 40 bytes of memory meanwhile.
+HASHED_AT_ONCE = 1 << 18
 
 _SPACES = b" \t\n\x0b\x0c\r"
 _IS_SPACE = np.isin(np.arange(256), list(_SPACES))
@@ -49,7 +51,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest chunk seen."""
+    """Powers of the hash base and of its inverse, grown to the longest run of bytes hashed at a time."""
 
     up = _powers(_BASE, 1)
     down = _powers(_INVERSE, 1)
@@ -95,13 +97,22 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     closes = solid.copy()
     closes[:-1] &= ~solid[1:] | opens[1:]
     start, stop = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _Powers.upto(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
+    hashes, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        to = max(at + 1, int(np.searchsorted(stop, start[at] + HASHED_AT_ONCE, "right")))
+        hashes[at:to] = _hash_spans(data[start[at] : stop[to - 1]], start[at:to] - start[at], stop[at:to] - start[at])
+        at = to
     return hashes, np.concatenate([[0], np.searchsorted(start, ends)])
 
 
+def _hash_spans(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each span, wherever it lies."""
+    up, down = _Powers.upto(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
+
+
 def hash_shingles(words: np.ndarray, k: int = SHINGLE_WORDS) -> np.ndarray:
     """Hash of the k words from each position on; of all words where there are fewer than k."""
     if not len(words):
