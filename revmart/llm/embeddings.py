@@ -13,18 +13,25 @@ output never grows with the square of a group of copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmart.functions.components import connected_components
+from revmart.llm.rows import bound_batches
 from revmart.session import checkpoint_root
 
 MIN_COSINE = 0.95
 BLOCK_ROWS = 2048
 #: Rows of a tile that are multiplied at once, to bound memory.
 STRIP_ROWS = 512
+#: Blocks that a task reads together, and into how many groups few blocks are divided.
+GROUP_BLOCKS = 16
+LEAST_GROUPS = 16
+PACKED = "block int, dims int, n bigint, ids binary, copies binary, units binary"
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -79,19 +86,35 @@ def _rows(blob: bytes, n: int) -> np.ndarray:
     return np.frombuffer(blob, np.float64).reshape(n, -1)
 
 
-def _tile(at_least: float):
-    def links(tile: pa.Table) -> pa.Table:
-        sides = [(np.frombuffer(r["ids"], np.int64), np.frombuffer(r["copies"], np.int64), _rows(r["units"], r["n"])) for r in tile.to_pylist()]
-        (ids, copies, a), (other, other_copies, b) = sides[0], sides[-1]
-        x, y = linked_pairs(a, b, at_least) if a.shape[1] == b.shape[1] else (np.empty(0, int),) * 2
-        if len(sides) == 1:
-            x, y = x[x < y], y[x < y]
-        n, ids = (len(ids), ids) if len(sides) == 1 else (len(ids) + len(other), np.concatenate([ids, other]))
-        more = np.concatenate([copies, other_copies])[:n]
-        y = y if len(sides) == 1 else y + len(copies)
-        degree = np.bincount(x, more[y], n) + np.bincount(y, more[x], n)
-        used = np.flatnonzero(degree)
-        return pa.table({"id": ids[used], "near": ids[_groups(x, y, n)[used]], "links": degree[used].astype(np.int64)})
+def _tile(tile: dict, at_least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of two blocks, or one with itself: ids with a link, the smallest id each one reaches, and its number of links."""
+    ids, copies = np.frombuffer(tile["ids"], np.int64), np.frombuffer(tile["copies"], np.int64)
+    units = _rows(tile["units"], tile["n"])
+    if tile["other_ids"] is None:
+        x, y = linked_pairs(units, units, at_least)
+        x, y = x[x < y], y[x < y]
+    else:
+        x, y = linked_pairs(units, _rows(tile["other_units"], tile["other_n"]), at_least)
+        y = y + len(ids)
+        ids, copies = np.concatenate([ids, np.frombuffer(tile["other_ids"], np.int64)]), np.concatenate([copies, np.frombuffer(tile["other_copies"], np.int64)])
+    n = len(ids)
+    degree = np.bincount(x, copies[y], n) + np.bincount(y, copies[x], n)
+    used = np.flatnonzero(degree)
+    return ids[used], ids[_groups(x, y, n)[used]], degree[used].astype(np.int64)
+
+
+def _tiles(at_least: float):
+    """Links of all tiles of a task, summed up to one row per id."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [_tile(batch.slice(i, 1).to_pylist()[0], at_least) for batch in batches for i in range(batch.num_rows)]
+        if found:
+            ids, near, links = (np.concatenate(x) for x in zip(*found))
+            nodes, at = np.unique(np.concatenate([ids, near]), return_inverse=True)
+            x, y = at[: len(ids)], at[len(ids) :]
+            sums = np.zeros(len(nodes), np.int64)
+            np.add.at(sums, x, links)
+            yield pa.RecordBatch.from_pydict({"id": nodes, "near": nodes[_groups(x, y, len(nodes))], "links": sums})
 
     return links
 
@@ -102,6 +125,14 @@ def _pack(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "dims": block["dims"][:1]} | {k: [v] for k, v in row.items()})
 
 
+def meetings(packed: DataFrame) -> DataFrame:
+    """Every pair of blocks with vectors of one length, and every block alone, each once; nothing is shuffled for it."""
+    other = packed.select(*(F.col(c).alias(f"other_{c}") for c in packed.columns)).hint("shuffle_replicate_nl")
+    same = F.col("block") == F.col("other_block")
+    pairs = packed.join(other, (F.col("dims") == F.col("other_dims")) & (F.col("block") <= F.col("other_block")))
+    return pairs.select("n", "ids", "copies", "units", "other_n", *(F.when(~same, F.col(c)).alias(c) for c in ("other_ids", "other_copies", "other_units")))
+
+
 def link_embeddings(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", at_least: float = MIN_COSINE) -> DataFrame:
     """Per row: id, n_links (other rows with a cosine of at least the threshold) and component_id (the smallest id reachable).
 
@@ -109,6 +140,7 @@ def link_embeddings(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     different lengths.  Rows with equal vectors are linked, also when they share an id.
     """
     checkpoint_root(rows.sparkSession)
+    bound_batches()
     numbers = F.col(vector).cast("array<double>")
     sound = (F.size(numbers) > 0) & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(numbers, lambda x: x != 0)
     exact = F.transform(numbers, lambda x: x + F.lit(0.0))  # -0.0 becomes 0.0
@@ -116,10 +148,11 @@ def link_embeddings(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     classes = rows.where("vector is not null").groupBy("vector").agg(F.min("row").alias("class"), F.count("*").alias("copies")).checkpoint()
     blocks = max(1, -(-classes.count() // BLOCK_ROWS))
     dealt = classes.select(F.col("class").alias("id"), "copies", "vector", F.size("vector").alias("dims"), F.pmod(F.xxhash64("class"), F.lit(blocks)).cast("int").alias("block"))
-    packed = dealt.groupBy("block", "dims").applyInArrow(_pack, "block int, dims int, n bigint, ids binary, copies binary, units binary")
-    meets = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tiles = meets.groupBy("dims", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-    found = tiles.applyInArrow(_tile(at_least), "id bigint, near bigint, links bigint").checkpoint()
+    packed = dealt.groupBy("block", "dims").applyInArrow(_pack, PACKED)
+    # Every task reads two groups of blocks from the shared folder, so vectors are written once, however many blocks they meet.
+    parts = max(min(blocks, LEAST_GROUPS), blocks // GROUP_BLOCKS)
+    packed = packed.repartition(parts).checkpoint()
+    found = meetings(packed).mapInArrow(_tiles(at_least), "id bigint, near bigint, links bigint").checkpoint()
     groups = connected_components(found, "id", "near")
     degree = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = (

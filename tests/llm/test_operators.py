@@ -170,7 +170,7 @@ def test_near_duplicates_equal_brute_force(spark):
     assert jaccard.near_duplicates(_docs(spark, [None])).first()[1:] == (0, 0)
 
 
-def test_embedding_links_equal_brute_force(spark):
+def test_embedding_links_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 16))
     vectors = [list(map(float, centres[i % 6] + rng.normal(size=16) * 0.22)) for i in range(120)] + [[1.0] * 16] * 9
@@ -182,6 +182,20 @@ def test_embedding_links_equal_brute_force(spark):
     want += [(i, 0, i) for i in range(len(vectors), len(vectors) + len(odd))]
     rows = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id bigint, embedding array<double>")
     assert sorted(map(tuple, embeddings.link_embeddings(rows).collect())) == want
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(embeddings, "GROUP_BLOCKS", 2)
+    monkeypatch.setattr(embeddings, "LEAST_GROUPS", 3)
+    assert sorted(map(tuple, embeddings.link_embeddings(rows).collect())) == want
+
+
+def test_blocks_of_embeddings_meet_without_being_shuffled(spark, capsys):
+    packed = spark.createDataFrame([(b, 2, 1, bytes([b]), b"", b"") for b in range(4)] + [(0, 3, 1, b"x", b"", b"")], embeddings.PACKED)
+    pairs = embeddings.meetings(packed)
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    met = sorted((bytes(r.ids), r.other_ids and bytes(r.other_ids)) for r in pairs.select("ids", "other_ids").collect() if r.other_ids)
+    assert met == [(bytes([a]), bytes([b])) for a, b in combinations(range(4), 2)]
+    assert pairs.where("other_ids is null").count() == 5
 
 
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
