@@ -3,6 +3,7 @@
 import pytest
 
 from revmart.operators import dedup
+from revmart.plans.ingest import mark_new_orders
 
 IDS = ["a", "b", "a", None, "c", None, "a"]
 
@@ -23,3 +24,11 @@ def test_only_repeated_orders_are_compared(rows, monkeypatch):
     monkeypatch.setattr(dedup, "MOST_REPEATING", 0)
     assert dedup.split_repeating(rows, ["order_id"])[0].isEmpty()
     assert [tuple(r) for r in dedup.duplicate_conflicts(rows).collect()] == want
+
+
+@pytest.mark.parametrize("loaded, new", [(None, [0, 1, 3, 4]), (["b", None, "x"], [0, 4])])
+def test_new_orders_are_marked(spark, rows, loaded, new):
+    ids = loaded and spark.createDataFrame([(x,) for x in loaded], "order_id string")
+    marked = mark_new_orders(rows, ids).collect()
+    assert sorted(r.line_no for r in marked) == [0, 1, 3, 4, 6]
+    assert sorted(r.line_no for r in marked if r._new) == new
