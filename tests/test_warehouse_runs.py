@@ -16,6 +16,7 @@ from revmart.plans.ingest import commit_ingest, plan_ingest
 from revmart.sources.tables import SCHEMAS
 from revmart.sources.warehouse import Warehouse
 from revmart.streaming.landing import process_landed_batch
+from revmart.streaming.revenue import read_daily_mart, update_daily_mart
 
 ORDER = ("2025-03-01T09:00:00", "C00001", "P001", "Lamp", "Home", "2", "10.00", "0.10", "North")
 
@@ -130,3 +131,15 @@ def test_a_feed_that_starts_later_is_fresh(spark):
     feeds = _frame(spark, "feeds", [(7, "export", "store", dt.date(2025, 6, 1), None)])
     found = check_freshness(feeds, _frame(spark, "drop_files", [])).collect()
     assert [(r.status, r.detail, r.feed_id) for r in found] == [("PASS", "All 0 files present", 7)]
+
+
+def test_the_daily_stream_stages_what_its_figures_need(spark):
+    wh, folder = Warehouse(spark, tempfile.mkdtemp()), tempfile.mkdtemp()
+    staged, mart = f"{folder}/staged", f"{folder}/mart"
+    for batch, lines in enumerate([[(1, 1, 1), (1, 2, 2)], [(2, 1, 2), (2, 2, 3)]]):
+        _load(spark, wh, batch, [_file(batch + 1, batch + 1, f"h{batch}")], _lines(spark, *lines), wh.raw_sales() if batch else None)
+        commits = spark.createDataFrame([(batch,)], "batch_id long")
+        for _ in range(2):  # a micro-batch may come again
+            update_daily_mart(commits, batch, wh, staged, mart)
+        assert [(r.order_count, r.net_revenue) for r in read_daily_mart(spark, mart).collect()] == [(batch + 2, 18.0 * (batch + 2))]
+    assert "product_name" not in spark.read.parquet(staged).columns
