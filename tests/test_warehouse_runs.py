@@ -133,6 +133,13 @@ def test_a_feed_that_starts_later_is_fresh(spark):
     assert [(r.status, r.detail, r.feed_id) for r in found] == [("PASS", "All 0 files present", 7)]
 
 
+def test_reading_raw_sales_moves_no_rows(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    _load(spark, wh, 0, [_file(1, 1, "a")], _lines(spark, (1, 1, 1), (1, 2, 2)), None)
+    plan = wh.raw_sales()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_the_daily_stream_stages_what_its_figures_need(spark):
     wh, folder = Warehouse(spark, tempfile.mkdtemp()), tempfile.mkdtemp()
     staged, mart = f"{folder}/staged", f"{folder}/mart"
