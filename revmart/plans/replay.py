@@ -73,7 +73,12 @@ def daily_revenue_as_of_runs(
 
     One row per run date and sale date with staged rows by then.
     """
-    staged = with_revenue(stg_sales(replay_rows(drop_files, order_lines, first, last), keep=("run_date",)))
+    return _reported_revenue(replay_rows(drop_files, order_lines, first, last), last)
+
+
+def _reported_revenue(kept: DataFrame, last: dt.date) -> DataFrame:
+    """Net revenue and order count per run and sale date, from the rows that the replayed runs keep."""
+    staged = with_revenue(stg_sales(kept, keep=("run_date",)))
     per_run = staged.groupBy("run_date", "sale_date").agg(
         F.sum("net").alias("_net"), F.count(F.lit(1)).alias("_orders")
     )
@@ -101,23 +106,22 @@ def explain_day_change(
     staging excluded.
     """
     scanned = _replay_scan(drop_files, order_lines, first, last)
-    kept = first_row_per_order(scanned).select("file_id", "line_no", F.lit(True).alias("_kept"))
-    typed = stg_sales(scanned, keep=("run_date", "folder", "path"))
-    # Every scanned row with a valid time, whether it won, and whether staging kept it.
-    all_rows = scanned.select(
-        "file_id",
-        "line_no",
-        "run_date",
-        "folder",
-        "path",
-        parse_order_timestamp(F.col("order_timestamp")).cast("date").alias("sale_date"),
-    ).where(F.col("sale_date").isNotNull())
-    staged_keys = typed.select("file_id", "line_no", F.lit(True).alias("_staged"))
-    rows = all_rows.join(kept, ["file_id", "line_no"], "left").join(staged_keys, ["file_id", "line_no"], "left")
-    per_file = rows.groupBy("run_date", "sale_date", "path", "folder").agg(
-        F.count_if(F.col("_kept") & F.col("_staged")).alias("added"),
-        F.count_if(F.col("_kept").isNull()).alias("repeats"),
-        F.count_if(F.col("_kept") & F.col("_staged").isNull()).alias("excluded"),
+    first_rows = first_row_per_order(scanned)
+    # Lines are summed up per file and sale date, delivered ones and kept ones; no two of them have to meet.
+    key = ["run_date", "sale_date", "path", "folder"]
+    dated = parse_order_timestamp(F.col("order_timestamp")).cast("date").alias("sale_date")
+    delivered = scanned.select("run_date", "path", "folder", dated).groupBy(*key).agg(F.count(F.lit(1)).alias("lines"))
+    typed = typed_sales(first_rows, ("run_date", "path", "folder"))
+    kept = (
+        typed.withColumn("sale_date", F.col("order_timestamp").cast("date"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("kept"), F.count_if(has_required_values()).alias("added"))
+    )
+    per_file = delivered.where("sale_date is not null").join(kept, key, "left").select(
+        *key,
+        F.coalesce("added", F.lit(0)).alias("added"),
+        (F.col("lines") - F.coalesce("kept", F.lit(0))).alias("repeats"),
+        F.coalesce(F.col("kept") - F.col("added"), F.lit(0)).alias("excluded"),
     )
     notes = per_file.groupBy("run_date", "sale_date").agg(
         F.array_sort(
@@ -133,7 +137,7 @@ def explain_day_change(
             )
         ).alias("_notes")
     )
-    series = daily_revenue_as_of_runs(drop_files, order_lines, first, last)
+    series = _reported_revenue(first_rows, last)
     prev = series.select(
         F.date_add("run_date", 1).alias("run_date"), "sale_date", F.col("net_revenue").alias("previous_net_revenue")
     )

@@ -10,6 +10,7 @@ from landing_fixture import build
 from revmart import jobs
 from revmart.operators.history import sales_as_of_price
 from revmart.operators.incidents import dq_incidents
+from revmart.plans import replay
 from revmart.plans.replay import daily_revenue_as_of_runs, explain_day_change_between
 from revmart.sources.tables import SCHEMAS, Landing
 
@@ -34,6 +35,17 @@ def test_reasons_of_changes_between_two_runs(landing):
     assert {(r.net_from, r.net_to) for r in rows if r.sale_date < march(4)} == {(None, 22.0), (None, 12.0)}
 
 
+def test_changes_of_runs_are_told_from_one_replay(landing, monkeypatch):
+    replays, first = [], replay.first_row_per_order
+    monkeypatch.setattr(replay, "first_row_per_order", lambda rows: replays.append(rows) or first(rows))
+    said = {(r.run_date, r.sale_date): r.explanation for r in replay.explain_day_change(landing.drop_files, landing.order_lines).collect()}
+    assert said[march(2), march(2)] == (
+        "Revenue of 2025-03-02 first reported to 22.00 in the run of 2025-03-02. landing/feed_1/sales_2025-03-02.csv: "
+        "2 rows added, 1 repeated order ids dropped, 1 rows excluded by staging"
+    )
+    assert len(replays) == 1
+
+
 def test_changes_equal_those_of_the_replayed_runs(spark, sf0001):
     landing = Landing(spark, sf0001)
     reported = daily_revenue_as_of_runs(landing.drop_files, landing.order_lines).where("run_date in ('2025-03-10', '2025-03-12')").collect()
