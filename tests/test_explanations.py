@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from landing_fixture import build
 from revmart import jobs
-from revmart.operators.history import sales_as_of_price
+from revmart.operators.history import first_sales_of_days, product_day_snapshot, sales_as_of_price
 from revmart.operators.incidents import dq_incidents
 from revmart.plans import replay
 from revmart.plans.replay import daily_revenue_as_of_runs, explain_day_change_between
@@ -78,3 +79,12 @@ def test_versions_carry_forward_until_they_expire(spark):
     dim = spark.createDataFrame(versions, "product_id string, product_name string, category string, avg_price double, effective_date date, expiry_date date")
     got = sales_as_of_price(stg, dim).orderBy("line_no").collect()
     assert [r.version_product_name for r in got] == [None, "a", "b", None, None, None, None]
+
+
+def test_daily_prices_need_only_the_first_sales_of_a_day(spark):
+    sales = [(product, dt.datetime(2025, 3, day, hour), "n", "c", Decimal(price)) for product, day, hour, price in [
+        ("P1", 1, 9, 1), ("P1", 1, 9, 2), ("P1", 1, 10, 5), ("P1", 2, 8, 3), (None, 1, 7, 4), (None, 1, 8, 6)]]
+    stg = spark.createDataFrame(sales, "product_id string, order_timestamp timestamp_ntz, product_name string, category string, unit_price decimal(18,4)")
+    first = first_sales_of_days(stg)
+    assert sorted(float(r.unit_price) for r in first.collect()) == [1, 2, 3, 4]
+    assert sorted(map(str, product_day_snapshot(first).collect())) == sorted(map(str, product_day_snapshot(stg).collect()))
