@@ -32,3 +32,10 @@ def test_new_orders_are_marked(spark, rows, loaded, new):
     marked = mark_new_orders(rows, ids).collect()
     assert sorted(r.line_no for r in marked) == [0, 1, 3, 4, 6]
     assert sorted(r.line_no for r in marked if r._new) == new
+
+
+def test_orders_that_come_once_are_not_sorted(rows, monkeypatch):
+    sorted_rows, first = [], dedup._first_in_window
+    monkeypatch.setattr(dedup, "_first_in_window", lambda some, *by: sorted_rows.append(some.count()) or first(some, *by))
+    assert sorted(r.line_no for r in dedup.first_row_per_order(rows).collect()) == [0, 1, 3, 4]
+    assert sorted_rows == [5]
