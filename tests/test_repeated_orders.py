@@ -39,3 +39,10 @@ def test_orders_that_come_once_are_not_sorted(rows, monkeypatch):
     monkeypatch.setattr(dedup, "_first_in_window", lambda some, *by: sorted_rows.append(some.count()) or first(some, *by))
     assert sorted(r.line_no for r in dedup.first_row_per_order(rows).collect()) == [0, 1, 3, 4]
     assert sorted_rows == [5]
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(rows, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_AT_ONCE", 2)
+    found = dedup._repeating(rows, ["order_id"])
+    assert found.count() == 2
+    assert found.rdd.getNumPartitions() == 4
