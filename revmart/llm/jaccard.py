@@ -43,6 +43,8 @@ CHUNK_BYTES = 8 << 20
 
 _SHIPPED = "fragment int, rows binary, sizes binary, shingles binary, row bigint, n bigint, set_key bigint"
 _SETS = "row bigint, n bigint, set_key bigint, shingles array<bigint>"
+#: Text, in bytes, whose shingles one task compares; it takes some 15 times as much memory while it does.
+FRAGMENT_BYTES = 12 << 20
 #: Shingles in a batch of finished sets.
 SHINGLES_AT_ONCE = 1 << 19
 
@@ -179,11 +181,13 @@ def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeating_shingles(texts: DataFrame) -> DataFrame:
     """(row, n, set_key, shingles) for each (row, text): the size of its set, a hash of the set, and its repeating shingles.
 
-    The shingles are null where too few repeat for any link.
+    The shingles are null where too few repeat for any link.  Each fragment has a task to itself, and larger tables have more of them.
     """
-    fragments = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = texts.mapInArrow(_ship(fragments), _SHIPPED).repartition(fragments, "fragment").mapInArrow(_repeating(fragments), _SHIPPED)
-    return found.repartition(fragments, "fragment").mapInArrow(_put_together, _SETS)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fragments = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // FRAGMENT_BYTES))
+    place = F.col("fragment")
+    found = texts.mapInArrow(_ship(fragments), _SHIPPED).repartitionById(fragments, place).mapInArrow(_repeating(fragments), _SHIPPED)
+    return found.repartitionById(fragments, place).mapInArrow(_put_together, _SETS)
 
 
 def _least_common(n: Column) -> Column:

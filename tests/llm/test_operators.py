@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from revmart.llm import bpe, decontaminate, embeddings, jaccard, katz, licenses, lines, quality, records, shards
@@ -170,6 +171,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert jaccard.near_duplicates(_docs(spark, [None])).first()[1:] == (0, 0)
 
 
+def test_more_text_makes_more_fragments_each_with_its_own_task(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = _docs(spark, [" ".join(_words(rng, 50)) for _ in range(20)] * 2).selectExpr("doc_id as row", "text")
+    sets = lambda df: sorted((r.row, r.n, r.set_key, sorted(r.shingles)) for r in df.collect())
+    want = sets(jaccard.repeating_shingles(docs))
+    monkeypatch.setattr(jaccard, "FRAGMENT_BYTES", 100)
+    found = jaccard.repeating_shingles(docs)
+    assert sets(found) == want
+    rows = found.select("row", F.spark_partition_id()).collect()
+    assert len({part for _, part in rows}) == len(rows) == 40
+
+
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 16))
