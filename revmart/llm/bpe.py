@@ -1,8 +1,10 @@
 """Byte-level BPE encoding and decoding of whole text columns.
 
-Texts are cut into pieces that tokenise independently of each other: a word
-with the white space before it.  Words repeat, so every worker keeps the ids of
-the first pieces it met and asks the ``tokenizers`` library only for others.
+Texts are cut into pieces that tokenise independently of each other: a run of
+letters with the space before it, or what stands between two such runs.  They
+repeat, so every worker keeps the ids of the first pieces it met twice and asks
+the ``tokenizers`` library only for others.  A run of letters goes straight to the
+library's merge step, as there is nothing left to split.
 The result is that of encoding the whole text at once.
 
 Byte-level vocabularies write each byte as one printable character; decoding
@@ -16,7 +18,7 @@ import base64
 import codecs
 import os
 import re
-import struct
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -29,14 +31,21 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from revmart.llm.rows import bound_batches, free_reserves
 
 #: Memory for the pieces that a worker remembers, and what each takes besides its characters and ids.
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 48 << 20
 PIECE_BYTES = 180
+#: Marks for pieces met once, of which many never come again; as a power of two.
+MARK_BITS = 21
 #: Characters of text whose ids a worker holds before it hands them on.
 CHARS_AT_ONCE = 1 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85\u180e\u200b]")
+#: Latin letters; a run of them is a piece of its own unless a letter of another kind continues it.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+_WORD_PIECE = re.compile(rf" ?[{_LETTERS}]++(?![ªµº]|[^\x00-ɏ])|\n(?=[{_LETTERS}])|{_PIECE.pattern}")
+#: White space but for blanks and line feeds; texts with any are not cut.
+_OTHER_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u200b\u2028\u2029\u202f\u205f\u3000"
 
 
 def byte_characters() -> list[str]:
@@ -46,25 +55,54 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+_BYTE_CHARACTERS = dict(enumerate(byte_characters()))
+_BLANK = _BYTE_CHARACTERS[ord(" ")]
+
+
+def _keeps_words_whole(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer merges the bytes of each run of letters, with the space before it, by themselves."""
+    if tokenizer.normalizer or not tokenizer.pre_tokenizer or not isinstance(tokenizer.model, models.BPE):
+        return False
+    if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    found = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("Ab cé.de1\nf 'g")]
+    return found == ["Ab", "ĠcÃ©", ".", "de", "1", "Ċ", "f", "Ġ'", "g"]
+
+
+class _Pieces(dict):
+    """Ids of pieces as bytes of unsigned 32-bit integers; the tokenizer is asked for those not held yet."""
+
+    def __init__(self, tokenizer: Tokenizer, room: int, merge: Callable | None):
+        self.tokenizer, self.room, self.merge = tokenizer, room, merge
+        self.met = bytearray(1 << MARK_BITS)
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.merge and _WORD.fullmatch(piece):
+            name = piece.replace(" ", _BLANK) if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = array("I", [token.id for token in self.merge(name)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids).tobytes()
+        mark = hash(piece) & (1 << MARK_BITS) - 1
+        if not self.met[mark]:
+            self.met[mark] = 1
+        elif (size := PIECE_BYTES + len(piece) + len(ids)) <= self.room:
+            self.room -= size
+            self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
-    """Encodes texts with a tokenizer, asking it once for each of the first distinct pieces."""
+    """Encodes texts with a tokenizer, remembering the ids of the first pieces that come again."""
 
     def __init__(self, tokenizer: Tokenizer, cache_bytes: int = CACHE_BYTES):
-        self.tokenizer, self.room, self.known = tokenizer, cache_bytes, {}
+        merge = tokenizer.model.tokenize if _keeps_words_whole(tokenizer) else None
+        self.known = _Pieces(tokenizer, cache_bytes, merge)
+        self.split = (_WORD_PIECE if merge else _PIECE).findall
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null and empty texts."""
-        pieces = [[x or ""] if _OTHER_SPACE.search(x or "") else _PIECE.findall(x or "") for x in texts]
-        known = self.known
-        new = list({piece for row in pieces for piece in row if piece not in known})
-        found = (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        known.update(zip(new, (struct.pack(f"={len(ids)}I", *ids) for ids in found)))
-        out = [np.frombuffer(b"".join(map(known.__getitem__, row)), dtype=np.uint32) for row in pieces]
-        for piece in new:
-            self.room -= PIECE_BYTES + len(piece) + len(known[piece])
-            if self.room < 0:
-                self.room += PIECE_BYTES + len(piece) + len(known.pop(piece))
-        return out
+        pieces = ([x] if any(map(x.__contains__, _OTHER_SPACES)) else self.split(x) for x in (x or "" for x in texts))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), dtype=np.uint32) for row in pieces]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -66,6 +66,16 @@ def test_encoding_equals_whole_text_encoding_and_decodes(spark):
     assert all(r.token_ids == r.r.token_ids and bytes(r.r.decoded) == b"".join(whole.decode_bytes([t]) for t in r.token_ids) for r in both)
 
 
+def test_a_word_is_one_piece_whatever_follows_it():
+    tokenizer = bpe.tokenizer_from_json(JSON)
+    encoder = bpe.PieceEncoder(tokenizer)
+    encoder(["a verylongword, a verylongword. a verylongword's verylongword-a\nverylongword;\nverylongword!"])
+    assert sum("verylongword" in piece for piece in encoder.known) == 2  # with and without a space before it
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("aZé'stdlrevm. \n1²½ªµºдßɏʼñ\u0301漢ʰ_-\t") for _ in range(rng.randrange(30))) for _ in range(20000)]
+    assert [ids.tolist() for ids in encoder(texts)] == [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def test_records_read_back_in_order_and_notice_damage(spark):
     folder = tempfile.mkdtemp() + "/records"
     records.write_records(_docs(spark, ODD_TEXTS, range(50, 50 - len(ODD_TEXTS), -1)), folder, JSON, file_bytes=9000)
