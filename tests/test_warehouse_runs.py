@@ -7,12 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import landing_fixture
 from revmart import jobs
 from revmart.operators.quality import check_freshness
 from revmart.operators.staging import validate_contract
 from revmart.plans.ingest import commit_ingest, plan_ingest
+from revmart.sources import warehouse
 from revmart.sources.tables import SCHEMAS
 from revmart.sources.warehouse import Warehouse
 from revmart.streaming.landing import process_landed_batch
@@ -150,3 +152,15 @@ def test_the_daily_stream_stages_what_its_figures_need(spark):
             update_daily_mart(commits, batch, wh, staged, mart)
         assert [(r.order_count, r.net_revenue) for r in read_daily_mart(spark, mart).collect()] == [(batch + 2, 18.0 * (batch + 2))]
     assert "product_name" not in spark.read.parquet(staged).columns
+
+
+def test_marts_are_written_without_a_shuffle_where_tasks_fill_files(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_FILE", 10)
+    wh, setting = Warehouse(spark, tempfile.mkdtemp()), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    for version, days in (("1", "id % 4"), ("2", "id % 40")):  # ten rows, and one, per task and day
+        written = wh.write_mart(spark.range(0, 120, 1, 3).selectExpr("id", f"nullif({days}, 3) as day"), "sales", version, "day", in_place=True)
+        files = written.select("day", F.input_file_name().alias("file")).distinct().groupBy("day").count().collect()
+        assert {r["count"] for r in files} == ({3} if version == "1" else {1})
+        assert written.count() == 120 and sorted(r.id for r in written.where("day is null").collect())[:2] == [3, 7 if version == "1" else 43]
+    assert spark.conf.get(setting) == before
