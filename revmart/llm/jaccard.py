@@ -245,11 +245,10 @@ def _similar_sizes(pairs: DataFrame) -> DataFrame:
     return pairs.where((100 * F.col("na") >= PERCENT * F.col("nb")) & (100 * F.col("nb") >= PERCENT * F.col("na")))
 
 
-def _grouped(rare: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
+def _grouped(rare: DataFrame, groups: DataFrame | None) -> DataFrame:
+    if groups is None:
         return rare.withColumn("part", F.col("row"))
-    found = connected_components(links, "a", "b")
-    return rare.join(found, F.col("row") == F.col("node"), "left").select(*rare.columns, F.coalesce("component", "row").alias("part"))
+    return rare.join(groups, F.col("row") == F.col("node"), "left").select(*rare.columns, F.coalesce("component", "row").alias("part"))
 
 
 def _star_pairs(rare: DataFrame, turn: int) -> DataFrame:
@@ -306,16 +305,21 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     in_fragment = F.filter("shingles", lambda s: F.shiftright(s, HASH_BITS - COUNT_BITS) == F.col("fragment"))
     cut_sets = going.select("row", "shingles", fragment).select("row", "fragment", in_fragment.alias("part"))
 
-    links = None
-    for turn in range(STAR_ROUNDS):
-        new = _links(_star_pairs(_grouped(rare, links), turn), cut_sets).checkpoint()
-        links = new if links is None else links.union(new)
-        if new.isEmpty():
-            break
-    links = links.union(_links(_all_pairs(_grouped(rare, links)), cut_sets).checkpoint())
-
-    groups = connected_components(links, "a", "b")
-    placed = classes.join(groups, F.col("class") == F.col("node"), "left").select("row", "n", F.coalesce("component", "class").alias("part"))
+    links, groups, found = None, None, True
+    for turn in (*range(STAR_ROUNDS), None):
+        if turn is not None and not found:
+            continue
+        grouped = _grouped(rare, groups)
+        new = _links(_all_pairs(grouped) if turn is None else _star_pairs(grouped, turn), cut_sets).checkpoint()
+        found = not new.isEmpty()
+        # Groups change only if links came in, and finding them takes many small jobs.
+        if found:
+            links = new if links is None else links.union(new)
+            groups = connected_components(links, "a", "b")
+
+    placed = classes.withColumn("part", F.col("class"))
+    if groups is not None:
+        placed = classes.join(groups, F.col("class") == F.col("node"), "left").select("row", "n", F.coalesce("component", "class").alias("part"))
     ids = numbered.select("row", "id")
     placed = placed.join(ids, "row")
     least = placed.groupBy("part").agg(F.min("id").alias("component_id"))

@@ -91,6 +91,17 @@ def test_records_read_back_in_order_and_notice_damage(spark):
             records.unframe(blob[:at] + bytes([blob[at] ^ 1]) + blob[at + 1 :], 0)
 
 
+def test_groups_are_found_again_only_for_new_links(spark, monkeypatch):
+    runs, find = [], jaccard.connected_components
+    monkeypatch.setattr(jaccard, "connected_components", lambda *links: runs.append(links) or find(*links))
+    words = _words(random.Random(8), 60)
+    texts = [" ".join(words), " ".join(words[:-1]), " ".join(reversed(words)), None]
+    assert [r.component_id for r in jaccard.near_duplicates(_docs(spark, texts)).orderBy("doc_id").collect()] == [0, 0, 2, 3]
+    assert len(runs) == 1
+    assert jaccard.near_duplicates(_docs(spark, texts[2:])).where("doc_id = component_id").count() == 2
+    assert len(runs) == 1
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     good = [" ".join(_words(rng, 80)) for _ in range(60)]
